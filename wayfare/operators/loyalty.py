@@ -30,8 +30,11 @@ def credit(price: Column, rate: Column) -> Column:
 
 
 def capped(wallet: Column) -> Column:
-    """The wallet limited to the cap, computed before narrowing to decimal(5,2)."""
-    return F.least(wallet, F.lit(WALLET_CAP).cast(MONEY5)).cast(MONEY5)
+    """The wallet limited to the cap, computed before narrowing to decimal(5,2).
+
+    ``least`` skips NULLs, so an unknown wallet is kept unknown explicitly.
+    """
+    return F.when(wallet.isNotNull(), F.least(wallet, F.lit(WALLET_CAP).cast(MONEY5))).cast(MONEY5)
 
 
 def owner_credits(bookings: DataFrame, trips: DataFrame, clients: DataFrame, tiers: DataFrame) -> DataFrame:

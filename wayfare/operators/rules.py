@@ -63,7 +63,7 @@ def row_checks(spec: FeedSpec, typed: dict[str, Column], bad: dict[str, Column])
             elif rule == "length" and c.max_length:
                 checks.append((rule, c.name, too_long(typed[c.name], c.max_length), raw_text))
             elif rule == "required" and c.required:
-                checks.append((rule, c.name, typed[c.name].isNull(), raw_text))
+                checks.append((rule, c.name, blank_to_null(F.col(c.name)).isNull(), raw_text))
             elif rule == "allowed" and c.allowed:
                 broken = F.coalesce(~typed[c.name].isin(*c.allowed), F.lit(False))
                 checks.append((rule, c.name, broken, raw_text))

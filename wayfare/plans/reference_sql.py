@@ -1,0 +1,438 @@
+"""The loading rules and reports restated as plain SQL (DuckDB dialect).
+
+These queries run over the raw feeds registered as views under their feed names
+and state, independently of the Spark code, what the loading jobs accept and
+what the reports return. The test suite compares the two. Consolidation is
+sequential per trip and has no compact SQL form, so only queries that do not
+depend on it are stated here; the rest are tested against a row-by-row model.
+"""
+
+from __future__ import annotations
+
+
+def _text(c: str) -> str:
+    return f"nullif({c}, '')"
+
+
+def _number(c: str, p: int, s: int) -> str:
+    t = _text(c)
+    return f"(CASE WHEN regexp_full_match({t}, '-?[0-9]+(\\.[0-9]+)?') THEN try_cast({t} AS DECIMAL({p},{s})) END)"
+
+
+def _number_bad(c: str, p: int, s: int) -> str:
+    return f"({_text(c)} IS NOT NULL AND {_number(c, p, s)} IS NULL)"
+
+
+def _date(c: str) -> str:
+    t = _text(c)
+    return f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END)"
+
+
+def _date_bad(c: str) -> str:
+    return f"({_text(c)} IS NOT NULL AND {_date(c)} IS NULL)"
+
+
+def _timestamp(c: str) -> str:
+    t = _text(c)
+    return (f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({t}, '%Y-%m-%d') "
+            f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S') END)")
+
+
+def _timestamp_bad(c: str) -> str:
+    return f"({_text(c)} IS NOT NULL AND {_timestamp(c)} IS NULL)"
+
+
+def _count(c: str) -> str:
+    return f"(CASE WHEN abs({c}) < 1000 THEN CAST({c} AS DECIMAL(3,0)) END)"
+
+
+def _count_bad(c: str) -> str:
+    return f"({c} IS NOT NULL AND abs({c}) >= 1000)"
+
+
+# Every CTE of the loaded state, up to (not including) the final SELECT.
+# Copies of a message are identical rows, so DISTINCT leaves one row per seq.
+LOADED_STATE_CTES = f"""
+WITH
+tp_r AS (
+  SELECT seq, {_text('tier')} AS tier, {_number('fee', 5, 2)} AS fee,
+         {_number('cashback_pct', 3, 0)} AS cashback_pct,
+         CASE WHEN {_number_bad('fee', 5, 2)} OR {_number_bad('cashback_pct', 3, 0)} THEN 'type'
+              WHEN length({_text('tier')}) > 15 THEN 'length'
+              WHEN {_text('tier')} NOT IN ('BASIC', 'PLUS', 'ELITE') THEN 'allowed'
+              WHEN {_number('fee', 5, 2)} <= 0 OR {_number('cashback_pct', 3, 0)} < 0
+                   OR {_number('cashback_pct', 3, 0)} > 100 THEN 'range' END AS r0
+  FROM (SELECT DISTINCT * FROM tier_plans)),
+tp_f AS (
+  SELECT *, CASE WHEN r0 IS NOT NULL THEN r0 WHEN tier IS NULL OR seq <> kept_seq THEN 'key' END AS rule
+  FROM (SELECT *, min(seq) FILTER (WHERE r0 IS NULL) OVER (PARTITION BY tier) AS kept_seq FROM tp_r)),
+acc_tiers AS (SELECT tier, fee, cashback_pct, seq FROM tp_f WHERE rule IS NULL),
+
+pv_r AS (
+  SELECT seq, provider_id, {_text('name')} AS name, {_text('capabilities')} AS capabilities,
+         CASE WHEN length({_text('name')}) > 15 THEN 'length'
+              WHEN {_text('name')} IS NULL THEN 'required'
+              WHEN {_text('capabilities')} NOT IN ('A', 'H', 'T', 'AH', 'AT', 'HT', 'AHT') THEN 'allowed' END AS r0
+  FROM (SELECT DISTINCT * FROM providers)),
+pv_f AS (
+  SELECT *, CASE WHEN r0 IS NOT NULL THEN r0 WHEN provider_id IS NULL OR seq <> kept_seq THEN 'key' END AS rule
+  FROM (SELECT *, min(seq) FILTER (WHERE r0 IS NULL) OVER (PARTITION BY provider_id) AS kept_seq FROM pv_r)),
+acc_providers AS (SELECT provider_id, name, capabilities, seq FROM pv_f WHERE rule IS NULL),
+
+tv_c AS (
+  SELECT seq, client_id, {_text('last_name')} AS last_name, {_text('first_name')} AS first_name,
+         {_text('email')} AS email, {_date('birth_date')} AS birth_date, {_text('city')} AS city,
+         {_number('wallet', 5, 2)} AS wallet, {_text('tier')} AS tier, {_date('subscribed_on')} AS subscribed_on,
+         ({_date_bad('birth_date')} OR {_date_bad('subscribed_on')} OR {_number_bad('wallet', 5, 2)}) AS bad_type
+  FROM (SELECT DISTINCT * FROM travellers)),
+tv_r AS (
+  SELECT *, CASE WHEN bad_type THEN 'type'
+                 WHEN length(last_name) > 15 OR length(first_name) > 15 OR length(city) > 15
+                      OR length(email) > 50 THEN 'length'
+                 WHEN last_name IS NULL OR first_name IS NULL OR email IS NULL OR subscribed_on IS NULL THEN 'required'
+                 WHEN wallet < 0 THEN 'range'
+                 WHEN tier IS NOT NULL AND tier NOT IN (SELECT tier FROM acc_tiers) THEN 'reference' END AS r0
+  FROM tv_c),
+tv_f AS (
+  SELECT *, CASE WHEN r0 IS NOT NULL THEN r0 WHEN client_id IS NULL OR seq <> kept_seq THEN 'key' END AS rule
+  FROM (SELECT *, min(seq) FILTER (WHERE r0 IS NULL) OVER (PARTITION BY client_id) AS kept_seq FROM tv_r)),
+acc_clients_loaded AS (
+  SELECT client_id, last_name, first_name, email, birth_date, city, wallet, tier, subscribed_on, seq
+  FROM tv_f WHERE rule IS NULL),
+
+tr_r AS (
+  SELECT seq, trip_id, client_id,
+         CASE WHEN client_id IS NOT NULL AND client_id NOT IN (SELECT client_id FROM acc_clients_loaded)
+              THEN 'reference' END AS r0
+  FROM (SELECT DISTINCT * FROM trips)),
+tr_f AS (
+  SELECT *, CASE WHEN r0 IS NOT NULL THEN r0 WHEN trip_id IS NULL OR seq <> kept_seq THEN 'key' END AS rule
+  FROM (SELECT *, min(seq) FILTER (WHERE r0 IS NULL) OVER (PARTITION BY trip_id) AS kept_seq FROM tr_r)),
+acc_trips AS (SELECT trip_id, client_id, seq FROM tr_f WHERE rule IS NULL),
+
+bk_c AS (
+  SELECT seq, booking_id, {_timestamp('booked_at')} AS booked_at, {_number('price', 8, 2)} AS price,
+         {_count('adults')} AS adults, {_count('children')} AS children, trip_id, provider_id,
+         ({_timestamp_bad('booked_at')} OR {_number_bad('price', 8, 2)} OR {_count_bad('adults')}
+          OR {_count_bad('children')}) AS bad_type,
+         {_text('booked_at')} IS NULL AS no_time
+  FROM (SELECT DISTINCT * FROM bookings)),
+bk_j AS (
+  SELECT b.*, t.trip_id IS NOT NULL AS trip_known, t.client_id AS owner_id,
+         p.provider_id IS NOT NULL AS provider_known, c.tier AS owner_tier
+  FROM bk_c b
+  LEFT JOIN acc_trips t ON b.trip_id = t.trip_id
+  LEFT JOIN acc_providers p ON b.provider_id = p.provider_id
+  LEFT JOIN acc_clients_loaded c ON t.client_id = c.client_id),
+bk_r AS (
+  SELECT *, CASE WHEN bad_type THEN 'type'
+                 WHEN no_time THEN 'required'
+                 WHEN price < 0 OR adults <= 0 OR children < 0 THEN 'range'
+                 WHEN (trip_id IS NOT NULL AND NOT trip_known)
+                      OR (provider_id IS NOT NULL AND NOT provider_known) THEN 'reference'
+                 WHEN trip_id IS NULL OR owner_id IS NULL OR owner_tier IS NULL THEN 'lookup' END AS r0,
+            CASE WHEN trip_id IS NULL THEN 'no trip' WHEN owner_id IS NULL THEN 'no owner'
+                 WHEN owner_tier IS NULL THEN 'no tier' END AS reason
+  FROM bk_j),
+bk_f AS (
+  SELECT *, CASE WHEN r0 IS NOT NULL THEN r0 WHEN booking_id IS NULL OR seq <> kept_seq THEN 'key' END AS rule
+  FROM (SELECT *, min(seq) FILTER (WHERE r0 IS NULL) OVER (PARTITION BY booking_id) AS kept_seq FROM bk_r)),
+acc_bookings AS (
+  SELECT booking_id, booked_at, price, adults, children, trip_id, provider_id, seq, owner_id, owner_tier
+  FROM bk_f WHERE rule IS NULL),
+
+credits AS (
+  SELECT b.booking_id, b.seq, b.owner_id AS client_id,
+         CAST(round(b.price * t.cashback_pct * 0.01, 2) AS DECIMAL(8,2)) AS credit
+  FROM acc_bookings b LEFT JOIN acc_tiers t ON t.tier = b.owner_tier),
+per_client AS (
+  SELECT client_id, sum(credit) AS total, bool_or(credit IS NULL) AS unknown FROM credits GROUP BY client_id),
+acc_clients AS (
+  SELECT c.client_id, c.last_name, c.first_name, c.email, c.birth_date, c.city,
+         CAST(CASE WHEN p.client_id IS NULL THEN c.wallet
+                   WHEN p.unknown OR c.wallet IS NULL THEN NULL
+                   ELSE least(c.wallet + p.total, 999.99) END AS DECIMAL(5,2)) AS wallet,
+         c.tier, c.subscribed_on, c.seq
+  FROM acc_clients_loaded c LEFT JOIN per_client p ON c.client_id = p.client_id),
+owned AS (
+  SELECT b.*, t.client_id FROM acc_bookings b JOIN acc_trips t ON b.trip_id = t.trip_id),
+
+dt_c AS (
+  SELECT seq, 'A' AS kind, 'activity_details' AS table_name, booking_id,
+         CASE WHEN {_date_bad('activity_date')} THEN 'type'
+              WHEN length(address) > 200 THEN 'length'
+              WHEN {_text('activity_date')} IS NULL OR {_text('address')} IS NULL THEN 'required' END AS r0
+  FROM (SELECT DISTINCT * FROM activity_details)
+  UNION ALL
+  SELECT seq, 'H', 'hotel_details', booking_id,
+         CASE WHEN {_date_bad('departure_date')} OR {_date_bad('arrival_date')} THEN 'type'
+              WHEN length(address) > 200 THEN 'length'
+              WHEN {_text('departure_date')} IS NULL OR {_text('arrival_date')} IS NULL
+                   OR {_text('address')} IS NULL THEN 'required' END
+  FROM (SELECT DISTINCT * FROM hotel_details)
+  UNION ALL
+  SELECT seq, 'T', 'transport_details', booking_id,
+         CASE WHEN {_date_bad('departure_date')} OR {_date_bad('return_date')} THEN 'type'
+              WHEN length(departure_address) > 200 OR length(return_address) > 200 THEN 'length'
+              WHEN {_text('departure_date')} IS NULL OR {_text('return_date')} IS NULL
+                   OR {_text('departure_address')} IS NULL OR {_text('return_address')} IS NULL THEN 'required' END
+  FROM (SELECT DISTINCT * FROM transport_details)),
+dt_f AS (
+  SELECT d.*, b.booking_id IS NOT NULL AS booking_known, b.provider_id AS booking_provider,
+         CASE WHEN d.r0 IS NOT NULL THEN d.r0
+              WHEN d.booking_id IS NOT NULL AND b.booking_id IS NULL THEN 'reference'
+              WHEN d.booking_id IS NULL OR b.provider_id IS NULL THEN 'lookup' END AS rule,
+         CASE WHEN d.booking_id IS NULL THEN 'no booking'
+              WHEN b.booking_id IS NOT NULL AND b.provider_id IS NULL THEN 'no provider' END AS reason
+  FROM dt_c d LEFT JOIN acc_bookings b ON d.booking_id = b.booking_id)
+"""
+
+LOAD_TIER_PLANS_SQL = LOADED_STATE_CTES + "SELECT tier, fee, cashback_pct FROM acc_tiers"
+
+LOAD_PROVIDERS_SQL = LOADED_STATE_CTES + "SELECT provider_id, name, capabilities FROM acc_providers"
+
+LOAD_TRAVELLERS_SQL = LOADED_STATE_CTES + """
+SELECT client_id, last_name, first_name, email, birth_date, city, wallet, tier, subscribed_on
+FROM acc_clients_loaded"""
+
+LOAD_TRIPS_SQL = LOADED_STATE_CTES + "SELECT trip_id, client_id FROM acc_trips"
+
+INGEST_BOOKINGS_SQL = LOADED_STATE_CTES + """
+SELECT booking_id, CAST(booked_at AS TIMESTAMP) AS booked_at, price, adults, children, trip_id, provider_id
+FROM acc_bookings"""
+
+CASHBACK_ACCRUAL_SQL = LOADED_STATE_CTES + "SELECT client_id, wallet FROM acc_clients"
+
+WALLET_LEDGER_SQL = LOADED_STATE_CTES + """
+SELECT r.booking_id, r.seq, r.client_id, r.credit,
+       CAST(CASE WHEN r.any_unknown OR c.wallet IS NULL THEN NULL
+                 ELSE least(c.wallet + r.running, 999.99) END AS DECIMAL(5,2)) AS wallet_after
+FROM (SELECT *, sum(credit) OVER w AS running, bool_or(credit IS NULL) OVER w AS any_unknown
+      FROM credits WINDOW w AS (PARTITION BY client_id ORDER BY seq
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) r
+JOIN acc_clients_loaded c ON c.client_id = r.client_id"""
+
+_SPEND_2024 = """
+spend AS (
+  SELECT c.client_id, CAST(coalesce(s.spend, 0) AS DECIMAL(18,2)) AS spend
+  FROM acc_clients c LEFT JOIN (
+    SELECT client_id, sum(coalesce(price, 0)) AS spend FROM owned
+    WHERE booked_at >= TIMESTAMP '2024-01-01 00:00:00' GROUP BY client_id) s ON c.client_id = s.client_id),
+tiered AS (
+  SELECT client_id, spend, CASE WHEN spend > 10000 THEN 'ELITE' WHEN spend > 5000 THEN 'PLUS'
+                                ELSE 'BASIC' END AS tier FROM spend)"""
+
+TIER_REASSIGNMENT_SQL = LOADED_STATE_CTES + "," + _SPEND_2024 + "\nSELECT client_id, spend, tier FROM tiered"
+
+SPEND_TO_NEXT_TIER_SQL = LOADED_STATE_CTES + "," + _SPEND_2024 + """
+SELECT client_id, spend, tier,
+       CAST(CASE WHEN tier = 'BASIC' THEN 5000.01 - spend WHEN tier = 'PLUS' THEN 10000.01 - spend END
+            AS DECIMAL(18,2)) AS to_next
+FROM tiered"""
+
+TIER_TRANSITIONS_SQL = LOADED_STATE_CTES + "," + _SPEND_2024 + """
+SELECT c.tier AS old_tier, t.tier AS new_tier, count(*) AS n_clients
+FROM acc_clients c JOIN tiered t ON c.client_id = t.client_id GROUP BY 1, 2"""
+
+PROVIDER_CAPABILITIES_SQL = LOADED_STATE_CTES + """
+SELECT b.provider_id, p.capabilities
+FROM (SELECT DISTINCT provider_id FROM bookings WHERE provider_id IS NOT NULL) b
+LEFT JOIN acc_providers p ON b.provider_id = p.provider_id"""
+
+CAPABILITY_GUARD_SQL = LOADED_STATE_CTES + """
+SELECT d.seq, d.kind, d.booking_id, d.booking_provider AS provider_id,
+       (d.booking_provider IS NOT NULL AND coalesce(strpos(p.capabilities, d.kind) > 0, true)) AS accepted
+FROM (SELECT * FROM dt_f WHERE r0 IS NULL AND booking_known) d
+LEFT JOIN acc_providers p ON d.booking_provider = p.provider_id"""
+
+FIRST_PROVIDERS_CAPABILITIES_SQL = LOADED_STATE_CTES + """
+SELECT provider_id, capabilities FROM acc_providers ORDER BY provider_id LIMIT 3"""
+
+CLIENTS_PER_TIER_SQL = LOADED_STATE_CTES + "SELECT tier, count(tier) AS n_clients FROM acc_clients GROUP BY tier"
+
+CLIENTS_PER_CITY_SQL = LOADED_STATE_CTES + "SELECT city, count(*) AS n_clients FROM acc_clients GROUP BY city"
+
+INACTIVE_TRAVELLERS_SQL = LOADED_STATE_CTES + """
+SELECT client_id, last_name, first_name, tier FROM acc_clients c
+WHERE NOT EXISTS (SELECT 1 FROM owned o WHERE o.client_id = c.client_id)"""
+
+CLIENT_TOTAL_SPEND_SQL = LOADED_STATE_CTES + """
+SELECT o.client_id, c.last_name, c.first_name, CAST(sum(o.price) AS DECIMAL(18,2)) AS total_spend
+FROM owned o JOIN acc_clients c ON o.client_id = c.client_id
+GROUP BY 1, 2, 3 ORDER BY total_spend DESC NULLS FIRST"""
+
+CLIENT_SPEND_BY_YEAR_SQL = LOADED_STATE_CTES + """
+SELECT client_id, CAST(year(booked_at) AS INTEGER) AS year, count(*) AS n_bookings,
+       CAST(sum(price) AS DECIMAL(18,2)) AS spend
+FROM owned GROUP BY 1, 2"""
+
+TOP_WALLET_IN_TIER_SQL = LOADED_STATE_CTES + """
+SELECT last_name, first_name, wallet FROM acc_clients
+WHERE tier = 'ELITE' AND wallet = (SELECT max(wallet) FROM acc_clients WHERE tier = 'ELITE')"""
+
+TOP_WALLET_PER_TIER_SQL = LOADED_STATE_CTES + """
+SELECT c.tier, c.client_id, c.wallet FROM acc_clients c
+JOIN (SELECT tier, max(wallet) AS top FROM acc_clients WHERE tier IS NOT NULL GROUP BY tier) m
+  ON c.tier = m.tier AND c.wallet = m.top"""
+
+CASHBACK_LIABILITY_BY_TIER_SQL = LOADED_STATE_CTES + """
+SELECT tier, count(*) AS n_clients, CAST(sum(wallet) AS DECIMAL(15,2)) AS total_wallet,
+       count(*) FILTER (WHERE wallet IS NULL) AS n_null_wallets,
+       count(*) FILTER (WHERE wallet = 999.99) AS n_capped
+FROM acc_clients GROUP BY tier"""
+
+WALLETS_AT_CAP_SQL = LOADED_STATE_CTES + """
+SELECT c.client_id, c.tier, count(o.booking_id) AS n_bookings
+FROM acc_clients c LEFT JOIN owned o ON o.client_id = c.client_id
+WHERE c.wallet = 999.99 GROUP BY 1, 2"""
+
+REVENUE_BY_YEAR_SQL = LOADED_STATE_CTES + """
+SELECT CAST(year(booked_at) AS INTEGER) AS year, CAST(sum(price) AS DECIMAL(18,2)) AS revenue
+FROM acc_bookings GROUP BY 1"""
+
+REVENUE_BY_MONTH_SQL = LOADED_STATE_CTES + """
+SELECT CAST(date_trunc('month', booked_at) AS DATE) AS month, count(*) AS n_bookings,
+       CAST(sum(price) AS DECIMAL(18,2)) AS revenue
+FROM acc_bookings GROUP BY 1"""
+
+REVENUE_BY_TIER_SQL = LOADED_STATE_CTES + """
+SELECT c.tier, count(*) AS n_bookings, CAST(sum(o.price) AS DECIMAL(18,2)) AS revenue
+FROM owned o JOIN acc_clients c ON o.client_id = c.client_id GROUP BY 1"""
+
+LARGEST_TRIPS_SQL = LOADED_STATE_CTES + """,
+counts AS (SELECT trip_id, count(*) AS n_bookings FROM acc_bookings GROUP BY trip_id)
+SELECT c.trip_id, t.client_id, c.n_bookings FROM counts c JOIN acc_trips t ON c.trip_id = t.trip_id
+WHERE c.n_bookings >= (SELECT min(n_bookings) FROM (SELECT n_bookings FROM counts
+                                                    ORDER BY n_bookings DESC LIMIT 10))"""
+
+REDELIVERED_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows, count(DISTINCT seq) AS n_messages, "
+    f"count(*) - count(DISTINCT seq) AS n_redelivered FROM {t}"
+    for t in ("tier_plans", "providers", "travellers", "trips", "bookings",
+              "activity_details", "hotel_details", "transport_details"))
+
+_DATE_COLUMNS = (("travellers", "birth_date"), ("travellers", "subscribed_on"),
+                 ("activity_details", "activity_date"), ("hotel_details", "departure_date"),
+                 ("hotel_details", "arrival_date"), ("transport_details", "departure_date"),
+                 ("transport_details", "return_date"))
+
+CONFORM_DATES_SQL = " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, seq, '{c}' AS column_name, {c} AS text, "
+     f"CAST({_date(c)} AS TIMESTAMP) AS value, {_date_bad(c)} AS bad FROM (SELECT DISTINCT * FROM {t})"
+     for t, c in _DATE_COLUMNS]
+    + [f"SELECT 'bookings', seq, 'booked_at', booked_at, CAST({_timestamp('booked_at')} AS TIMESTAMP), "
+       f"{_timestamp_bad('booked_at')} FROM (SELECT DISTINCT * FROM bookings)"])
+
+_NUMBER_COLUMNS = (("tier_plans", "fee", 5, 2), ("tier_plans", "cashback_pct", 3, 0),
+                   ("travellers", "wallet", 5, 2), ("bookings", "price", 8, 2))
+
+CONFORM_TYPES_SQL = " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, seq, '{c}' AS column_name, {c} AS text, "
+     f"CAST({_number(c, p, s)} AS DECIMAL(8,2)) AS value, {_number_bad(c, p, s)} AS bad "
+     f"FROM (SELECT DISTINCT * FROM {t})" for t, c, p, s in _NUMBER_COLUMNS]
+    + [f"SELECT 'bookings', seq, '{c}', CAST({c} AS VARCHAR), CAST({_count(c)} AS DECIMAL(8,2)), {_count_bad(c)} "
+       f"FROM (SELECT DISTINCT * FROM bookings)" for c in ("adults", "children")])
+
+_REQUIRED = (("travellers", ("last_name", "first_name", "email", "subscribed_on")),
+             ("providers", ("name",)), ("bookings", ("booked_at",)),
+             ("activity_details", ("activity_date", "address")),
+             ("transport_details", ("departure_date", "return_date", "departure_address", "return_address")),
+             ("hotel_details", ("departure_date", "arrival_date", "address")))
+
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, seq, '{c}' AS column_name FROM (SELECT DISTINCT * FROM {t}) "
+    f"WHERE {_text(c)} IS NULL" for t, cols in _REQUIRED for c in cols)
+
+CHECK_ALLOWED_VALUES_SQL = f"""
+SELECT 'tier_plans' AS table_name, seq, 'tier' AS column_name, tier AS value FROM (SELECT DISTINCT * FROM tier_plans)
+WHERE {_text('tier')} NOT IN ('BASIC', 'PLUS', 'ELITE')
+UNION ALL
+SELECT 'providers', seq, 'capabilities', capabilities FROM (SELECT DISTINCT * FROM providers)
+WHERE {_text('capabilities')} NOT IN ('A', 'H', 'T', 'AH', 'AT', 'HT', 'AHT')"""
+
+CHECK_RANGE_SQL = f"""
+SELECT * FROM (
+  SELECT 'tier_plans' AS table_name, seq, 'fee' AS column_name, CAST({_number('fee', 5, 2)} AS DECIMAL(8,2)) AS value
+  FROM (SELECT DISTINCT * FROM tier_plans) WHERE {_number('fee', 5, 2)} <= 0
+  UNION ALL
+  SELECT 'tier_plans', seq, 'cashback_pct', CAST({_number('cashback_pct', 3, 0)} AS DECIMAL(8,2))
+  FROM (SELECT DISTINCT * FROM tier_plans) WHERE NOT ({_number('cashback_pct', 3, 0)} BETWEEN 0 AND 100)
+  UNION ALL
+  SELECT 'travellers', seq, 'wallet', CAST({_number('wallet', 5, 2)} AS DECIMAL(8,2))
+  FROM (SELECT DISTINCT * FROM travellers) WHERE {_number('wallet', 5, 2)} < 0
+  UNION ALL
+  SELECT 'bookings', seq, 'price', CAST({_number('price', 8, 2)} AS DECIMAL(8,2))
+  FROM (SELECT DISTINCT * FROM bookings) WHERE {_number('price', 8, 2)} < 0
+  UNION ALL
+  SELECT 'bookings', seq, 'adults', CAST({_count('adults')} AS DECIMAL(8,2))
+  FROM (SELECT DISTINCT * FROM bookings) WHERE {_count('adults')} <= 0
+  UNION ALL
+  SELECT 'bookings', seq, 'children', CAST({_count('children')} AS DECIMAL(8,2))
+  FROM (SELECT DISTINCT * FROM bookings) WHERE {_count('children')} < 0)"""
+
+CHECK_PRIMARY_KEY_SQL = LOADED_STATE_CTES + """
+SELECT 'tier_plans' AS table_name, seq, tier AS key_value, CASE WHEN tier IS NOT NULL THEN kept_seq END AS kept_seq
+FROM tp_f WHERE rule = 'key'
+UNION ALL SELECT 'providers', seq, CAST(provider_id AS VARCHAR), CASE WHEN provider_id IS NOT NULL THEN kept_seq END
+FROM pv_f WHERE rule = 'key'
+UNION ALL SELECT 'travellers', seq, CAST(client_id AS VARCHAR), CASE WHEN client_id IS NOT NULL THEN kept_seq END
+FROM tv_f WHERE rule = 'key'
+UNION ALL SELECT 'trips', seq, CAST(trip_id AS VARCHAR), CASE WHEN trip_id IS NOT NULL THEN kept_seq END
+FROM tr_f WHERE rule = 'key'
+UNION ALL SELECT 'bookings', seq, CAST(booking_id AS VARCHAR), CASE WHEN booking_id IS NOT NULL THEN kept_seq END
+FROM bk_f WHERE rule = 'key'"""
+
+CHECK_FOREIGN_KEY_SQL = LOADED_STATE_CTES + """
+SELECT 'travellers' AS table_name, seq, 'tier' AS column_name, tier AS value FROM tv_r WHERE r0 = 'reference'
+UNION ALL SELECT 'trips', seq, 'client_id', CAST(client_id AS VARCHAR) FROM tr_r WHERE r0 = 'reference'
+UNION ALL SELECT 'bookings', seq, 'trip_id', CAST(trip_id AS VARCHAR) FROM bk_r
+  WHERE (r0 IS NULL OR r0 IN ('reference', 'lookup')) AND trip_id IS NOT NULL AND NOT trip_known
+UNION ALL SELECT 'bookings', seq, 'provider_id', CAST(provider_id AS VARCHAR) FROM bk_r
+  WHERE (r0 IS NULL OR r0 IN ('reference', 'lookup')) AND provider_id IS NOT NULL AND NOT provider_known
+UNION ALL SELECT table_name, seq, 'booking_id', CAST(booking_id AS VARCHAR) FROM dt_f WHERE rule = 'reference'"""
+
+LOOKUP_EXACTLY_ONE_SQL = LOADED_STATE_CTES + """
+SELECT 'bookings' AS table_name, seq, reason FROM bk_r WHERE r0 = 'lookup'
+UNION ALL SELECT table_name, seq, reason FROM dt_f WHERE rule = 'lookup'"""
+
+
+def all_queries() -> dict[str, str]:
+    """Query name to its SQL."""
+    return {
+        "load_tier_plans": LOAD_TIER_PLANS_SQL,
+        "load_providers": LOAD_PROVIDERS_SQL,
+        "load_travellers": LOAD_TRAVELLERS_SQL,
+        "load_trips": LOAD_TRIPS_SQL,
+        "ingest_bookings": INGEST_BOOKINGS_SQL,
+        "cashback_accrual": CASHBACK_ACCRUAL_SQL,
+        "wallet_ledger": WALLET_LEDGER_SQL,
+        "tier_reassignment": TIER_REASSIGNMENT_SQL,
+        "spend_to_next_tier": SPEND_TO_NEXT_TIER_SQL,
+        "tier_transitions": TIER_TRANSITIONS_SQL,
+        "provider_capabilities": PROVIDER_CAPABILITIES_SQL,
+        "capability_guard": CAPABILITY_GUARD_SQL,
+        "first_providers_capabilities": FIRST_PROVIDERS_CAPABILITIES_SQL,
+        "clients_per_tier": CLIENTS_PER_TIER_SQL,
+        "clients_per_city": CLIENTS_PER_CITY_SQL,
+        "inactive_travellers": INACTIVE_TRAVELLERS_SQL,
+        "client_total_spend": CLIENT_TOTAL_SPEND_SQL,
+        "client_spend_by_year": CLIENT_SPEND_BY_YEAR_SQL,
+        "top_wallet_in_tier": TOP_WALLET_IN_TIER_SQL,
+        "top_wallet_per_tier": TOP_WALLET_PER_TIER_SQL,
+        "cashback_liability_by_tier": CASHBACK_LIABILITY_BY_TIER_SQL,
+        "wallets_at_cap": WALLETS_AT_CAP_SQL,
+        "revenue_by_year": REVENUE_BY_YEAR_SQL,
+        "revenue_by_month": REVENUE_BY_MONTH_SQL,
+        "revenue_by_tier": REVENUE_BY_TIER_SQL,
+        "largest_trips": LARGEST_TRIPS_SQL,
+        "redelivered_rows": REDELIVERED_ROWS_SQL,
+        "conform_dates": CONFORM_DATES_SQL,
+        "conform_types": CONFORM_TYPES_SQL,
+        "check_not_null": CHECK_NOT_NULL_SQL,
+        "check_allowed_values": CHECK_ALLOWED_VALUES_SQL,
+        "check_range": CHECK_RANGE_SQL,
+        "check_primary_key": CHECK_PRIMARY_KEY_SQL,
+        "check_foreign_key": CHECK_FOREIGN_KEY_SQL,
+        "lookup_exactly_one": LOOKUP_EXACTLY_ONE_SQL,
+    }
