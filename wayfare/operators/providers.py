@@ -85,8 +85,12 @@ aggregate(
 """
 
 
-def provider_consolidation(details: DataFrame, bookings: DataFrame, providers: DataFrame
-                           ) -> tuple[DataFrame, DataFrame]:
+def _as_is(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
+def provider_consolidation(details: DataFrame, bookings: DataFrame, providers: DataFrame,
+                           materialize=_as_is) -> tuple[DataFrame, DataFrame]:
     """Guard and consolidate details, trip by trip, in seq order.
 
     details:   seq, kind, booking_id of details that passed their row checks.
@@ -97,6 +101,10 @@ def provider_consolidation(details: DataFrame, bookings: DataFrame, providers: D
     booking_id, trip_id, provider_id (the booking's provider when the detail was
     checked) and accepted. ``moves`` has booking_id and provider_id for every
     booking whose provider changed.
+
+    ``materialize(name, df)`` may store an intermediate result and return it
+    read back (for example to a table store); both outputs then share one
+    computation of the per-trip fold instead of repeating it.
     """
     caps = providers.select("provider_id", "capabilities")
     bk = bookings.select("booking_id", "trip_id", "provider_id").join(caps, "provider_id", "left")
@@ -107,6 +115,7 @@ def provider_consolidation(details: DataFrame, bookings: DataFrame, providers: D
     dt = details.select("seq", "kind", "booking_id") \
         .join(bk.select("booking_id", "trip_id", "provider_id", "capabilities"), "booking_id") \
         .join(spans, "trip_id")
+    dt = materialize("detail_trips", dt)
 
     ok = F.col("provider_id").isNotNull() & F.coalesce(
         contains_kind(F.col("capabilities"), F.col("kind")), F.lit(True))
@@ -124,7 +133,9 @@ def provider_consolidation(details: DataFrame, bookings: DataFrame, providers: D
         .withColumn("dt", F.expr("transform(dt, d -> named_struct("
                                  "'seq', d.seq, 'kind', d.kind, 'booking_id', d.booking_id, "
                                  "'bi', cast(array_position(ids, d.booking_id) AS int)))")) \
-        .withColumn("st", F.expr(_FOLD))
+        .withColumn("st", F.expr(_FOLD)) \
+        .select("trip_id", "bk", "dt", "st")
+    folded = materialize("trip_folds", folded)
 
     log = folded.select("trip_id", F.explode(F.arrays_zip(
         F.col("dt").alias("d"), F.col("st.log").alias("o"))).alias("x")) \

@@ -139,8 +139,8 @@ def check_trips(rows: DataFrame, clients: DataFrame, stored: DataFrame) -> DataF
 # ---------------------------------------------------------------- bookings
 
 def check_bookings(rows: DataFrame, trips: DataFrame, providers: DataFrame, clients: DataFrame,
-                   stored: DataFrame, with_failures: bool = False) -> DataFrame:
-    """Bookings with references, the owner and tier lookups, and the key.
+                   stored: DataFrame | None, with_failures: bool = False, claim: bool = True) -> DataFrame:
+    """Bookings with references, the owner and tier lookups, and (with ``claim``) the key.
 
     Adds trip_known, provider_known, owner_id, owner_tier and lookup_reason
     ('no trip', 'no owner' or 'no tier').
@@ -160,7 +160,7 @@ def check_bookings(rows: DataFrame, trips: DataFrame, providers: DataFrame, clie
         ("reference", F.col("trip_id").isNotNull() & F.col("trip_known").isNull()),
         ("reference", F.col("provider_id").isNotNull() & F.col("provider_known").isNull()),
         ("lookup", F.col("lookup_reason").isNotNull())))
-    return claim_keys(c, "booking_id", stored)
+    return claim_keys(c, "booking_id", stored) if claim else c
 
 
 def booking_credits(checked: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -234,7 +234,7 @@ def apply_batch(spark: SparkSession, feeds: Feeds, store: TableStore,
     conformed = conform_details(feeds)
     cd = w("checked_details", check_details(conformed, bookings_loaded))
     survivors = cd.where(F.col("rule").isNull()).select("seq", "kind", "booking_id")
-    checks, moves = provider_consolidation(survivors, bookings_loaded, providers)
+    checks, moves = provider_consolidation(survivors, bookings_loaded, providers, materialize=w)
     guard = w("guard_checks", checks)
     moves = w("moves", moves)
     bookings = w("bookings", bookings_loaded.join(
