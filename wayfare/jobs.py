@@ -23,6 +23,7 @@ from wayfare.plans.load import LoadedState, apply_batch
 from wayfare.schema import TRAVELLERS
 from wayfare.sources.feeds import read_feeds
 from wayfare.sources.store import TableStore, work_root
+from wayfare.streaming import jobs as streams
 
 DEFAULT_AS_OF = dt.date(2024, 7, 1)
 
@@ -283,3 +284,38 @@ def drop_travel_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.create_travel_tables(spark, db)
     catalog.save_state(spark, db, loaded_state(spark, data_dir))
     return catalog.drop_travel_tables(spark, db)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_root(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder of one stream job: its checkpoint, log and results (reused on restart)."""
+    return f"{work_root(spark)}/wayfare/stream-{name}-{_digest(data_dir)}"
+
+
+def stream_cashback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_cashback(spark, data_dir, _stream_root(spark, "cashback", data_dir))
+
+
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_quarantine(spark, data_dir, _stream_root(spark, "quarantine", data_dir))
+
+
+def stream_revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_revenue_by_year(spark, data_dir, _stream_root(spark, "revenue", data_dir))
+
+
+def stream_provider_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_provider_bookings(spark, data_dir, _stream_root(spark, "providers", data_dir))
+
+
+def stream_tier_spend(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return streams.stream_tier_spend(spark, data_dir, _stream_root(spark, f"tiers-{as_of}", data_dir), as_of)
+
+
+def stream_capability_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_capability_guard(spark, data_dir, _stream_root(spark, "guard", data_dir))
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_ingest(spark, data_dir, _stream_root(spark, "ingest", data_dir))
