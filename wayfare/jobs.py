@@ -58,18 +58,22 @@ def batch_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected message of the whole batch load with the first rule it broke."""
     return loaded_state(spark, data_dir).quarantine
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per raw feed and rule."""
     return quality.rejection_summary(loaded_state(spark, data_dir).quarantine)
 
 
 def load_tier_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted tier plans: tier, fee and cashback percentage."""
     return loaded_state(spark, data_dir).tiers.select("tier", "fee", "cashback_pct")
 
 
 def load_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted providers with name and capabilities exactly as given."""
     return loaded_state(spark, data_dir).providers.select("provider_id", "name", "capabilities")
 
 
@@ -80,6 +84,7 @@ def load_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted trips and their owners."""
     return loaded_state(spark, data_dir).trips.select("trip_id", "client_id")
 
 
@@ -91,44 +96,54 @@ def ingest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted details of every kind: seq, kind and booking_id."""
     return loaded_state(spark, data_dir).details()
 
 
 def redelivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct messages and redelivered copies per raw feed."""
     return quality.redelivered_rows(read_feeds(spark, data_dir))
 
 
 # ---------------------------------------------------------------- quality views
 
 def conform_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every date and timestamp text of the raw feeds, parsed, with malformed text flagged."""
     return quality.conform_dates(read_feeds(spark, data_dir))
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every money, percentage and head-count value of the raw feeds, parsed, with bad text flagged."""
     return quality.conform_types(read_feeds(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages leaving a required column NULL or empty."""
     return quality.check_not_null(read_feeds(spark, data_dir))
 
 
 def check_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tier names and capability codes outside their fixed lists."""
     return quality.check_allowed_values(read_feeds(spark, data_dir))
 
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed numbers outside their allowed ranges."""
     return quality.check_range(read_feeds(spark, data_dir))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that lost their key (NULL, or held by a lower seq), with the seq that holds it."""
     return quality.check_primary_key(_loaded_store(spark, data_dir))
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References of otherwise valid messages that match no accepted parent."""
     return quality.check_foreign_key(_loaded_store(spark, data_dir))
 
 
 def lookup_exactly_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings and details whose required lookups (trip, owner, tier; booking, provider) find nothing."""
     return quality.lookup_exactly_one(_loaded_store(spark, data_dir))
 
 
@@ -140,6 +155,7 @@ def cashback_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wallet_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted booking, its cashback credit and the owner's wallet right after it, in seq order."""
     store = _loaded_store(spark, data_dir)
     state = LoadedState.read(store)
     credits = loyalty.owner_credits(state.bookings, state.trips, state.clients, state.tiers)
@@ -156,6 +172,7 @@ def tier_reassignment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 
 
 def spend_to_next_tier(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per client, this year's spend, the tier it earns and the amount still needed for the next tier."""
     s = loaded_state(spark, data_dir)
     t = loyalty.tier_reassignment(s.clients, s.trips, s.bookings, as_of)
     return t.select("client_id", "spend", "tier",
@@ -163,6 +180,7 @@ def spend_to_next_tier(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def tier_transitions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Clients counted by tier as loaded and tier recomputed from this year's spend."""
     s = loaded_state(spark, data_dir)
     t = loyalty.tier_reassignment(s.clients, s.trips, s.bookings, as_of).select("client_id", F.col("tier").alias("new_tier"))
     return s.clients.select("client_id", F.col("tier").alias("old_tier")).join(t, "client_id") \
@@ -185,22 +203,27 @@ def capability_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted booking with its provider after consolidation."""
     return reports.provider_consolidation(loaded_state(spark, data_dir))
 
 
 def consolidation_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings moved by consolidation, with the provider as booked and the final one."""
     return reports.consolidation_moves(loaded_state(spark, data_dir))
 
 
 def trip_provider_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct providers per trip before and after consolidation."""
     return reports.trip_provider_counts(loaded_state(spark, data_dir))
 
 
 def first_providers_capabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capability codes of the three accepted providers with the lowest ids."""
     return reports.first_providers_capabilities(loaded_state(spark, data_dir))
 
 
 def guard_rejections_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capability rejections per provider checked and kind."""
     return reports.guard_rejections_by_provider(loaded_state(spark, data_dir))
 
 
@@ -248,18 +271,21 @@ approx_top_providers = _report(reports.approx_top_providers)
 # ---------------------------------------------------------------- several batches
 
 def incremental_load(spark: SparkSession, data_dir: str, split: int | None = None) -> DataFrame:
+    """Load the feeds as two batches split by seq; final provider and owner wallet per booking."""
     return batches.incremental_load(spark, read_feeds(spark, data_dir),
                                     f"{work_root(spark)}/wayfare/incremental-{_digest(data_dir, split)}", split)
 
 
 def interleaved_retier_load(spark: SparkSession, data_dir: str, split: int | None = None,
                             as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Load a first batch, re-tier every client, then load the rest at the new rates."""
     return batches.interleaved_retier_load(
         spark, read_feeds(spark, data_dir),
         f"{work_root(spark)}/wayfare/interleaved-{_digest(data_dir, split, as_of)}", split, as_of)
 
 
 def yearly_retier_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cashback replayed year by year with each client's tier re-derived at every year start."""
     return batches.yearly_retier_replay(loaded_state(spark, data_dir), _loaded_store(spark, data_dir))
 
 
@@ -294,28 +320,35 @@ def _stream_root(spark: SparkSession, name: str, data_dir: str) -> str:
 
 
 def stream_cashback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client wallets kept current from a stream of booking messages."""
     return streams.stream_cashback(spark, data_dir, _stream_root(spark, "cashback", data_dir))
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected booking messages of a stream, each with the rule it broke."""
     return streams.stream_quarantine(spark, data_dir, _stream_root(spark, "quarantine", data_dir))
 
 
 def stream_revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per booking year over a stream of booking messages."""
     return streams.stream_revenue_by_year(spark, data_dir, _stream_root(spark, "revenue", data_dir))
 
 
 def stream_provider_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced bookings and revenue per provider as booked, over a stream of booking messages."""
     return streams.stream_provider_bookings(spark, data_dir, _stream_root(spark, "providers", data_dir))
 
 
 def stream_tier_spend(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """This year's spend and earned tier per client, over a stream of booking messages."""
     return streams.stream_tier_spend(spark, data_dir, _stream_root(spark, f"tiers-{as_of}", data_dir), as_of)
 
 
 def stream_capability_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving details checked against the providers of bookings loaded once."""
     return streams.stream_capability_guard(spark, data_dir, _stream_root(spark, "guard", data_dir))
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All eight feeds as streams applied to the loaded state; final provider and owner wallet per booking."""
     return streams.stream_ingest(spark, data_dir, _stream_root(spark, "ingest", data_dir))

@@ -51,6 +51,7 @@ def clients_per_tier(state: LoadedState) -> DataFrame:
 
 
 def clients_per_city(state: LoadedState) -> DataFrame:
+    """Clients per city exactly as written (no case or accent folding); NULL is its own group."""
     return state.clients.groupBy("city").agg(F.count("*").alias("n_clients"))
 
 
@@ -77,6 +78,7 @@ def clients_with_every_activity(state: LoadedState) -> DataFrame:
 
 
 def client_service_coverage(state: LoadedState) -> DataFrame:
+    """Per client owning accepted details, whether they booked an activity, a hotel and a transport."""
     k = owned_details(state).select("client_id", "kind").distinct()
     cov = k.groupBy("client_id").agg(
         F.max((F.col("kind") == "A").cast("int")).alias("a"),
@@ -88,6 +90,7 @@ def client_service_coverage(state: LoadedState) -> DataFrame:
 
 
 def inactive_travellers(state: LoadedState) -> DataFrame:
+    """Clients owning no trip that carries an accepted booking (clients without trips included)."""
     active = owned_bookings(state).select("client_id")
     return state.clients.join(active, "client_id", "left_anti") \
         .select("client_id", "last_name", "first_name", "tier")
@@ -102,6 +105,7 @@ def client_total_spend(state: LoadedState) -> DataFrame:
 
 
 def client_spend_by_year(state: LoadedState) -> DataFrame:
+    """Accepted bookings and their spend per client and booking year; spend is NULL if every price is."""
     return owned_bookings(state).groupBy("client_id", F.year("booked_at").alias("year")) \
         .agg(F.count("*").alias("n_bookings"), F.sum("price").cast(SPEND).alias("spend"))
 
@@ -126,6 +130,7 @@ def top_wallet_per_tier(state: LoadedState) -> DataFrame:
 
 
 def cashback_liability_by_tier(state: LoadedState) -> DataFrame:
+    """Wallet totals per tier as loaded, with the number of unknown (NULL) and capped wallets."""
     cap = F.lit(WALLET_CAP).cast(MONEY5)
     return state.clients.groupBy("tier").agg(
         F.count("*").alias("n_clients"),
@@ -135,6 +140,7 @@ def cashback_liability_by_tier(state: LoadedState) -> DataFrame:
 
 
 def wallets_at_cap(state: LoadedState) -> DataFrame:
+    """Clients whose wallet reached the cap, with their number of accepted bookings."""
     cap = F.lit(WALLET_CAP).cast(MONEY5)
     n = owned_bookings(state).groupBy("client_id").agg(F.count("*").alias("n_bookings"))
     return state.clients.where(F.col("wallet") == cap).join(n, "client_id", "left") \
@@ -144,25 +150,30 @@ def wallets_at_cap(state: LoadedState) -> DataFrame:
 # ---------------------------------------------------------------- revenue
 
 def revenue_by_year(state: LoadedState) -> DataFrame:
+    """Revenue by calendar year of booking; late messages count in the year they were booked."""
     return state.bookings.groupBy(F.year("booked_at").alias("year")).agg(_revenue())
 
 
 def revenue_by_month(state: LoadedState) -> DataFrame:
+    """Bookings and revenue by month of booking (the month's first day)."""
     month = F.trunc(F.to_date("booked_at"), "month").alias("month")
     return state.bookings.groupBy(month).agg(F.count("*").alias("n_bookings"), _revenue())
 
 
 def revenue_by_tier(state: LoadedState) -> DataFrame:
+    """Bookings and revenue per tier (as loaded) of the trip owner."""
     b = owned_bookings(state).join(state.clients.select("client_id", "tier"), "client_id")
     return b.groupBy("tier").agg(F.count("*").alias("n_bookings"), _revenue())
 
 
 def provider_revenue(state: LoadedState) -> DataFrame:
+    """Priced bookings and revenue per current provider; a NULL provider is its own group."""
     return state.bookings.groupBy("provider_id") \
         .agg(F.count("price").alias("n_bookings"), _revenue())
 
 
 def revenue_by_year_and_provider(state: LoadedState) -> DataFrame:
+    """Priced bookings and revenue per booking year and current provider."""
     return state.bookings.groupBy(F.year("booked_at").alias("year"), "provider_id") \
         .agg(F.count("price").alias("n_bookings"), _revenue())
 
@@ -178,6 +189,7 @@ def provider_revenue_by_kind(state: LoadedState) -> DataFrame:
 # ---------------------------------------------------------------- trips and bookings
 
 def trip_service_mix(state: LoadedState) -> DataFrame:
+    """Per trip with bookings: its bookings, how many carry each kind of service, and its total price."""
     flags = booking_kinds(state).groupBy("booking_id").agg(
         F.max((F.col("kind") == "A").cast("int")).alias("a"),
         F.max((F.col("kind") == "H").cast("int")).alias("h"),
@@ -195,11 +207,13 @@ def trip_service_mix(state: LoadedState) -> DataFrame:
 
 
 def bookings_without_details(state: LoadedState) -> DataFrame:
+    """Accepted bookings that received no accepted detail (such bookings never move)."""
     return state.bookings.join(state.details().select("booking_id"), "booking_id", "left_anti") \
         .select("booking_id", "trip_id", "provider_id")
 
 
 def bookings_with_several_kinds(state: LoadedState) -> DataFrame:
+    """Bookings whose accepted details span two or three kinds, with the kinds in A, H, T order."""
     bk = booking_kinds(state)
     order = F.array_join(F.array_sort(F.collect_list("kind")), "")
     return bk.groupBy("booking_id").agg(
@@ -237,6 +251,7 @@ def largest_trips(state: LoadedState, k: int = 10) -> DataFrame:
 
 
 def provider_reach(state: LoadedState) -> DataFrame:
+    """Per current provider: accepted bookings, distinct trips and distinct trip owners (exact)."""
     b = owned_bookings(state).where(F.col("provider_id").isNotNull())
     return b.groupBy("provider_id").agg(
         F.count("*").alias("n_bookings"),
@@ -245,20 +260,24 @@ def provider_reach(state: LoadedState) -> DataFrame:
 
 
 def idle_providers(state: LoadedState) -> DataFrame:
+    """Accepted providers that are the current provider of no accepted booking."""
     used = state.bookings.select("provider_id").where(F.col("provider_id").isNotNull())
     return state.providers.join(used, "provider_id", "left_anti") \
         .select("provider_id", "name", "capabilities")
 
 
 def first_providers_capabilities(state: LoadedState, n: int = 3) -> DataFrame:
+    """Capability codes of the accepted providers with the lowest ids."""
     return state.providers.orderBy("provider_id").limit(n).select("provider_id", "capabilities")
 
 
 def provider_consolidation(state: LoadedState) -> DataFrame:
+    """Every accepted booking with its provider after consolidation."""
     return state.bookings.select("booking_id", "trip_id", "provider_id")
 
 
 def consolidation_moves(state: LoadedState) -> DataFrame:
+    """Bookings whose provider consolidation changed, from the provider as booked to the final one."""
     b = state.bookings
     return b.where(F.col("booked_provider_id").isNotNull() &
                    ~F.col("booked_provider_id").eqNullSafe(F.col("provider_id"))) \
@@ -267,6 +286,7 @@ def consolidation_moves(state: LoadedState) -> DataFrame:
 
 
 def trip_provider_counts(state: LoadedState) -> DataFrame:
+    """Per trip: accepted bookings and distinct providers before and after consolidation."""
     return state.bookings.groupBy("trip_id").agg(
         F.count("*").alias("n_bookings"),
         F.countDistinct("booked_provider_id").alias("providers_before"),
@@ -274,11 +294,13 @@ def trip_provider_counts(state: LoadedState) -> DataFrame:
 
 
 def guard_rejections_by_provider(state: LoadedState) -> DataFrame:
+    """Details rejected by the capability check, per provider checked (after earlier moves) and kind."""
     g = state.guard_log.where(~F.col("accepted") & F.col("provider_id").isNotNull())
     return g.groupBy("provider_id", "kind").agg(F.count("*").alias("n_rejected"))
 
 
 def activity_bookings_with_client(state: LoadedState) -> DataFrame:
+    """Every accepted activity detail with its date, address and the owner's "last first" name."""
     names = state.clients.select(
         "client_id", F.concat(F.col("last_name"), F.lit(" "), F.col("first_name")).alias("client_name"))
     return state.activity_details.select("booking_id", "activity_date", "address") \
