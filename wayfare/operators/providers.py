@@ -10,7 +10,10 @@ providers than it started with.
 Consolidation is sequential within a trip: a move changes the candidates of the
 next detail. Trips are independent, so a trip is the unit of parallelism. Trips
 whose bookings share a single provider can never move anything; they are checked
-with a plain join and skip the per-trip fold altogether.
+with a plain join and skip the per-trip fold altogether. Inside the fold, only
+bookings that receive a detail and the lowest booking of each other provider
+are carried, so a large trip whose bookings mostly arrived in earlier batches
+costs little.
 """
 
 from __future__ import annotations
@@ -125,9 +128,17 @@ def provider_consolidation(details: DataFrame, bookings: DataFrame, providers: D
     several = dt.where(F.col("several"))
     trip_details = several.groupBy("trip_id").agg(
         F.sort_array(F.collect_list(F.struct("seq", "kind", "booking_id"))).alias("dt"))
-    trip_bookings = bk.join(several.select("trip_id").distinct(), "trip_id", "left_semi") \
-        .groupBy("trip_id").agg(
-            F.sort_array(F.collect_list(F.struct("booking_id", "provider_id", "capabilities"))).alias("bk"))
+    # Bookings without a detail never move, and a candidate is chosen by its
+    # provider, so of those only the lowest booking id per provider can ever be
+    # the first candidate. The fold keeps them and every booking with a detail,
+    # which bounds its arrays by the trip's details plus its distinct providers.
+    in_fold = bk.join(several.select("trip_id").distinct(), "trip_id", "left_semi") \
+        .join(several.select("booking_id").distinct().withColumn("moving", F.lit(True)), "booking_id", "left")
+    fixed = in_fold.where(F.col("moving").isNull()).groupBy("trip_id", "provider_id", "capabilities") \
+        .agg(F.min("booking_id").alias("booking_id"))
+    moving = in_fold.where(F.col("moving")).select("trip_id", "provider_id", "capabilities", "booking_id")
+    trip_bookings = moving.unionByName(fixed).groupBy("trip_id").agg(
+        F.sort_array(F.collect_list(F.struct("booking_id", "provider_id", "capabilities"))).alias("bk"))
     folded = trip_details.join(trip_bookings, "trip_id") \
         .withColumn("ids", F.transform("bk", lambda b: b["booking_id"])) \
         .withColumn("dt", F.expr("transform(dt, d -> named_struct("
