@@ -2,9 +2,9 @@
 
 These queries run over the raw feeds registered as views under their feed names
 and state, independently of the Spark code, what the loading jobs accept and
-what the reports return. The test suite compares the two. Consolidation is
-sequential per trip and has no compact SQL form, so only queries that do not
-depend on it are stated here; the rest are tested against a row-by-row model.
+what the reports return. The test suite compares the two. Consolidation, which
+is sequential within a trip, is stated as a recursive query that steps through
+each trip's details in seq order.
 """
 
 from __future__ import annotations
@@ -396,6 +396,218 @@ LOOKUP_EXACTLY_ONE_SQL = LOADED_STATE_CTES + """
 SELECT 'bookings' AS table_name, seq, reason FROM bk_r WHERE r0 = 'lookup'
 UNION ALL SELECT table_name, seq, reason FROM dt_f WHERE rule = 'lookup'"""
 
+STREAM_PROVIDER_BOOKINGS_SQL = LOADED_STATE_CTES + """
+SELECT provider_id, count(price) AS n_bookings, CAST(sum(price) AS DECIMAL(18,2)) AS revenue
+FROM acc_bookings GROUP BY provider_id"""
+
+STREAM_QUARANTINE_SQL = LOADED_STATE_CTES + "SELECT seq, rule FROM bk_f WHERE rule IS NOT NULL"
+
+
+# Provider consolidation as a recursive query: every trip with surviving details
+# steps through them in seq order, carrying the current provider and
+# capabilities of each of its bookings (in booking id order) as two lists.
+CONSOLIDATED_STATE_CTES = LOADED_STATE_CTES.replace("WITH\n", "WITH RECURSIVE\n", 1) + """,
+surv AS (
+  SELECT d.seq, d.kind, d.booking_id, b.trip_id,
+         row_number() OVER (PARTITION BY b.trip_id ORDER BY d.seq) AS step
+  FROM dt_f d JOIN acc_bookings b ON d.booking_id = b.booking_id
+  WHERE d.rule IS NULL),
+trip_bk AS (
+  SELECT b.trip_id, list(b.booking_id ORDER BY b.booking_id) AS ids,
+         list(b.provider_id ORDER BY b.booking_id) AS prov0,
+         list(p.capabilities ORDER BY b.booking_id) AS caps0
+  FROM acc_bookings b LEFT JOIN acc_providers p ON b.provider_id = p.provider_id
+  WHERE b.trip_id IN (SELECT trip_id FROM surv)
+  GROUP BY b.trip_id),
+fold(trip_id, step, prov, caps, seq, checked, ok) AS (
+  SELECT trip_id, CAST(0 AS BIGINT), prov0, caps0, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT),
+         CAST(NULL AS BOOLEAN)
+  FROM trip_bk
+  UNION ALL
+  SELECT trip_id, step,
+         CASE WHEN ok AND cand > 0
+              THEN list_transform(prov, lambda x, j: CASE WHEN j = i THEN prov[cand] ELSE x END) ELSE prov END,
+         CASE WHEN ok AND cand > 0
+              THEN list_transform(caps, lambda x, j: CASE WHEN j = i THEN caps[cand] ELSE x END) ELSE caps END,
+         seq, p, ok
+  FROM (
+    SELECT *,
+           coalesce(list_position(list_transform(prov, lambda x, j:
+               coalesce(x <> p AND strpos(caps[j], kind) > 0, false)), true), 0) AS cand,
+           (p IS NOT NULL AND coalesce(strpos(pc, kind) > 0, true)) AS ok
+    FROM (
+      SELECT f.trip_id, s.step, f.prov, f.caps, s.seq, s.kind, list_position(t.ids, s.booking_id) AS i,
+             f.prov[list_position(t.ids, s.booking_id)] AS p, f.caps[list_position(t.ids, s.booking_id)] AS pc
+      FROM fold f
+      JOIN surv s ON s.trip_id = f.trip_id AND s.step = f.step + 1
+      JOIN trip_bk t ON t.trip_id = f.trip_id))),
+last_fold AS (
+  SELECT f.trip_id, f.prov FROM fold f
+  JOIN (SELECT trip_id, max(step) AS step FROM fold GROUP BY trip_id) m
+    ON f.trip_id = m.trip_id AND f.step = m.step),
+moved AS (
+  SELECT unnest(t.ids) AS booking_id, unnest(l.prov) AS provider_id
+  FROM last_fold l JOIN trip_bk t ON l.trip_id = t.trip_id),
+final_bookings AS (
+  SELECT b.booking_id, b.booked_at, b.price, b.trip_id,
+         CASE WHEN m.booking_id IS NULL THEN b.provider_id ELSE m.provider_id END AS provider_id,
+         b.provider_id AS booked_provider_id, b.seq
+  FROM acc_bookings b LEFT JOIN moved m ON b.booking_id = m.booking_id),
+guard_steps AS (
+  SELECT f.seq, s.kind, s.booking_id, s.trip_id, f.checked AS provider_id, f.ok AS accepted
+  FROM fold f JOIN surv s ON f.seq = s.seq WHERE f.step > 0),
+acc_details AS (SELECT seq, kind, booking_id FROM guard_steps WHERE accepted),
+owned_final AS (SELECT b.*, t.client_id FROM final_bookings b JOIN acc_trips t ON b.trip_id = t.trip_id),
+owned_details AS (
+  SELECT d.seq, d.kind, d.booking_id, b.trip_id, t.client_id
+  FROM acc_details d JOIN acc_bookings b ON d.booking_id = b.booking_id
+  JOIN acc_trips t ON b.trip_id = t.trip_id),
+quarantine AS (
+  SELECT 'tier_plans' AS table_name, seq, rule FROM tp_f WHERE rule IS NOT NULL
+  UNION ALL SELECT 'providers', seq, rule FROM pv_f WHERE rule IS NOT NULL
+  UNION ALL SELECT 'travellers', seq, rule FROM tv_f WHERE rule IS NOT NULL
+  UNION ALL SELECT 'trips', seq, rule FROM tr_f WHERE rule IS NOT NULL
+  UNION ALL SELECT 'bookings', seq, rule FROM bk_f WHERE rule IS NOT NULL
+  UNION ALL SELECT table_name, seq, rule FROM dt_f WHERE rule IS NOT NULL
+  UNION ALL SELECT CASE kind WHEN 'A' THEN 'activity_details' WHEN 'H' THEN 'hotel_details'
+                             ELSE 'transport_details' END, seq, 'capability'
+            FROM guard_steps WHERE NOT accepted)"""
+
+_CLIENT_COLUMNS = "c.client_id, c.last_name, c.first_name, c.email, c.birth_date, c.city, c.wallet, c.tier, c.subscribed_on"
+
+PROVIDER_CONSOLIDATION_SQL = CONSOLIDATED_STATE_CTES + "\nSELECT booking_id, trip_id, provider_id FROM final_bookings"
+
+CONSOLIDATION_MOVES_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT booking_id, trip_id, booked_provider_id AS from_provider, provider_id AS to_provider
+FROM final_bookings
+WHERE booked_provider_id IS NOT NULL AND provider_id IS DISTINCT FROM booked_provider_id"""
+
+INGEST_DETAILS_SQL = CONSOLIDATED_STATE_CTES + "\nSELECT seq, kind, booking_id FROM acc_details"
+
+TRIP_PROVIDER_COUNTS_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT trip_id, count(*) AS n_bookings, count(DISTINCT booked_provider_id) AS providers_before,
+       count(DISTINCT provider_id) AS providers_after
+FROM final_bookings GROUP BY trip_id"""
+
+IDLE_PROVIDERS_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT provider_id, name, capabilities FROM acc_providers p
+WHERE NOT EXISTS (SELECT 1 FROM final_bookings b WHERE b.provider_id = p.provider_id)"""
+
+PROVIDER_REVENUE_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT provider_id, count(price) AS n_bookings, CAST(sum(price) AS DECIMAL(18,2)) AS revenue
+FROM final_bookings GROUP BY provider_id"""
+
+REVENUE_BY_YEAR_AND_PROVIDER_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT CAST(year(booked_at) AS INTEGER) AS year, provider_id, count(price) AS n_bookings,
+       CAST(sum(price) AS DECIMAL(18,2)) AS revenue
+FROM final_bookings GROUP BY 1, 2"""
+
+PROVIDER_REVENUE_BY_KIND_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT b.provider_id, k.kind, count(*) AS n_bookings, CAST(sum(b.price) AS DECIMAL(18,2)) AS revenue
+FROM (SELECT DISTINCT booking_id, kind FROM acc_details) k JOIN final_bookings b ON k.booking_id = b.booking_id
+WHERE b.provider_id IS NOT NULL GROUP BY 1, 2"""
+
+BOOKINGS_WITHOUT_DETAILS_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT booking_id, trip_id, provider_id FROM final_bookings b
+WHERE NOT EXISTS (SELECT 1 FROM acc_details d WHERE d.booking_id = b.booking_id)"""
+
+BOOKINGS_WITH_SEVERAL_KINDS_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT booking_id, string_agg(DISTINCT kind, '' ORDER BY kind) AS kinds, count(*) AS n_details
+FROM acc_details GROUP BY booking_id HAVING count(DISTINCT kind) >= 2"""
+
+REPEATED_DETAILS_SQL = CONSOLIDATED_STATE_CTES + """,
+vals AS (
+  SELECT d.seq, d.kind, d.booking_id, [a.activity_date, a.address] AS v
+  FROM acc_details d JOIN (SELECT DISTINCT * FROM activity_details) a ON d.kind = 'A' AND a.seq = d.seq
+  UNION ALL
+  SELECT d.seq, d.kind, d.booking_id, [h.departure_date, h.arrival_date, h.address]
+  FROM acc_details d JOIN (SELECT DISTINCT * FROM hotel_details) h ON d.kind = 'H' AND h.seq = d.seq
+  UNION ALL
+  SELECT d.seq, d.kind, d.booking_id, [t.departure_date, t.return_date, t.departure_address, t.return_address]
+  FROM acc_details d JOIN (SELECT DISTINCT * FROM transport_details) t ON d.kind = 'T' AND t.seq = d.seq)
+SELECT kind, booking_id, min(seq) AS first_seq, count(*) AS n_copies
+FROM vals GROUP BY kind, booking_id, v HAVING count(*) >= 2"""
+
+CLIENT_SERVICE_COVERAGE_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT client_id, bool_or(kind = 'A') AS has_activity, bool_or(kind = 'H') AS has_hotel,
+       bool_or(kind = 'T') AS has_transport
+FROM owned_details GROUP BY client_id"""
+
+CLIENTS_WITH_ALL_SERVICES_SQL = CONSOLIDATED_STATE_CTES + f"""
+SELECT {_CLIENT_COLUMNS} FROM acc_clients c
+WHERE c.client_id IN (SELECT client_id FROM owned_details GROUP BY client_id HAVING count(DISTINCT kind) = 3)"""
+
+CLIENTS_WITH_EVERY_ACTIVITY_SQL = CONSOLIDATED_STATE_CTES + f"""
+SELECT {_CLIENT_COLUMNS} FROM acc_clients c
+WHERE NOT EXISTS (SELECT 1 FROM owned_details d WHERE d.kind = 'A' AND d.client_id <> c.client_id)"""
+
+TRIP_SERVICE_MIX_SQL = CONSOLIDATED_STATE_CTES + """,
+flags AS (
+  SELECT booking_id, bool_or(kind = 'A') AS a, bool_or(kind = 'H') AS h, bool_or(kind = 'T') AS t
+  FROM acc_details GROUP BY booking_id)
+SELECT b.trip_id, t.client_id, count(*) AS n_bookings,
+       count(*) FILTER (WHERE f.a) AS n_activity, count(*) FILTER (WHERE f.h) AS n_hotel,
+       count(*) FILTER (WHERE f.t) AS n_transport, CAST(sum(b.price) AS DECIMAL(18,2)) AS total_price
+FROM final_bookings b JOIN acc_trips t ON b.trip_id = t.trip_id
+LEFT JOIN flags f ON f.booking_id = b.booking_id
+GROUP BY b.trip_id, t.client_id"""
+
+ACTIVITY_BOOKINGS_WITH_CLIENT_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT d.booking_id, CAST(a.activity_date AS DATE) AS activity_date, a.address,
+       c.last_name || ' ' || c.first_name AS client_name
+FROM acc_details d
+JOIN (SELECT DISTINCT * FROM activity_details) a ON d.kind = 'A' AND a.seq = d.seq
+JOIN acc_bookings b ON b.booking_id = d.booking_id
+JOIN acc_trips t ON t.trip_id = b.trip_id
+LEFT JOIN acc_clients c ON c.client_id = t.client_id"""
+
+GUARD_REJECTIONS_BY_PROVIDER_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT provider_id, kind, count(*) AS n_rejected FROM guard_steps
+WHERE NOT accepted AND provider_id IS NOT NULL GROUP BY 1, 2"""
+
+PROVIDER_REACH_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT provider_id, count(*) AS n_bookings, count(DISTINCT trip_id) AS n_trips,
+       count(DISTINCT client_id) AS n_clients
+FROM owned_final WHERE provider_id IS NOT NULL GROUP BY provider_id"""
+
+QUARANTINE_REPORT_SQL = CONSOLIDATED_STATE_CTES + "\nSELECT table_name, seq, rule FROM quarantine"
+
+REJECTION_SUMMARY_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT table_name, rule, count(*) AS n_rejected FROM quarantine GROUP BY 1, 2"""
+
+BATCH_LOAD_ALL_SQL = CONSOLIDATED_STATE_CTES + ",\nmessages AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(DISTINCT seq) AS n_messages FROM {t}"
+    for t in ("tier_plans", "providers", "travellers", "trips", "bookings",
+              "activity_details", "hotel_details", "transport_details")) + """)
+SELECT m.table_name, m.n_messages, m.n_messages - coalesce(q.n, 0) AS accepted, coalesce(q.n, 0) AS rejected
+FROM messages m LEFT JOIN (SELECT table_name, count(*) AS n FROM quarantine GROUP BY 1) q
+  ON q.table_name = m.table_name"""
+
+BOOKINGS_WITH_OWNER_WALLET_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT b.booking_id, b.trip_id, b.provider_id, c.wallet AS owner_wallet
+FROM final_bookings b LEFT JOIN acc_trips t ON b.trip_id = t.trip_id
+LEFT JOIN acc_clients c ON c.client_id = t.client_id"""
+
+
+_CATALOG_TABLES = ("travel_tiers", "travel_clients", "travel_trips", "travel_providers", "travel_bookings",
+                   "travel_activity_details", "travel_transport_details", "travel_hotel_details")
+
+CREATE_TRAVEL_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(0 AS BIGINT) AS n_rows" for t in _CATALOG_TABLES)
+
+TRUNCATE_TRAVEL_TABLES_SQL = CREATE_TRAVEL_TABLES_SQL
+
+DROP_TRAVEL_TABLES_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT 'travel_tiers' AS table_name, (SELECT count(*) FROM acc_tiers) AS n_rows
+UNION ALL SELECT 'travel_clients', (SELECT count(*) FROM acc_clients)
+UNION ALL SELECT 'travel_trips', (SELECT count(*) FROM acc_trips)
+UNION ALL SELECT 'travel_providers', (SELECT count(*) FROM acc_providers)
+UNION ALL SELECT 'travel_bookings', (SELECT count(*) FROM final_bookings)
+UNION ALL SELECT 'travel_activity_details', (SELECT count(*) FROM acc_details WHERE kind = 'A')
+UNION ALL SELECT 'travel_transport_details', (SELECT count(*) FROM acc_details WHERE kind = 'T')
+UNION ALL SELECT 'travel_hotel_details', (SELECT count(*) FROM acc_details WHERE kind = 'H')
+UNION ALL SELECT 'travel_quarantine', (SELECT count(*) FROM quarantine)"""
+
 
 def all_queries() -> dict[str, str]:
     """Query name to its SQL."""
@@ -435,4 +647,36 @@ def all_queries() -> dict[str, str]:
         "check_primary_key": CHECK_PRIMARY_KEY_SQL,
         "check_foreign_key": CHECK_FOREIGN_KEY_SQL,
         "lookup_exactly_one": LOOKUP_EXACTLY_ONE_SQL,
+        "stream_cashback": CASHBACK_ACCRUAL_SQL,
+        "stream_revenue_by_year": REVENUE_BY_YEAR_SQL,
+        "stream_provider_bookings": STREAM_PROVIDER_BOOKINGS_SQL,
+        "stream_quarantine": STREAM_QUARANTINE_SQL,
+        "stream_tier_spend": TIER_REASSIGNMENT_SQL,
+        "stream_capability_guard": CAPABILITY_GUARD_SQL,
+        "provider_consolidation": PROVIDER_CONSOLIDATION_SQL,
+        "consolidation_moves": CONSOLIDATION_MOVES_SQL,
+        "ingest_details": INGEST_DETAILS_SQL,
+        "trip_provider_counts": TRIP_PROVIDER_COUNTS_SQL,
+        "idle_providers": IDLE_PROVIDERS_SQL,
+        "provider_revenue": PROVIDER_REVENUE_SQL,
+        "revenue_by_year_and_provider": REVENUE_BY_YEAR_AND_PROVIDER_SQL,
+        "provider_revenue_by_kind": PROVIDER_REVENUE_BY_KIND_SQL,
+        "bookings_without_details": BOOKINGS_WITHOUT_DETAILS_SQL,
+        "bookings_with_several_kinds": BOOKINGS_WITH_SEVERAL_KINDS_SQL,
+        "repeated_details": REPEATED_DETAILS_SQL,
+        "client_service_coverage": CLIENT_SERVICE_COVERAGE_SQL,
+        "clients_with_all_services": CLIENTS_WITH_ALL_SERVICES_SQL,
+        "clients_with_every_activity": CLIENTS_WITH_EVERY_ACTIVITY_SQL,
+        "trip_service_mix": TRIP_SERVICE_MIX_SQL,
+        "activity_bookings_with_client": ACTIVITY_BOOKINGS_WITH_CLIENT_SQL,
+        "guard_rejections_by_provider": GUARD_REJECTIONS_BY_PROVIDER_SQL,
+        "provider_reach": PROVIDER_REACH_SQL,
+        "quarantine_report": QUARANTINE_REPORT_SQL,
+        "rejection_summary": REJECTION_SUMMARY_SQL,
+        "batch_load_all": BATCH_LOAD_ALL_SQL,
+        "incremental_load": BOOKINGS_WITH_OWNER_WALLET_SQL,
+        "stream_ingest": BOOKINGS_WITH_OWNER_WALLET_SQL,
+        "create_travel_tables": CREATE_TRAVEL_TABLES_SQL,
+        "truncate_travel_tables": TRUNCATE_TRAVEL_TABLES_SQL,
+        "drop_travel_tables": DROP_TRAVEL_TABLES_SQL,
     }
