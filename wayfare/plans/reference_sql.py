@@ -589,6 +589,30 @@ FROM final_bookings b LEFT JOIN acc_trips t ON b.trip_id = t.trip_id
 LEFT JOIN acc_clients c ON c.client_id = t.client_id"""
 
 
+YEARLY_RETIER_REPLAY_SQL = LOADED_STATE_CTES + """,
+yb AS (SELECT client_id, CAST(year(booked_at) AS INTEGER) AS year, price FROM owned),
+yspend AS (SELECT client_id, year, sum(coalesce(price, 0)) AS spend FROM yb GROUP BY 1, 2),
+ytier AS (
+  SELECT s.client_id, s.year,
+         CASE WHEN s.year = (SELECT min(year) FROM yb) THEN c.tier
+              WHEN coalesce(p.spend, 0) > 10000 THEN 'ELITE'
+              WHEN coalesce(p.spend, 0) > 5000 THEN 'PLUS' ELSE 'BASIC' END AS tier
+  FROM yspend s LEFT JOIN yspend p ON p.client_id = s.client_id AND p.year = s.year - 1
+  JOIN acc_clients_loaded c ON c.client_id = s.client_id),
+ycredit AS (
+  SELECT y.client_id, y.year, y.tier, count(*) AS n_bookings,
+         sum(CAST(round(b.price * t.cashback_pct * 0.01, 2) AS DECIMAL(8,2))) AS total,
+         bool_or(b.price IS NULL OR t.cashback_pct IS NULL) AS unknown
+  FROM yb b JOIN ytier y ON y.client_id = b.client_id AND y.year = b.year
+  LEFT JOIN acc_tiers t ON t.tier = y.tier
+  GROUP BY 1, 2, 3)
+SELECT c.client_id, c.year, c.tier, c.n_bookings,
+       CAST(CASE WHEN c.unknown THEN NULL ELSE c.total END AS DECIMAL(18,2)) AS credited,
+       CAST(CASE WHEN bool_or(c.unknown) OVER w OR l.wallet IS NULL THEN NULL
+                 ELSE least(l.wallet + sum(c.total) OVER w, 999.99) END AS DECIMAL(5,2)) AS wallet
+FROM ycredit c JOIN acc_clients_loaded l ON l.client_id = c.client_id
+WINDOW w AS (PARTITION BY c.client_id ORDER BY c.year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
 _CATALOG_TABLES = ("travel_tiers", "travel_clients", "travel_trips", "travel_providers", "travel_bookings",
                    "travel_activity_details", "travel_transport_details", "travel_hotel_details")
 
@@ -679,4 +703,5 @@ def all_queries() -> dict[str, str]:
         "create_travel_tables": CREATE_TRAVEL_TABLES_SQL,
         "truncate_travel_tables": TRUNCATE_TRAVEL_TABLES_SQL,
         "drop_travel_tables": DROP_TRAVEL_TABLES_SQL,
+        "yearly_retier_replay": YEARLY_RETIER_REPLAY_SQL,
     }

@@ -54,7 +54,7 @@ def load_once(spark: SparkSession, data_dir: str, root: str, *feeds: str) -> Loa
 
 # ---------------------------------------------------------------- booking messages
 
-def _log_bookings(spark: SparkSession, parents: LoadedState, log: BatchLog):
+def _log_bookings(spark: SparkSession, parents: LoadedState, log: BatchLog, after=None):
     rate = F.broadcast(parents.tiers.select(F.col("tier").alias("owner_tier"),
                                             F.col("cashback_pct").alias("rate")))
 
@@ -65,10 +65,48 @@ def _log_bookings(spark: SparkSession, parents: LoadedState, log: BatchLog):
         messages = checked.join(rate, "owner_tier", "left").select(
             *MESSAGE_SCHEMA.fieldNames()[:-1], loyalty.credit(F.col("price"), F.col("rate")).alias("credit"))
         log.append("messages", batch_id, messages)
+        if after is not None:
+            after(batch_id)
         log.commit(batch_id)
     return handle
 
 
+def _wallet_updates(parents: LoadedState, log: BatchLog):
+    """After each micro-batch, recompute the wallets of the clients it touches.
+
+    A client is touched when it owns a valid message of a booking id the batch
+    names, since a lower seq may move the booking's credit from one owner to
+    another. Only those clients' bookings are re-read and re-credited; the new
+    wallets are appended to the client table's log under the batch id.
+    """
+    def update(batch_id: int) -> None:
+        current = log.read_batch("messages", batch_id)
+        seen = log.read("messages", MESSAGE_SCHEMA).unionByName(current).dropDuplicates(["seq"])
+        valid = seen.where(F.col("rule").isNull() & F.col("booking_id").isNotNull())
+        named = current.where(F.col("rule").isNull()).select("booking_id").distinct()
+        touched = valid.join(named, "booking_id", "left_semi").select(F.col("owner_id").alias("client_id")).distinct()
+        their = valid.join(touched.withColumnRenamed("client_id", "owner_id"), "owner_id", "left_semi") \
+            .select("booking_id").distinct()
+        winners = claim_keys(valid.join(their, "booking_id", "left_semi"), "booking_id").where(F.col("rule").isNull())
+        clients = parents.clients.join(touched, "client_id", "left_semi")
+        wallets = loyalty.credit_wallets(clients, winners.select(F.col("owner_id").alias("client_id"), "credit"))
+        log.append("wallets", batch_id, wallets.select("client_id", "wallet"))
+    return update
+
+
+WALLET_SCHEMA = T.StructType([T.StructField("client_id", T.LongType(), True),
+                              T.StructField("wallet", T.DecimalType(5, 2), True)])
+
+
+def current_clients(parents: LoadedState, log: BatchLog) -> DataFrame:
+    """The client table: each client's latest wallet update, else the wallet as loaded."""
+    latest = log.read("wallets", WALLET_SCHEMA, keep_batch_id=True).groupBy("client_id").agg(
+        F.max_by("wallet", "batch_id").alias("_wallet"), F.lit(True).alias("_updated"))
+    c = parents.clients.join(latest, "client_id", "left")
+    return c.withColumn("wallet", F.when(F.col("_updated"), F.col("_wallet")).otherwise(F.col("wallet"))) \
+        .select(*parents.clients.columns)
+
+
 def booking_outcomes(log: BatchLog) -> DataFrame:
     """Every logged booking message once, with its final rule (key included)."""
     m = log.read("messages", MESSAGE_SCHEMA).dropDuplicates(["seq"])
@@ -76,25 +114,25 @@ def booking_outcomes(log: BatchLog) -> DataFrame:
 
 
 def _booking_stream_log(spark: SparkSession, data_dir: str, root: str,
-                        max_files_per_trigger: int | None = None) -> tuple[LoadedState, BatchLog]:
+                        max_files_per_trigger: int | None = None,
+                        wallets: bool = False) -> tuple[LoadedState, BatchLog]:
     parents = load_once(spark, data_dir, root, *PARENTS)
     log = BatchLog(spark, f"{root}/log")
     stream = feed_stream(spark, data_dir, BOOKINGS, max_files_per_trigger)
-    run_available(stream, _log_bookings(spark, parents, log), f"{root}/checkpoint")
+    after = _wallet_updates(parents, log) if wallets else None
+    run_available(stream, _log_bookings(spark, parents, log, after), f"{root}/checkpoint")
     return parents, log
 
 
 def stream_cashback(spark: SparkSession, data_dir: str, root: str, **kw) -> DataFrame:
     """Client wallets kept current from a stream of booking messages.
 
-    When the stream has caught up, the client table (wallets after crediting the
-    winning message of every booking) is written beside the log.
+    Every micro-batch appends the new wallets of the clients it touches to the
+    client table's log; the table is each client's latest wallet, or the wallet
+    as loaded for clients no booking has reached.
     """
-    parents, log = _booking_stream_log(spark, data_dir, root, **kw)
-    winners = booking_outcomes(log).where(F.col("rule").isNull())
-    clients = loyalty.credit_wallets(parents.clients, winners.select(F.col("owner_id").alias("client_id"), "credit"))
-    clients.write.mode("overwrite").parquet(f"{root}/clients")
-    return spark.read.parquet(f"{root}/clients").select("client_id", "wallet")
+    parents, log = _booking_stream_log(spark, data_dir, root, wallets=True, **kw)
+    return current_clients(parents, log).select("client_id", "wallet")
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str, root: str, **kw) -> DataFrame:
