@@ -266,6 +266,8 @@ activity_bookings_with_client = _report(reports.activity_bookings_with_client)
 approx_travellers_per_provider = _report(reports.approx_travellers_per_provider)
 approx_spend_quantiles_by_tier = _report(reports.approx_spend_quantiles_by_tier)
 approx_top_providers = _report(reports.approx_top_providers)
+provider_guard_rates = _report(reports.provider_guard_rates)
+cashback_by_month = _report(reports.cashback_by_month)
 
 
 # ---------------------------------------------------------------- several batches

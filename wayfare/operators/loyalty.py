@@ -131,7 +131,13 @@ def next_tier_gap(spend: Column, tier: Column) -> Column:
 
 
 def yearly_spend(clients: DataFrame, trips: DataFrame, bookings: DataFrame, as_of) -> DataFrame:
-    """client_id, spend since 1 January of as_of's year (no upper bound; NULL price counts 0)."""
+    """client_id, spend since 1 January of as_of's year (no upper bound; NULL price counts 0).
+
+    When bookings carry their booking year (the partition column of the loaded
+    table), the filter also names it, so earlier years are never read.
+    """
+    if "booked_year" in bookings.columns:
+        bookings = bookings.where(F.col("booked_year") >= F.year(year_start(as_of)))
     spent = bookings.where(F.col("booked_at") >= year_start(as_of).cast("timestamp_ntz")) \
         .select("trip_id", F.coalesce("price", F.lit(0).cast(MONEY8)).alias("price")) \
         .join(trips.select("trip_id", "client_id"), "trip_id") \

@@ -18,8 +18,12 @@ costs little.
 
 from __future__ import annotations
 
+import heapq
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wayfare.functions.parse import contains_kind
 
@@ -92,8 +96,70 @@ def _as_is(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
+# Trips with more details than this are folded as a sorted stream instead of
+# being gathered into one row: their rows are range-sorted by (trip, seq) and
+# walked in order, so a task holds one trip's current providers, never the
+# trip's details.
+LARGE_TRIP = 20_000
+
+STREAMED_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in [
+    ("row_type", T.StringType()), ("seq", T.LongType()), ("kind", T.StringType()),
+    ("booking_id", T.LongType()), ("trip_id", T.LongType()), ("provider_id", T.LongType()),
+    ("accepted", T.BooleanType())]])
+
+
+def _fold_sorted_trips(batches):
+    """Fold rows sorted by trip, then bookings (by id) before details (by seq).
+
+    Per trip it keeps each booking's current provider, the capabilities of the
+    trip's providers, and for every provider a heap of the booking ids it holds
+    (stale entries are skipped when they surface). A detail's candidate is the
+    capable provider, other than the booking's own, whose lowest held booking
+    id is smallest. Emits one 'check' row per detail and one 'move' row per
+    booking whose provider changed.
+    """
+    trip = None
+    at, start, caps, held = {}, {}, {}, {}
+
+    def moves():
+        return [("move", None, None, b, trip, q, None) for b, q in at.items() if q != start[b]]
+
+    for pdf in batches:
+        out = []
+        for r in pdf.itertuples(index=False):
+            if r.trip_id != trip:
+                out.extend(moves())
+                trip, at, start, caps, held = r.trip_id, {}, {}, {}, {}
+            if r.part == 0:
+                q = None if pd.isna(r.provider_id) else int(r.provider_id)
+                at[r.booking_id] = start[r.booking_id] = q
+                if q is not None:
+                    caps[q] = None if r.capabilities is None or pd.isna(r.capabilities) else r.capabilities
+                    heapq.heappush(held.setdefault(q, []), r.booking_id)
+                continue
+            b, kind = r.booking_id, r.kind
+            p = at.get(b)
+            ok = p is not None and (caps.get(p) is None or kind in caps[p])
+            out.append(("check", int(r.seq), kind, b, trip, p, ok))
+            if not ok:
+                continue
+            best = None
+            for q, heap in held.items():
+                if q == p or caps.get(q) is None or kind not in caps[q]:
+                    continue
+                while heap and at.get(heap[0]) != q:
+                    heapq.heappop(heap)
+                if heap and (best is None or heap[0] < best[0]):
+                    best = (heap[0], q)
+            if best is not None:
+                at[b] = best[1]
+                heapq.heappush(held[best[1]], b)
+        yield pd.DataFrame(out, columns=STREAMED_SCHEMA.fieldNames())
+    yield pd.DataFrame(moves(), columns=STREAMED_SCHEMA.fieldNames())
+
+
 def provider_consolidation(details: DataFrame, bookings: DataFrame, providers: DataFrame,
-                           materialize=_as_is) -> tuple[DataFrame, DataFrame]:
+                           materialize=_as_is, large_trip: int = LARGE_TRIP) -> tuple[DataFrame, DataFrame]:
     """Guard and consolidate details, trip by trip, in seq order.
 
     details:   seq, kind, booking_id of details that passed their row checks.
@@ -126,6 +192,12 @@ def provider_consolidation(details: DataFrame, bookings: DataFrame, providers: D
         .select("seq", "kind", "booking_id", "trip_id", "provider_id", ok.alias("accepted"))
 
     several = dt.where(F.col("several"))
+    # Large trips are split off by a grouped count, which combines map-side.
+    large = several.groupBy("trip_id").agg(F.count("*").alias("n")) \
+        .where(F.col("n") > large_trip).select("trip_id")
+    large = materialize("large_trips", large)
+    large_details = several.join(large, "trip_id", "left_semi")
+    several = several.join(large, "trip_id", "left_anti")
     trip_details = several.groupBy("trip_id").agg(
         F.sort_array(F.collect_list(F.struct("seq", "kind", "booking_id"))).alias("dt"))
     # Bookings without a detail never move, and a candidate is chosen by its
@@ -161,4 +233,31 @@ def provider_consolidation(details: DataFrame, bookings: DataFrame, providers: D
                 F.col("x.b.provider_id").alias("before"), F.col("x.p").alias("provider_id"))
     moves = finals.where(~F.col("before").eqNullSafe(F.col("provider_id"))) \
         .select("booking_id", "provider_id")
+
+    streamed = materialize("large_trip_folds", _streamed_folds(large_details, bk, large))
+    checks = checks.unionByName(streamed.where(F.col("row_type") == "check")
+                                .select("seq", "kind", "booking_id", "trip_id", "provider_id", "accepted"))
+    moves = moves.unionByName(streamed.where(F.col("row_type") == "move").select("booking_id", "provider_id"))
     return checks, moves
+
+
+def _streamed_folds(details: DataFrame, bk: DataFrame, trips: DataFrame) -> DataFrame:
+    """The fold of large trips: rows of each trip sorted and walked in order.
+
+    Of the bookings without a detail only each provider's lowest id is kept
+    (the others can never be chosen), as in the array fold.
+    """
+    in_trips = bk.join(trips, "trip_id", "left_semi") \
+        .join(details.select("booking_id").distinct().withColumn("moving", F.lit(True)), "booking_id", "left")
+    fixed = in_trips.where(F.col("moving").isNull()).groupBy("trip_id", "provider_id", "capabilities") \
+        .agg(F.min("booking_id").alias("booking_id"))
+    booking_rows = in_trips.where(F.col("moving")).select("trip_id", "provider_id", "capabilities", "booking_id") \
+        .unionByName(fixed).select("trip_id", F.lit(0).alias("part"), F.col("booking_id").alias("ord"),
+                                   "booking_id", "provider_id", "capabilities",
+                                   F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("kind"))
+    detail_rows = details.select("trip_id", F.lit(1).alias("part"), F.col("seq").alias("ord"), "booking_id",
+                                 F.lit(None).cast("long").alias("provider_id"),
+                                 F.lit(None).cast("string").alias("capabilities"), "seq", "kind")
+    rows = booking_rows.unionByName(detail_rows).repartition("trip_id") \
+        .sortWithinPartitions("trip_id", "part", "ord")
+    return rows.mapInPandas(_fold_sorted_trips, STREAMED_SCHEMA)

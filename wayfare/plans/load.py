@@ -45,13 +45,15 @@ def _detail_schema(spec: FeedSpec) -> T.StructType:
 
 
 # Schemas of the tables a loaded state keeps. Each row keeps the seq of the
-# message it came from; bookings also keep the provider they were booked with.
+# message it came from; bookings also keep the provider they were booked with,
+# and their booking year, by which the table is partitioned.
 STATE_SCHEMAS = {
     "tiers": _with_seq(TIER_PLANS.typed_schema, ("seq", L)),
     "providers": _with_seq(PROVIDERS.typed_schema, ("seq", L)),
     "clients": _with_seq(TRAVELLERS.typed_schema, ("seq", L)),
     "trips": _with_seq(TRIPS.typed_schema, ("seq", L)),
-    "bookings": _with_seq(BOOKINGS.typed_schema, ("seq", L), ("booked_provider_id", L)),
+    "bookings": _with_seq(BOOKINGS.typed_schema, ("seq", L), ("booked_provider_id", L),
+                          ("booked_year", T.IntegerType())),
     "activity_details": _detail_schema(DETAIL_SPECS["A"]),
     "hotel_details": _detail_schema(DETAIL_SPECS["H"]),
     "transport_details": _detail_schema(DETAIL_SPECS["T"]),
@@ -63,6 +65,10 @@ STATE_SCHEMAS = {
 
 DETAIL_TABLES = {"A": "activity_details", "H": "hotel_details", "T": "transport_details"}
 
+# Bookings are laid out by booking year: yearly spend and re-tiering read only
+# the years they need.
+BY_YEAR = ("booked_year",)
+
 
 @dataclass(frozen=True)
 class LoadedState:
@@ -90,7 +96,7 @@ class LoadedState:
 
     @classmethod
     def read(cls, store: TableStore) -> "LoadedState":
-        return cls(**{f.name: store.read(f.name) for f in fields(cls)})
+        return cls(**{f.name: store.read(f.name, STATE_SCHEMAS[f.name]) for f in fields(cls)})
 
     def details(self) -> DataFrame:
         """Accepted details of every kind: seq, kind, booking_id."""
@@ -227,8 +233,9 @@ def apply_batch(spark: SparkSession, feeds: Feeds, store: TableStore,
     trips = w("trips", state.trips.unionByName(_accepted(cr, TRIPS)))
 
     cb = w("checked_bookings", check_bookings(feeds.bookings, trips, providers, clients_loaded, state.bookings))
-    new_bookings = _accepted(cb, BOOKINGS).withColumn("booked_provider_id", F.col("provider_id"))
-    bookings_loaded = w("bookings_loaded", state.bookings.unionByName(new_bookings))
+    new_bookings = _accepted(cb, BOOKINGS).withColumn("booked_provider_id", F.col("provider_id")) \
+        .withColumn("booked_year", F.year("booked_at"))
+    bookings_loaded = w("bookings_loaded", state.bookings.unionByName(new_bookings), partition_by=BY_YEAR)
     clients = w("clients", credit_wallets(clients_loaded, booking_credits(cb, tiers)))
 
     conformed = conform_details(feeds)
@@ -240,7 +247,7 @@ def apply_batch(spark: SparkSession, feeds: Feeds, store: TableStore,
     bookings = w("bookings", bookings_loaded.join(
         moves.withColumnRenamed("provider_id", "_moved"), "booking_id", "left")
         .withColumn("provider_id", F.coalesce("_moved", "provider_id"))
-        .select(*STATE_SCHEMAS["bookings"].fieldNames()))
+        .select(*STATE_SCHEMAS["bookings"].fieldNames()), partition_by=BY_YEAR)
 
     accepted_seq = guard.where(F.col("accepted")).select("seq", "kind")
     details = {}

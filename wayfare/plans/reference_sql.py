@@ -613,6 +613,16 @@ SELECT c.client_id, c.year, c.tier, c.n_bookings,
 FROM ycredit c JOIN acc_clients_loaded l ON l.client_id = c.client_id
 WINDOW w AS (PARTITION BY c.client_id ORDER BY c.year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
+PROVIDER_GUARD_RATES_SQL = CONSOLIDATED_STATE_CTES + """
+SELECT provider_id, count(*) AS n_checked, count(*) FILTER (WHERE NOT accepted) AS n_rejected,
+       CAST(count(*) FILTER (WHERE NOT accepted) AS DOUBLE) / count(*) AS reject_share
+FROM guard_steps WHERE provider_id IS NOT NULL GROUP BY provider_id"""
+
+CASHBACK_BY_MONTH_SQL = LOADED_STATE_CTES + """
+SELECT CAST(date_trunc('month', b.booked_at) AS DATE) AS month, count(*) AS n_bookings,
+       CAST(sum(c.credit) AS DECIMAL(18,2)) AS credited, count(*) FILTER (WHERE c.credit IS NULL) AS n_unknown
+FROM acc_bookings b JOIN credits c ON c.booking_id = b.booking_id GROUP BY 1"""
+
 _CATALOG_TABLES = ("travel_tiers", "travel_clients", "travel_trips", "travel_providers", "travel_bookings",
                    "travel_activity_details", "travel_transport_details", "travel_hotel_details")
 
@@ -704,4 +714,6 @@ def all_queries() -> dict[str, str]:
         "truncate_travel_tables": TRUNCATE_TRAVEL_TABLES_SQL,
         "drop_travel_tables": DROP_TRAVEL_TABLES_SQL,
         "yearly_retier_replay": YEARLY_RETIER_REPLAY_SQL,
+        "provider_guard_rates": PROVIDER_GUARD_RATES_SQL,
+        "cashback_by_month": CASHBACK_BY_MONTH_SQL,
     }

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfare.operators import loyalty
 from wayfare.operators.loyalty import MONEY5
 from wayfare.plans.load import LoadedState
 from wayfare.schema import WALLET_CAP
@@ -350,3 +351,32 @@ def approx_top_providers(state: LoadedState, share: float = 0.01) -> DataFrame:
     total = counts.agg(F.sum("n")).scalar()
     return counts.select("provider_id", (F.col("n") / total).cast("double").alias("share_est")) \
         .where(F.col("share_est") >= share)
+
+
+# ---------------------------------------------------------------- operations
+
+def provider_guard_rates(state: LoadedState) -> DataFrame:
+    """Per provider checked by the capability guard: details checked, rejected, and the rejected share.
+
+    A high share points at providers whose capability codes do not match what
+    travellers book with them.
+    """
+    g = state.guard_log.where(F.col("provider_id").isNotNull())
+    return g.groupBy("provider_id").agg(
+        F.count("*").alias("n_checked"),
+        F.count(F.when(~F.col("accepted"), 1)).alias("n_rejected")) \
+        .withColumn("reject_share", (F.col("n_rejected") / F.col("n_checked")).cast("double"))
+
+
+def cashback_by_month(state: LoadedState) -> DataFrame:
+    """Cashback credited per month of booking: bookings, the sum of known credits, unknown credits.
+
+    Shows how the wallet liability grows; a credit is unknown when the price or
+    the owner's rate is.
+    """
+    credits = loyalty.owner_credits(state.bookings, state.trips, state.clients, state.tiers)
+    months = state.bookings.select("booking_id", F.trunc(F.to_date("booked_at"), "month").alias("month"))
+    return credits.join(months, "booking_id").groupBy("month").agg(
+        F.count("*").alias("n_bookings"),
+        F.sum("credit").cast(SPEND).alias("credited"),
+        F.count(F.when(F.col("credit").isNull(), 1)).alias("n_unknown"))

@@ -60,17 +60,25 @@ class TableStore:
     def has(self, name: str) -> bool:
         return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema=None) -> DataFrame:
+        """Read table ``name``; with ``schema`` given, an empty partitioned table reads too."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
-    def write(self, name: str, df: DataFrame, resume: bool = True) -> DataFrame:
+    def write(self, name: str, df: DataFrame, resume: bool = True,
+              partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as table ``name`` and return it read back.
 
         With ``resume``, a table that a previous attempt finished is reused.
+        ``partition_by`` lays the table out in one folder per value of those
+        columns, so filters on them skip whole folders.
         """
         if not (resume and self.has(name)):
-            df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
+            w = df.write.mode("overwrite")
+            if partition_by:
+                w = w.partitionBy(*partition_by)
+            w.parquet(self.path(name))
+        return self.read(name, df.schema if partition_by else None)
 
     @property
     def published(self) -> bool:
