@@ -234,6 +234,8 @@ def provider_consolidation(details: DataFrame, bookings: DataFrame, providers: D
     moves = finals.where(~F.col("before").eqNullSafe(F.col("provider_id"))) \
         .select("booking_id", "provider_id")
 
+    if large.isEmpty():
+        return checks, moves
     streamed = materialize("large_trip_folds", _streamed_folds(large_details, bk, large))
     checks = checks.unionByName(streamed.where(F.col("row_type") == "check")
                                 .select("seq", "kind", "booking_id", "trip_id", "provider_id", "accepted"))

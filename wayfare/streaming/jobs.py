@@ -65,6 +65,8 @@ def _log_bookings(spark: SparkSession, parents: LoadedState, log: BatchLog, afte
         messages = checked.join(rate, "owner_tier", "left").select(
             *MESSAGE_SCHEMA.fieldNames()[:-1], loyalty.credit(F.col("price"), F.col("rate")).alias("credit"))
         log.append("messages", batch_id, messages)
+        log.append("quarantine", batch_id, log.read_batch("messages", batch_id)
+                   .where(F.col("rule").isNotNull()).select("seq", "rule"))
         if after is not None:
             after(batch_id)
         log.commit(batch_id)
@@ -135,9 +137,21 @@ def stream_cashback(spark: SparkSession, data_dir: str, root: str, **kw) -> Data
     return current_clients(parents, log).select("client_id", "wallet")
 
 
+QUARANTINE_SCHEMA = T.StructType([T.StructField("seq", T.LongType(), True),
+                                  T.StructField("rule", T.StringType(), True)])
+
+
 def stream_quarantine(spark: SparkSession, data_dir: str, root: str, **kw) -> DataFrame:
+    """Rejected booking messages: those each micro-batch set aside, plus key losers.
+
+    Every micro-batch appends the messages breaking a rule before the key to
+    the quarantine table. Key rejections can change when a lower seq arrives
+    later, so they are taken from the log of valid messages when read.
+    """
     _, log = _booking_stream_log(spark, data_dir, root, **kw)
-    return booking_outcomes(log).where(F.col("rule").isNotNull()).select("seq", "rule")
+    set_aside = log.read("quarantine", QUARANTINE_SCHEMA).dropDuplicates(["seq"])
+    key_losers = booking_outcomes(log).where(F.col("rule") == "key").select("seq", "rule")
+    return set_aside.unionByName(key_losers)
 
 
 def stream_revenue_by_year(spark: SparkSession, data_dir: str, root: str, **kw) -> DataFrame:
