@@ -195,7 +195,6 @@ def provider_consolidation(details: DataFrame, bookings: DataFrame, providers: D
     # Large trips are split off by a grouped count, which combines map-side.
     large = several.groupBy("trip_id").agg(F.count("*").alias("n")) \
         .where(F.col("n") > large_trip).select("trip_id")
-    large = materialize("large_trips", large)
     large_details = several.join(large, "trip_id", "left_semi")
     several = several.join(large, "trip_id", "left_anti")
     trip_details = several.groupBy("trip_id").agg(
