@@ -8,7 +8,7 @@ is what makes it a useful check of the set-based Spark fold.
 
 from __future__ import annotations
 
-from wayfare.plans.reference_sql import LOADED_STATE_CTES
+from wayfare.plans.sql_statements import LOADED_STATE_CTES
 
 
 def consolidate(bookings, capabilities, details):

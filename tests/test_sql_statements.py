@@ -7,7 +7,7 @@ import pytest
 from compare import diff, duckdb_over, rows_of_spark, rows_of_sql
 from conftest import data_root
 from wayfare import jobs
-from wayfare.plans.reference_sql import all_queries
+from wayfare.plans.sql_statements import all_queries
 
 SQL = all_queries()
 
