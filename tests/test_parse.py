@@ -52,3 +52,66 @@ def test_counts(spark):
     got = [(r.v, r.b) for r in df.select(v.alias("v"), b.alias("b")).collect()]
     assert got == [(Decimal(1), False), (Decimal(999), False), (Decimal(-999), False),
                    (None, True), (None, True), (None, False)]
+
+
+def _expected_decimal(text, precision, scale):
+    import re
+    from decimal import ROUND_HALF_UP
+    if text is None or text == "":
+        return None, False
+    if not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text):
+        return None, True
+    v = Decimal(text).quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP)
+    if abs(v) >= Decimal(10) ** (precision - scale):
+        return None, True
+    return v, False
+
+
+def test_decimal_against_python_rounding(spark):
+    import random
+    rnd = random.Random(7)
+    texts = []
+    for _ in range(600):
+        whole = str(rnd.randint(0, 10 ** rnd.randint(0, 7)))
+        frac = "".join(rnd.choice("0123456789") for _ in range(rnd.randint(0, 5)))
+        t = ("-" if rnd.random() < 0.3 else "") + whole + ("." + frac if frac else "")
+        if rnd.random() < 0.1:
+            t = t.replace(".", ",") if "." in t else t + " "
+        texts.append(t)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for precision, scale in ((5, 2), (8, 2), (3, 0)):
+        v, b = parse_decimal(F.col("t"), precision, scale)
+        got = {r.t: (r.v, r.b) for r in df.select("t", v.alias("v"), b.alias("b")).collect()}
+        for t in texts:
+            assert got[t] == _expected_decimal(t, precision, scale), (t, precision, scale)
+
+
+def test_dates_against_python_calendar(spark):
+    import datetime as dt
+    import random
+    import re
+    rnd = random.Random(11)
+    texts = []
+    for _ in range(600):
+        y, m, d = rnd.randint(1899, 2101), rnd.randint(0, 13), rnd.randint(0, 32)
+        form = rnd.random()
+        if form < 0.8:
+            texts.append(f"{y:04d}-{m:02d}-{d:02d}")
+        elif form < 0.9:
+            texts.append(f"{y}-{m}-{d}")
+        else:
+            texts.append(f"{d:02d}/{m:02d}/{y:04d}")
+
+    def expected(t):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t):
+            return None, True
+        try:
+            return dt.date(int(t[:4]), int(t[5:7]), int(t[8:])), False
+        except ValueError:
+            return None, True
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    v, b = parse_date(F.col("t"))
+    got = {r.t: (r.v, r.b) for r in df.select("t", v.alias("v"), b.alias("b")).collect()}
+    for t in texts:
+        assert got[t] == expected(t), t
