@@ -115,3 +115,37 @@ def test_dates_against_python_calendar(spark):
     got = {r.t: (r.v, r.b) for r in df.select("t", v.alias("v"), b.alias("b")).collect()}
     for t in texts:
         assert got[t] == expected(t), t
+
+
+def test_timestamps_against_python_calendar(spark):
+    import datetime as dt
+    import random
+    import re
+    rnd = random.Random(13)
+    texts = []
+    for _ in range(600):
+        day = f"{rnd.randint(1999, 2025):04d}-{rnd.randint(1, 12):02d}-{rnd.randint(1, 31):02d}"
+        form = rnd.random()
+        if form < 0.3:
+            texts.append(day)
+        elif form < 0.9:
+            texts.append(f"{day} {rnd.randint(0, 25):02d}:{rnd.randint(0, 61):02d}:{rnd.randint(0, 61):02d}")
+        else:
+            texts.append(f"{day}T{rnd.randint(0, 23):02d}:00:00")
+
+    def expected(t):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?", t):
+            return None, True
+        try:
+            parts = [int(t[:4]), int(t[5:7]), int(t[8:10])]
+            if len(t) > 10:
+                parts += [int(t[11:13]), int(t[14:16]), int(t[17:19])]
+            return dt.datetime(*parts), False
+        except ValueError:
+            return None, True
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    v, b = parse_timestamp(F.col("t"))
+    got = {r.t: (r.v, r.b) for r in df.select("t", v.alias("v"), b.alias("b")).collect()}
+    for t in texts:
+        assert got[t] == expected(t), t
