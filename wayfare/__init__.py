@@ -7,3 +7,10 @@ into reports (``plans.reports``, ``plans.quality``). ``jobs`` holds one entry
 point per job taking a Spark session and a data folder; ``streaming`` runs the
 same rules on file streams.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers travel with their tasks, so the package need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

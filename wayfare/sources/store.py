@@ -12,6 +12,7 @@ with each step or batch.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; jobs keep their state there."""
+    """The shared folder the cluster names for checkpoints; jobs keep their state there.
+
+    A session that runs on this machine alone may leave it unset; it then gets a new
+    temporary folder.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="wayfare-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir (or call "
