@@ -8,15 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.llm import language
 from wayfare.llm.decontaminate import with_contamination
+from wayfare.llm.neighbours import nearest_neighbours
+from wayfare.llm.pieces import Pieces, decode, encode
 from wayfare.llm.repeats import without_repeats
 from wayfare.llm.simhash import near_duplicates
+from wayfare.llm.templates import host_of, main_text
 from wayfare.llm.token_counts import token_count
 from wayfare.llm.token_files import read_token_files, write_token_files
 from wayfare.llm.tokenizer import read_spec
 from wayfare.sources.store import new_folder
 
 VOCABULARY = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +64,41 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, data_dir, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"))
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as piece ids, and whether decoding them gives its text back."""
+    pieces = Pieces.read(PIECES)
+    docs = encode(_table(spark, data_dir, "documents").select("doc_id", "text"), pieces)
+    return docs.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
+                       (decode(F.col("ids"), pieces) == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, among all others."""
+    return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, from its text, declared language and source; null if undetermined."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    model = language.fit(docs, F.col("text"), F.col("lang"))
+    found = language.with_language(docs, model, F.col("text"), F.col("lang"), F.col("source"))
+    return found.select("doc_id", F.nullif("language", F.lit(language.UNKNOWN)).alias("language"), "confidence",
+                        (F.col("language") != language.UNKNOWN).alias("accepted"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, from its text, markup, address suffix and host; null if undetermined."""
+    pages = main_text(_table(spark, data_dir, "pages"))
+    declared = F.regexp_extract("html", r"(?i)<html[^>]*\slang=[\"']?([a-z]+)", 1)
+    pages = pages.select("page_id", "text", host_of(F.col("url")).alias("host"), declared.alias("declared"))
+    model = language.fit(pages, F.col("text"), F.col("declared"))
+    found = language.with_language(pages, model, F.col("text"), F.col("declared"), F.col("host"))
+    return found.select("page_id", "host", "declared", F.nullif("language", F.lit(language.UNKNOWN)).alias("language"), "confidence")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

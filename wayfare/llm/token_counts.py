@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -22,30 +22,28 @@ from tokenizers import Tokenizer
 from wayfare.llm.tokenizer import chunker, words_of
 
 
-def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
-    """How many symbols are left once no adjacent pair has a rank."""
+def merged(symbols: list[str], rank: Callable[[tuple[str, str]], int | None]) -> list[str]:
+    """The symbols left once no adjacent pair has a rank; of equal ranks the leftmost pair goes first."""
     symbols, n = list(symbols), len(symbols)
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    heap = [(ranks[pair], i) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+    heap = [(r, i) for i, pair in enumerate(zip(symbols, symbols[1:])) if (r := rank(pair)) is not None]
     heapq.heapify(heap)
-    left = n
     while heap:
-        rank, i = heapq.heappop(heap)
+        least, i = heapq.heappop(heap)
         j = after[i]
         # An entry is out of date if one of its symbols has since been merged.
-        if symbols[i] is None or j == n or ranks.get((symbols[i], symbols[j])) != rank:
+        if symbols[i] is None or j == n or rank((symbols[i], symbols[j])) != least:
             continue
         symbols[i], symbols[j] = symbols[i] + symbols[j], None
         after[i] = k = after[j]
-        left -= 1
         if k < n:
             before[k] = i
-            if (r := ranks.get((symbols[i], symbols[k]))) is not None:
+            if (r := rank((symbols[i], symbols[k]))) is not None:
                 heapq.heappush(heap, (r, i))
         h = before[i]
-        if h >= 0 and (r := ranks.get((symbols[h], symbols[i]))) is not None:
+        if h >= 0 and (r := rank((symbols[h], symbols[i]))) is not None:
             heapq.heappush(heap, (r, h))
-    return left
+    return [s for s in symbols if s is not None]
 
 
 class _Remembered(dict):
@@ -74,7 +72,7 @@ def counter(spec: str, remember: int = 500_000):
     special = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or r"(?!)")
 
     def of_word(word: str) -> int:
-        return merged_length([*word[:-1], word[-1] + end], ranks)
+        return len(merged([*word[:-1], word[-1] + end], ranks.get))
 
     by_word = _Remembered(of_word, remember)
 
