@@ -118,6 +118,9 @@ def repeated_spans(docs: DataFrame, least: int, key: str, text: str) -> DataFram
                                 "key": np.repeat(batch["key"].to_numpy(), [len(x) for x in found])})
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A passage that this task has already met under a smaller key repeats as a whole. It needs no
+        # comparison, so however common a passage is, few copies of it meet in its shard.
+        first_key: dict[tuple[int, bytes], int] = {}
         for batch in batches:
             rows = []
             for k, t, shared in zip(batch["key"], batch["text"], batch["shared"]):
@@ -126,14 +129,22 @@ def repeated_spans(docs: DataFrame, least: int, key: str, text: str) -> DataFram
                 first = np.flatnonzero(np.diff(at, prepend=-1))
                 last = np.append(first[1:], len(at)) - 1
                 for i in np.flatnonzero(np.isin(anchor[first], shared)):
-                    rows.append((anchor[first[i]], k, first[i], b" ".join(words[first[i]:last[i] + least])))
-            yield pd.DataFrame(rows, columns=["anchor", "key", "start", "passage"])
+                    start, end = first[i], last[i] + least
+                    passage = b" ".join(words[start:end])
+                    earliest = first_key.setdefault((anchor[start], passage), k)
+                    if earliest > k:
+                        first_key[anchor[start], passage] = k
+                    rows.append((k if earliest < k else anchor[start], k, start, end, None if earliest < k else passage))
+            yield pd.DataFrame(rows, columns=["anchor", "key", "start", "end", "passage"])
 
     def matched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, document, known, waiting = None, None, None, []
         for batch in batches:
             rows = []
-            for anchor, k, start, passage in zip(*(batch[c] for c in ("anchor", "key", "start", "passage"))):
+            for anchor, k, start, end, passage in zip(*(batch[c] for c in ("anchor", "key", "start", "end", "passage"))):
+                if passage is None:
+                    rows.append((k, start, end))
+                    continue
                 if anchor != shard:
                     shard, document, known, waiting = anchor, k, SuffixAutomaton(), []
                 if k != document:  # a document is not compared with itself
@@ -152,7 +163,7 @@ def repeated_spans(docs: DataFrame, least: int, key: str, text: str) -> DataFram
     shared = texts.mapInPandas(anchored, "anchor long, key long").withColumn("shared", by_anchor) \
         .where("shared").groupBy("key").agg(F.collect_set("anchor").alias("shared"))
     return texts.join(shared, "key") \
-        .mapInPandas(passages, "anchor long, key long, start int, passage binary") \
+        .mapInPandas(passages, "anchor long, key long, start int, end int, passage binary") \
         .repartition("anchor").sortWithinPartitions("anchor", "key", "start") \
         .mapInPandas(matched, "key long, start int, end int") \
         .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
