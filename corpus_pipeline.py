@@ -14,12 +14,14 @@ from wayfare.llm import language
 from wayfare.llm.decontaminate import with_contamination
 from wayfare.llm.pieces import Pieces, encode
 from wayfare.llm.repeats import without_repeats
+from wayfare.llm.session import for_texts
 from wayfare.llm.simhash import near_duplicates
 from wayfare.sources.store import new_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set each document's language; drop those in no recognisable language."""
+    for_texts(spark)
     model = language.fit(docs, F.col("text"), F.col("lang"))
     found = language.with_language(docs, model, F.col("text"), F.col("lang"), F.col("source"))
     return found.where(F.col("language") != language.UNKNOWN).withColumn("lang", F.col("language")).select(*docs.columns)
@@ -27,24 +29,28 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
+    for_texts(spark)
     first = near_duplicates(docs).where("doc_id = component").select("doc_id")
     return docs.join(first, "doc_id", "left_semi")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that earlier documents have; drop documents of which nothing is left."""
+    for_texts(spark)
     cut = without_repeats(docs).where("n_removed = 0 or kept != ''")
     return cut.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that share too much with the benchmark."""
+    for_texts(spark)
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return with_contamination(docs, items).where("not contaminated").select(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the piece ids of each text."""
+    for_texts(spark)
     return encode(docs, Pieces.read("piece_bpe_32k.model"))
 
 

@@ -13,6 +13,7 @@ from wayfare.llm.decontaminate import with_contamination
 from wayfare.llm.neighbours import nearest_neighbours
 from wayfare.llm.pieces import Pieces, decode, encode
 from wayfare.llm.repeats import without_repeats
+from wayfare.llm.session import for_texts
 from wayfare.llm.simhash import near_duplicates
 from wayfare.llm.templates import host_of, main_text
 from wayfare.llm.token_counts import token_count
@@ -25,7 +26,7 @@ PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return for_texts(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 2048) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -125,9 +126,20 @@ def segmented(words: DataFrame, pieces: Pieces) -> DataFrame:
 
 def split_word(word: str, pieces: Pieces) -> list[str]:
     """The pieces of one word, by the same rule as ``segmented``."""
+    if pieces.joins and len(word) > WORD_CHARS:  # where a search for the best pair at every step would take long
+        return merged(word, lambda pair: None if (s := pieces.scores.get(pair[0] + pair[1])) is None else -s)
     if pieces.joins:
-        cost = pieces.scores
-        return merged(word, lambda pair: None if (s := cost.get(pair[0] + pair[1])) is None else -s)
+        parts, score, none = list(word), pieces.scores.get, float("-inf")
+        scores = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > none:
+            i = scores.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i], none)
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1], none)
+        return parts
     unknown, longest = min(pieces.scores.values()) - 10, max(map(len, pieces.ids))
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(word) + 1):
@@ -165,13 +177,18 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", out: str = "ids"
 
     def ids_of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         def as_ids(parts: list[str]) -> bytes:
-            ids = (i for p in parts for i in ([pieces.ids[p]] if p in pieces.ids else (pieces.bytes[b] for b in p.encode())))
-            return np.fromiter(ids, np.int32).tobytes()
+            ids = array("i")
+            for part in parts:
+                if (found := pieces.ids.get(part)) is None:
+                    ids.extend([pieces.bytes[b] for b in part.encode()])
+                else:
+                    ids.append(found)
+            return ids.tobytes()
 
         class Encoded(dict):
             def __missing__(self, word: str) -> bytes:
                 ids = as_ids(split_word(word, pieces))
-                if len(self) < 500_000:
+                if len(self) < 200_000:
                     self[word] = ids
                 return ids
 

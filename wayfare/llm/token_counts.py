@@ -60,7 +60,7 @@ class _Remembered(dict):
         return value
 
 
-def counter(spec: str, remember: int = 500_000):
+def counter(spec: str, remember: int = 200_000):
     """A function from a text to its number of tokens, for a byte-pair tokenizer's JSON."""
     tokenizer, model = Tokenizer.from_str(spec), json.loads(spec)["model"]
     if model["type"] != "BPE" or model.get("ignore_merges"):

@@ -129,7 +129,7 @@ def write_token_files(docs: DataFrame, folder: str, spec: str, end_id: int, key:
         class Encoded(dict):
             def __missing__(self, chunk):
                 ids = np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, kind).tobytes()
-                if len(self) < 500_000:
+                if len(self) < 200_000:
                     self[chunk] = ids
                 return ids
 
