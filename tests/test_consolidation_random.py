@@ -35,10 +35,8 @@ def _random_world(seed, n_trips=300):
     return caps, bookings, details
 
 
-@pytest.mark.parametrize("seed,large_trip", [(1, 20_000), (2, 20_000), (3, 20_000), (4, 0), (5, 6)])
-def test_fold_matches_model_on_random_trips(spark, seed, large_trip):
-    # large_trip 0 sends every multi-provider trip through the streamed fold,
-    # 6 splits the trips between the two folds.
+@pytest.mark.parametrize("seed", [1, 2, 3, 4, 5])
+def test_fold_matches_model_on_random_trips(spark, seed):
     caps, bookings, details = _random_world(seed)
     # The loader only passes details whose booking has a provider; the rest are lookup rejections.
     passing = [d for d in details if bookings[d[2]][1] is not None]
@@ -48,7 +46,7 @@ def test_fold_matches_model_on_random_trips(spark, seed, large_trip):
                               "booking_id long, trip_id long, provider_id long")
     p = spark.createDataFrame([(k, v) for k, v in caps.items()], "provider_id long, capabilities string")
     d = spark.createDataFrame(passing, "seq long, kind string, booking_id long")
-    checks, moves = provider_consolidation(d, b, p, large_trip=large_trip)
+    checks, moves = provider_consolidation(d, b, p)
 
     got_checks = {r.seq: (r.provider_id, r.accepted) for r in checks.collect()}
     assert got_checks == outcomes

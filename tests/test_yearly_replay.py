@@ -20,7 +20,6 @@ def test_replay_matches_python(spark):
     rates = {r.tier: r.cashback_pct for r in state.tiers.collect()}
     owner = {r.trip_id: r.client_id for r in state.trips.collect()}
     bookings = [(owner[r.trip_id], r.booked_at.year, r.price) for r in state.bookings.collect()]
-    first = min(y for _, y, _ in bookings)
     by_client = {}
     for c, y, p in bookings:
         by_client.setdefault(c, {}).setdefault(y, []).append(p)
@@ -29,7 +28,7 @@ def test_replay_matches_python(spark):
         wallet, unknown, total = loaded[c].wallet, loaded[c].wallet is None, Decimal(0)
         for y in sorted(years):
             prior = sum((p or Decimal(0)) for p in years.get(y - 1, []))
-            tier = loaded[c].tier if y == first else _tier(prior)
+            tier = loaded[c].tier if y == min(years) else _tier(prior)
             rate = rates.get(tier)
             credits = [None if p is None or rate is None else
                        (p * rate / 100).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for p in years[y]]

@@ -11,12 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# ``\z`` is the very end; ``$`` would let a line break follow.
 # Fixed-point text: an optional minus, digits, and optionally a point and digits.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A calendar date written YYYY-MM-DD.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A date, optionally followed by one space and a 24-hour HH:MM:SS time.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def blank_to_null(c: Column) -> Column:
@@ -64,7 +65,7 @@ def parse_timestamp(text: Column) -> tuple[Column, Column]:
     shaped = t.rlike(TIMESTAMP_PATTERN)
 
     def part(pos, length):
-        return F.substring(t, pos, length).cast("int")
+        return F.substring(t, pos, length).try_cast("int")
 
     has_time = F.length(t) > 10
     seconds = F.when(has_time, part(18, 2)).otherwise(0)

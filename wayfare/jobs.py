@@ -21,7 +21,7 @@ from wayfare.operators.providers import provider_capabilities as capabilities_of
 from wayfare.plans import batches, catalog, quality, reports
 from wayfare.plans.load import LoadedState, apply_batch
 from wayfare.schema import TRAVELLERS
-from wayfare.sources.feeds import read_feeds
+from wayfare.sources.feeds import feeds_version, read_feeds
 from wayfare.sources.store import TableStore, work_root
 from wayfare.streaming import jobs as streams
 
@@ -33,8 +33,8 @@ def _digest(*parts) -> str:
 
 
 def batch_store(spark: SparkSession, data_dir: str) -> TableStore:
-    """The store of the whole-batch load of ``data_dir`` for this application."""
-    return TableStore(spark, f"{work_root(spark)}/wayfare/batch-{_digest(data_dir)}")
+    """The store of the whole-batch load of ``data_dir`` as its files are now."""
+    return TableStore(spark, f"{work_root(spark)}/wayfare/batch-{_digest(data_dir, feeds_version(spark, data_dir))}")
 
 
 def loaded_state(spark: SparkSession, data_dir: str) -> LoadedState:
@@ -268,6 +268,8 @@ approx_spend_quantiles_by_tier = _report(reports.approx_spend_quantiles_by_tier)
 approx_top_providers = _report(reports.approx_top_providers)
 provider_guard_rates = _report(reports.provider_guard_rates)
 cashback_by_month = _report(reports.cashback_by_month)
+trip_itineraries = _report(reports.trip_itineraries)
+hotel_guests_per_night = _report(reports.hotel_guests_per_night)
 
 
 # ---------------------------------------------------------------- several batches
@@ -275,7 +277,7 @@ cashback_by_month = _report(reports.cashback_by_month)
 def incremental_load(spark: SparkSession, data_dir: str, split: int | None = None) -> DataFrame:
     """Load the feeds as two batches split by seq; final provider and owner wallet per booking."""
     return batches.incremental_load(spark, read_feeds(spark, data_dir),
-                                    f"{work_root(spark)}/wayfare/incremental-{_digest(data_dir, split)}", split)
+                                    f"{work_root(spark)}/wayfare/incremental-{_digest(data_dir, feeds_version(spark, data_dir), split)}", split)
 
 
 def interleaved_retier_load(spark: SparkSession, data_dir: str, split: int | None = None,
@@ -283,7 +285,7 @@ def interleaved_retier_load(spark: SparkSession, data_dir: str, split: int | Non
     """Load a first batch, re-tier every client, then load the rest at the new rates."""
     return batches.interleaved_retier_load(
         spark, read_feeds(spark, data_dir),
-        f"{work_root(spark)}/wayfare/interleaved-{_digest(data_dir, split, as_of)}", split, as_of)
+        f"{work_root(spark)}/wayfare/interleaved-{_digest(data_dir, feeds_version(spark, data_dir), split, as_of)}", split, as_of)
 
 
 def yearly_retier_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,6 +300,20 @@ def create_travel_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.create_travel_tables(spark, catalog.new_database(spark))
 
 
+def publish_travel_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the loaded tables to the catalog and return a register of all bookings read back by SQL."""
+    catalog.publish_travel_tables(spark, loaded_state(spark, data_dir))
+    return spark.sql(catalog.BOOKING_REGISTER)
+
+
+def sql_capability_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted details that their booking's final provider cannot serve, found with a SQL function."""
+    state = loaded_state(spark, data_dir)
+    catalog.publish_travel_tables(spark, state)
+    spark.sql(catalog.PROVIDER_CAPABILITY)
+    return spark.sql(catalog.UNSERVED_DETAILS, details=state.details())
+
+
 def truncate_travel_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the tables from a batch load, then empty them, children first."""
     db = catalog.new_database(spark)

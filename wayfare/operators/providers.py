@@ -10,10 +10,10 @@ providers than it started with.
 Consolidation is sequential within a trip: a move changes the candidates of the
 next detail. Trips are independent, so a trip is the unit of parallelism. Trips
 whose bookings share a single provider can never move anything; they are checked
-with a plain join and skip the per-trip fold altogether. Inside the fold, only
-bookings that receive a detail and the lowest booking of each other provider
-are carried, so a large trip whose bookings mostly arrived in earlier batches
-costs little.
+with a plain join. The rows of all other trips are sorted by trip and arrival and
+walked in order, so the time for a trip grows with its details and a task holds
+only one trip's current providers. Of the bookings without a detail, only the
+lowest of each provider is carried, as no other can ever be chosen.
 """
 
 from __future__ import annotations
@@ -51,64 +51,17 @@ def capability_guard(details: DataFrame, bookings: DataFrame, providers: DataFra
     return joined.select("seq", "kind", "booking_id", "provider_id", accepted.alias("accepted"))
 
 
-# One step of the per-trip fold, as a Spark SQL expression over
-#   st: struct(prov array<bigint>, caps array<string>, log array<struct>)
-#       the current provider and its capabilities of each booking of the trip,
-#       in booking id order, and the outcome of every detail folded so far;
-#   d:  struct(seq, kind, bi), a detail and the 1-based position of its booking.
-# The guard reads the booking's current provider p. A detail that passes moves
-# its booking to the provider of the first other booking (lowest id) whose
-# provider differs from p and offers the detail's kind.
-_STEP = """
-transform(
-  array(named_struct(
-    'p',  element_at(st.prov, d.bi),
-    'pc', element_at(st.caps, d.bi),
-    'cand', cast(array_position(
-              zip_with(st.prov, st.caps, (q, qc) ->
-                coalesce(q <> element_at(st.prov, d.bi) AND instr(qc, d.kind) > 0, false)),
-              true) AS int))),
-  v -> named_struct(
-    'prov', if(v.p IS NOT NULL AND coalesce(instr(v.pc, d.kind) > 0, true) AND v.cand > 0,
-               transform(st.prov, (q, j) -> if(j + 1 = d.bi, element_at(st.prov, v.cand), q)),
-               st.prov),
-    'caps', if(v.p IS NOT NULL AND coalesce(instr(v.pc, d.kind) > 0, true) AND v.cand > 0,
-               transform(st.caps, (c, j) -> if(j + 1 = d.bi, element_at(st.caps, v.cand), c)),
-               st.caps),
-    'log', concat(st.log, array(named_struct(
-               'seq', d.seq,
-               'provider_id', v.p,
-               'accepted', v.p IS NOT NULL AND coalesce(instr(v.pc, d.kind) > 0, true))))))[0]
-"""
-
-_FOLD = f"""
-aggregate(
-  dt,
-  named_struct(
-    'prov', transform(bk, b -> b.provider_id),
-    'caps', transform(bk, b -> b.capabilities),
-    'log', cast(array() AS array<struct<seq: bigint, provider_id: bigint, accepted: boolean>>)),
-  (st, d) -> {_STEP})
-"""
-
-
 def _as_is(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-# Trips with more details than this are folded as a sorted stream instead of
-# being gathered into one row: their rows are range-sorted by (trip, seq) and
-# walked in order, so a task holds one trip's current providers, never the
-# trip's details.
-LARGE_TRIP = 20_000
-
-STREAMED_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in [
+WALK_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in [
     ("row_type", T.StringType()), ("seq", T.LongType()), ("kind", T.StringType()),
     ("booking_id", T.LongType()), ("trip_id", T.LongType()), ("provider_id", T.LongType()),
     ("accepted", T.BooleanType())]])
 
 
-def _fold_sorted_trips(batches):
+def _walk_trips(batches):
     """Fold rows sorted by trip, then bookings (by id) before details (by seq).
 
     Per trip it keeps each booking's current provider, the capabilities of the
@@ -124,6 +77,10 @@ def _fold_sorted_trips(batches):
     def moves():
         return [("move", None, None, b, trip, q, None) for b, q in at.items() if q != start[b]]
 
+    def as_rows(found):
+        # As objects, since a column of floats would round large ids.
+        return pd.DataFrame(found, columns=WALK_SCHEMA.fieldNames(), dtype=object)
+
     for pdf in batches:
         out = []
         for r in pdf.itertuples(index=False):
@@ -131,16 +88,16 @@ def _fold_sorted_trips(batches):
                 out.extend(moves())
                 trip, at, start, caps, held = r.trip_id, {}, {}, {}, {}
             if r.part == 0:
-                q = None if pd.isna(r.provider_id) else int(r.provider_id)
+                q = r.provider_id if r.provided else None
                 at[r.booking_id] = start[r.booking_id] = q
                 if q is not None:
-                    caps[q] = None if r.capabilities is None or pd.isna(r.capabilities) else r.capabilities
+                    caps[q] = r.capabilities
                     heapq.heappush(held.setdefault(q, []), r.booking_id)
                 continue
             b, kind = r.booking_id, r.kind
             p = at.get(b)
             ok = p is not None and (caps.get(p) is None or kind in caps[p])
-            out.append(("check", int(r.seq), kind, b, trip, p, ok))
+            out.append(("check", r.ord, kind, b, trip, p, ok))
             if not ok:
                 continue
             best = None
@@ -154,12 +111,12 @@ def _fold_sorted_trips(batches):
             if best is not None:
                 at[b] = best[1]
                 heapq.heappush(held[best[1]], b)
-        yield pd.DataFrame(out, columns=STREAMED_SCHEMA.fieldNames())
-    yield pd.DataFrame(moves(), columns=STREAMED_SCHEMA.fieldNames())
+        yield as_rows(out)
+    yield as_rows(moves())
 
 
 def provider_consolidation(details: DataFrame, bookings: DataFrame, providers: DataFrame,
-                           materialize=_as_is, large_trip: int = LARGE_TRIP) -> tuple[DataFrame, DataFrame]:
+                           materialize=_as_is) -> tuple[DataFrame, DataFrame]:
     """Guard and consolidate details, trip by trip, in seq order.
 
     details:   seq, kind, booking_id of details that passed their row checks.
@@ -173,7 +130,7 @@ def provider_consolidation(details: DataFrame, bookings: DataFrame, providers: D
 
     ``materialize(name, df)`` may store an intermediate result and return it
     read back (for example to a table store); both outputs then share one
-    computation of the per-trip fold instead of repeating it.
+    walk over the trips instead of repeating it.
     """
     caps = providers.select("provider_id", "capabilities")
     bk = bookings.select("booking_id", "trip_id", "provider_id").join(caps, "provider_id", "left")
@@ -191,74 +148,26 @@ def provider_consolidation(details: DataFrame, bookings: DataFrame, providers: D
     single = dt.where(~F.coalesce(F.col("several"), F.lit(False))) \
         .select("seq", "kind", "booking_id", "trip_id", "provider_id", ok.alias("accepted"))
 
-    several = dt.where(F.col("several"))
-    # Large trips are split off by a grouped count, which combines map-side.
-    large = several.groupBy("trip_id").agg(F.count("*").alias("n")) \
-        .where(F.col("n") > large_trip).select("trip_id")
-    large_details = several.join(large, "trip_id", "left_semi")
-    several = several.join(large, "trip_id", "left_anti")
-    trip_details = several.groupBy("trip_id").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "kind", "booking_id"))).alias("dt"))
-    # Bookings without a detail never move, and a candidate is chosen by its
-    # provider, so of those only the lowest booking id per provider can ever be
-    # the first candidate. The fold keeps them and every booking with a detail,
-    # which bounds its arrays by the trip's details plus its distinct providers.
-    in_fold = bk.join(several.select("trip_id").distinct(), "trip_id", "left_semi") \
-        .join(several.select("booking_id").distinct().withColumn("moving", F.lit(True)), "booking_id", "left")
-    fixed = in_fold.where(F.col("moving").isNull()).groupBy("trip_id", "provider_id", "capabilities") \
-        .agg(F.min("booking_id").alias("booking_id"))
-    moving = in_fold.where(F.col("moving")).select("trip_id", "provider_id", "capabilities", "booking_id")
-    trip_bookings = moving.unionByName(fixed).groupBy("trip_id").agg(
-        F.sort_array(F.collect_list(F.struct("booking_id", "provider_id", "capabilities"))).alias("bk"))
-    folded = trip_details.join(trip_bookings, "trip_id") \
-        .withColumn("ids", F.transform("bk", lambda b: b["booking_id"])) \
-        .withColumn("dt", F.expr("transform(dt, d -> named_struct("
-                                 "'seq', d.seq, 'kind', d.kind, 'booking_id', d.booking_id, "
-                                 "'bi', cast(array_position(ids, d.booking_id) AS int)))")) \
-        .withColumn("st", F.expr(_FOLD)) \
-        .select("trip_id", "bk", "dt", "st")
-    folded = materialize("trip_folds", folded)
-
-    log = folded.select("trip_id", F.explode(F.arrays_zip(
-        F.col("dt").alias("d"), F.col("st.log").alias("o"))).alias("x")) \
-        .select(F.col("x.d.seq").alias("seq"), F.col("x.d.kind").alias("kind"),
-                F.col("x.d.booking_id").alias("booking_id"), "trip_id",
-                F.col("x.o.provider_id").alias("provider_id"), F.col("x.o.accepted").alias("accepted"))
-    checks = single.unionByName(log)
-
-    finals = folded.select(F.explode(F.arrays_zip(
-        F.col("bk").alias("b"), F.col("st.prov").alias("p"))).alias("x")) \
-        .select(F.col("x.b.booking_id").alias("booking_id"),
-                F.col("x.b.provider_id").alias("before"), F.col("x.p").alias("provider_id"))
-    moves = finals.where(~F.col("before").eqNullSafe(F.col("provider_id"))) \
-        .select("booking_id", "provider_id")
-
-    if large.isEmpty():
-        return checks, moves
-    streamed = materialize("large_trip_folds", _streamed_folds(large_details, bk, large))
-    checks = checks.unionByName(streamed.where(F.col("row_type") == "check")
+    walked = materialize("trip_walks", _walks(dt.where(F.col("several")), bk))
+    checks = single.unionByName(walked.where(F.col("row_type") == "check")
                                 .select("seq", "kind", "booking_id", "trip_id", "provider_id", "accepted"))
-    moves = moves.unionByName(streamed.where(F.col("row_type") == "move").select("booking_id", "provider_id"))
-    return checks, moves
+    return checks, walked.where(F.col("row_type") == "move").select("booking_id", "provider_id")
 
 
-def _streamed_folds(details: DataFrame, bk: DataFrame, trips: DataFrame) -> DataFrame:
-    """The fold of large trips: rows of each trip sorted and walked in order.
-
-    Of the bookings without a detail only each provider's lowest id is kept
-    (the others can never be chosen), as in the array fold.
-    """
-    in_trips = bk.join(trips, "trip_id", "left_semi") \
+def _walks(details: DataFrame, bk: DataFrame) -> DataFrame:
+    """Checks and moves of the trips of ``details``, whose rows are sorted and walked in order."""
+    in_trips = bk.join(details.select("trip_id").distinct(), "trip_id", "left_semi") \
         .join(details.select("booking_id").distinct().withColumn("moving", F.lit(True)), "booking_id", "left")
     fixed = in_trips.where(F.col("moving").isNull()).groupBy("trip_id", "provider_id", "capabilities") \
         .agg(F.min("booking_id").alias("booking_id"))
     booking_rows = in_trips.where(F.col("moving")).select("trip_id", "provider_id", "capabilities", "booking_id") \
-        .unionByName(fixed).select("trip_id", F.lit(0).alias("part"), F.col("booking_id").alias("ord"),
-                                   "booking_id", "provider_id", "capabilities",
-                                   F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("kind"))
+        .unionByName(fixed).select("trip_id", F.lit(0).alias("part"), F.col("booking_id").alias("ord"), "booking_id",
+                                   F.coalesce("provider_id", F.lit(0).cast("long")).alias("provider_id"),
+                                   F.col("provider_id").isNotNull().alias("provided"), "capabilities",
+                                   F.lit(None).cast("string").alias("kind"))
     detail_rows = details.select("trip_id", F.lit(1).alias("part"), F.col("seq").alias("ord"), "booking_id",
-                                 F.lit(None).cast("long").alias("provider_id"),
-                                 F.lit(None).cast("string").alias("capabilities"), "seq", "kind")
+                                 F.lit(0).cast("long").alias("provider_id"), F.lit(False).alias("provided"),
+                                 F.lit(None).cast("string").alias("capabilities"), "kind")
     rows = booking_rows.unionByName(detail_rows).repartition("trip_id") \
         .sortWithinPartitions("trip_id", "part", "ord")
-    return rows.mapInPandas(_fold_sorted_trips, STREAMED_SCHEMA)
+    return rows.mapInPandas(_walk_trips, WALK_SCHEMA)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.plans.load import LoadedState
 from wayfare.schema import QUARANTINE_SCHEMA, TABLES, TYPED_SCHEMAS
-from wayfare.sources.store import work_root
+from wayfare.sources.store import new_folder, work_root
 
 PREFIX = "travel_"
 QUARANTINE_TABLE = "travel_quarantine"
@@ -52,6 +52,52 @@ def save_state(spark: SparkSession, database: str, state: LoadedState) -> None:
     state.quarantine.select(*QUARANTINE_SCHEMA.fieldNames()).write.insertInto(f"{database}.{QUARANTINE_TABLE}")
 
 
+def publish_travel_tables(spark: SparkSession, state: LoadedState) -> None:
+    """Publish a loaded state as the eight tables of the current database.
+
+    Each table's rows are written to a new folder before the table points there, so
+    readers see the old rows or the new ones, never a part.
+    """
+    for t in TABLES:
+        name, path = PREFIX + t, new_folder(spark, f"published-{t}")
+        getattr(state, t).select(*TYPED_SCHEMAS[t].fieldNames()).write.parquet(path)
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, path=path, source="parquet", schema=TYPED_SCHEMAS[t])
+
+
+#: Every booking with its owner, tier, provider and number of details, from the published tables.
+BOOKING_REGISTER = """
+WITH details AS (
+  SELECT booking_id, count(*) AS n FROM (
+    SELECT booking_id FROM travel_activity_details
+    UNION ALL SELECT booking_id FROM travel_hotel_details
+    UNION ALL SELECT booking_id FROM travel_transport_details)
+  GROUP BY booking_id)
+SELECT b.booking_id, b.booked_at, b.price, c.client_id, concat(c.last_name, ' ', c.first_name) AS client_name,
+       c.tier, t.cashback_pct, c.wallet, b.provider_id, p.name AS provider_name, coalesce(d.n, 0L) AS n_details
+FROM travel_bookings b
+JOIN travel_trips r ON r.trip_id = b.trip_id
+JOIN travel_clients c ON c.client_id = r.client_id
+LEFT JOIN travel_tiers t ON t.tier = c.tier
+LEFT JOIN travel_providers p ON p.provider_id = b.provider_id
+LEFT JOIN details d ON d.booking_id = b.booking_id"""
+
+#: A function for SQL users: the capability code of a provider, NULL for an unknown one.
+PROVIDER_CAPABILITY = """
+CREATE OR REPLACE TEMPORARY FUNCTION provider_capability(id BIGINT) RETURNS STRING
+RETURN (SELECT max(capabilities) FROM travel_providers WHERE provider_id = id)"""
+
+#: Accepted details that their booking's final provider cannot serve.
+UNSERVED_DETAILS = """
+SELECT * FROM (
+  SELECT d.seq, d.kind, d.booking_id, b.provider_id, provider_capability(b.provider_id) AS capabilities
+  FROM {details} d JOIN travel_bookings b ON b.booking_id = d.booking_id)
+WHERE instr(capabilities, kind) = 0"""
+
+
 def truncate_travel_tables(spark: SparkSession, database: str) -> DataFrame:
     """Remove every row of the existing tables, children first; schemas stay."""
     rows = []

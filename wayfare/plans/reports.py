@@ -9,7 +9,7 @@ follow SQL's ``count(column)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -311,23 +311,56 @@ def activity_bookings_with_client(state: LoadedState) -> DataFrame:
         .select("booking_id", "activity_date", "address", "client_name")
 
 
+def trip_itineraries(state: LoadedState) -> DataFrame:
+    """Every trip's activities, hotels and transports in order of date, with traveller and provider.
+
+    Dates may be stored in either order; the earlier one starts the stop. Stops are
+    numbered by start, then by arrival of the detail.
+    """
+    none = F.lit(None).cast("string")
+
+    def stops(details: DataFrame, kind: str, one: str, other: str, address: str, back: Column) -> DataFrame:
+        return details.select("seq", F.lit(kind).alias("kind"), "booking_id", F.least(one, other).alias("starts_on"),
+                              F.greatest(one, other).alias("ends_on"), F.col(address).alias("address"), back.alias("return_address"))
+
+    every = stops(state.activity_details, "A", "activity_date", "activity_date", "address", none) \
+        .unionByName(stops(state.hotel_details, "H", "departure_date", "arrival_date", "address", none)) \
+        .unionByName(stops(state.transport_details, "T", "departure_date", "return_date", "departure_address", F.col("return_address")))
+    names = state.clients.select("client_id", F.concat("last_name", F.lit(" "), "first_name").alias("client_name"))
+    by_date = Window.partitionBy("trip_id").orderBy("starts_on", "seq", "kind")
+    return every.join(state.bookings.select("booking_id", "trip_id", "provider_id"), "booking_id") \
+        .join(state.trips.select("trip_id", "client_id"), "trip_id").join(names, "client_id", "left") \
+        .join(state.providers.select("provider_id", F.col("name").alias("provider_name")), "provider_id", "left") \
+        .select("trip_id", F.row_number().over(by_date).cast("long").alias("stop"), "kind", "booking_id", "starts_on", "ends_on",
+                "address", "return_address", "client_name", "provider_name")
+
+
+def hotel_guests_per_night(state: LoadedState) -> DataFrame:
+    """Hotel bookings and guests that each provider houses each night.
+
+    A stay covers the nights from the earlier of its dates to the day before the
+    later one. A booking counts once a night, however many details cover it.
+    """
+    first, last = F.least("departure_date", "arrival_date"), F.date_sub(F.greatest("departure_date", "arrival_date"), 1)
+    nights = state.hotel_details.where("departure_date != arrival_date") \
+        .select("booking_id", F.explode(F.sequence(first, last)).alias("night")).distinct()
+    guests = F.coalesce("adults", F.lit(0)) + F.coalesce("children", F.lit(0))
+    return nights.join(state.bookings.select("booking_id", "provider_id", guests.cast("long").alias("guests")), "booking_id") \
+        .groupBy("provider_id", "night").agg(F.count("*").alias("n_bookings"), F.sum("guests").alias("guests"))
+
+
 # ---------------------------------------------------------------- estimates
 
-def approx_travellers_per_provider(state: LoadedState, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct clients per provider, estimated with HyperLogLog++ sketches.
+def approx_travellers_per_provider(state: LoadedState, log_entries: int = 14) -> DataFrame:
+    """Distinct clients per provider, estimated with theta sketches.
 
     Sketches combine map-side, so the shuffle carries one sketch per provider
-    and task, whatever the number of bookings. Providers whose estimate is
-    small (below ``exact_below``) are counted exactly from distinct pairs, which
-    are few by construction.
+    and task, whatever the number of bookings. A sketch keeps up to
+    ``2 ** log_entries`` clients, and counts up to that are exact.
     """
-    b = owned_bookings(state).where(F.col("provider_id").isNotNull()).select("provider_id", "client_id")
-    est = b.groupBy("provider_id").agg(F.approx_count_distinct("client_id", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("provider_id")
-    exact = b.join(small, "provider_id", "left_semi").distinct() \
-        .groupBy("provider_id").agg(F.count("client_id").alias("exact"))
-    return est.join(exact, "provider_id", "left").select(
-        "provider_id", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("n_clients_est"))
+    b = owned_bookings(state).where(F.col("provider_id").isNotNull())
+    return b.groupBy("provider_id").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("client_id", log_entries)).cast("double").alias("n_clients_est"))
 
 
 def approx_spend_quantiles_by_tier(state: LoadedState, accuracy: int = 10000) -> DataFrame:

@@ -594,7 +594,7 @@ yb AS (SELECT client_id, CAST(year(booked_at) AS INTEGER) AS year, price FROM ow
 yspend AS (SELECT client_id, year, sum(coalesce(price, 0)) AS spend FROM yb GROUP BY 1, 2),
 ytier AS (
   SELECT s.client_id, s.year,
-         CASE WHEN s.year = (SELECT min(year) FROM yb) THEN c.tier
+         CASE WHEN s.year = min(s.year) OVER (PARTITION BY s.client_id) THEN c.tier
               WHEN coalesce(p.spend, 0) > 10000 THEN 'ELITE'
               WHEN coalesce(p.spend, 0) > 5000 THEN 'PLUS' ELSE 'BASIC' END AS tier
   FROM yspend s LEFT JOIN yspend p ON p.client_id = s.client_id AND p.year = s.year - 1

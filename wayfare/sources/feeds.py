@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfare.schema import FEEDS, FeedSpec
 
@@ -24,6 +25,17 @@ def read_feed(spark: SparkSession, data_dir: str, spec: FeedSpec) -> DataFrame:
     return spark.read.schema(spec.raw_schema).parquet(feed_path(data_dir, spec.feed))
 
 
+def feeds_version(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a file of the feeds is added, removed or written again.
+
+    Only the listing is read: each file's path, size and time.
+    """
+    paths = [feed_path(data_dir, spec.feed) for spec in FEEDS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    n, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n}-{digest}"
+
+
 def distinct_messages(rows: DataFrame) -> DataFrame:
     """One row per ``seq``.
 
