@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wayfare.llm.tokenizer import chunker, words_of
+from wayfare.llm.tokenizer import chunker, simplifier, words_of
 
 
 def merged(symbols: list[str], rank: Callable[[tuple[str, str]], int | None]) -> list[str]:
@@ -60,7 +60,7 @@ class _Remembered(dict):
         return value
 
 
-def counter(spec: str, remember: int = 200_000):
+def counter(spec: str, remember: int = 400_000):
     """A function from a text to its number of tokens, for a byte-pair tokenizer's JSON."""
     tokenizer, model = Tokenizer.from_str(spec), json.loads(spec)["model"]
     if model["type"] != "BPE" or model.get("ignore_merges"):
@@ -74,9 +74,14 @@ def counter(spec: str, remember: int = 200_000):
     def of_word(word: str) -> int:
         return len(merged([*word[:-1], word[-1] + end], ranks.get))
 
-    by_word = _Remembered(of_word, remember)
+    by_word, simpler = _Remembered(of_word, remember), simplifier(tokenizer)
+    one_word = words_of(tokenizer, "ab") == ["ab"]
 
     def of_chunk(chunk: str) -> int:
+        if (plain := simpler(chunk)) != [chunk]:
+            return sum(map(by_chunk.__getitem__, plain))
+        if one_word and chunk.isascii() and chunk.isalpha():
+            return of_word(chunk)
         parts = special.split(chunk)
         return len(parts) - 1 + sum(by_word[w] for part in parts if part for w in words_of(tokenizer, part))
 

@@ -18,6 +18,7 @@ wrong data behind.
 from __future__ import annotations
 
 import io
+import struct
 import uuid
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wayfare.llm.tokenizer import chunker
+from wayfare.llm.tokenizer import chunker, simplifier
 
 MANIFEST = "part int, shard int, name string, width int, n_docs long, n_tokens long"
 #: Multipliers of the hashes: odd numbers with evenly spread bits (the golden ratio and two from splitmix64).
@@ -124,12 +125,15 @@ def write_token_files(docs: DataFrame, folder: str, spec: str, end_id: int, key:
         tokenizer = Tokenizer.from_str(spec)
         kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 > end_id else "<u4")
         ending = np.array([end_id], kind).tobytes()
-        chunks, fs = chunker(tokenizer), None
+        chunks, simpler = chunker(tokenizer), simplifier(tokenizer)
 
         class Encoded(dict):
             def __missing__(self, chunk):
-                ids = np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, kind).tobytes()
-                if len(self) < 200_000:
+                if (plain := simpler(chunk)) != [chunk]:
+                    ids = b"".join(map(self.__getitem__, plain))
+                else:
+                    ids = struct.pack(f"<{len(found := tokenizer.encode(chunk, add_special_tokens=False).ids)}{kind.char}", *found)
+                if len(self) < 400_000:
                     self[chunk] = ids
                 return ids
 

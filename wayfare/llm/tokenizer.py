@@ -34,3 +34,24 @@ def chunker(tokenizer: Tokenizer):
     if apart and not any(" " in s or "\n" in s for s in specials):
         return lambda text: text.replace("\n", " ").split(" ")
     return lambda text: [text]
+
+
+def simplifier(tokenizer: Tokenizer):
+    """A function from a chunk to simpler ones with the same tokens in the same order, or to itself.
+
+    Variants of an ASCII word share one form: the word in lower case, if the
+    tokenizer ignores case, and what punctuation follows it, if that is always apart.
+    """
+    alike = words_of(tokenizer, "Ab") == words_of(tokenizer, "ab")
+    apart = words_of(tokenizer, "a1.,") == words_of(tokenizer, "a1") + words_of(tokenizer, ".,")
+
+    marks = {t.content[:1] for t in tokenizer.get_added_tokens_decoder().values()}
+
+    def parts(chunk: str) -> list[str]:
+        if not chunk.isascii() or not marks.isdisjoint(chunk):  # it may hold a special token
+            return [chunk]
+        plain = chunk.lower() if alike else chunk
+        word = plain.rstrip(".,;:!?")
+        return [word, plain[len(word):]] if apart and word != plain and word[-1:].isalnum() else [plain]
+
+    return parts
