@@ -95,7 +95,8 @@ def with_language(rows: DataFrame, model: TextModel, text: Column, declared: Col
     """``rows`` with ``language`` and its posterior ``confidence``.
 
     Evidence that is null, or a declaration that is no known language, says nothing
-    about a row. Rows without letters are ``UNKNOWN``, whatever is declared.
+    about a row. Rows without letters are ``UNKNOWN``, whatever is declared. Columns
+    with the names of the new ones are replaced.
     """
     names, n = model.languages, len(model.languages)
 
@@ -139,5 +140,5 @@ def with_language(rows: DataFrame, model: TextModel, text: Column, declared: Col
     joined = rows.withColumn("_at", where).join(spark.read.parquet(f"{folder}/hosts"), F.col("_at") == F.col("_host"), "left")
     most = F.array_max("_evidence")
     return joined.withColumn("_evidence", evidence).select(
-        *rows.columns, F.get(F.array(*map(F.lit, names)), (F.array_position("_evidence", most) - 1).cast("int")).alias("language"),
+        *(c for c in rows.columns if c not in ("language", "confidence")), F.get(F.array(*map(F.lit, names)), (F.array_position("_evidence", most) - 1).cast("int")).alias("language"),
         (1 / F.aggregate("_evidence", F.lit(0.0), lambda a, x: a + F.exp(x - most))).alias("confidence"))

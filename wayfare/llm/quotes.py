@@ -49,7 +49,8 @@ def reply_threads(messages: DataFrame, group: str = "conv_id", order: str = "tur
     to its answers.
 
     Null texts are empty. Messages with a null ``group`` or ``order`` quote nothing,
-    and messages with equal ones are taken as one where they are quoted.
+    and messages with equal ones are taken as one where they are quoted. Columns with
+    the names of the new ones are replaced.
     """
     spark, folder = messages.sparkSession, new_folder(messages.sparkSession, "threads")
     parts = messages.where(F.col(group).isNotNull() & F.col(order).isNotNull()) \
@@ -74,8 +75,8 @@ def reply_threads(messages: DataFrame, group: str = "conv_id", order: str = "tur
         open_ends = not links.where("moved").isEmpty()
         links = links.drop("moved")
 
-    links = links.select(F.col("group").alias("_group"), F.col("at").alias("_at"), F.col("replies_to").alias("_replies_to"), "top", "depth")
+    links = links.select(F.col("group").alias("_group"), F.col("at").alias("_at"), F.col("replies_to").alias("_replies_to"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
     own_text = F.trim(F.array_join(F.transform(F.filter(passages(F.col(text)), lambda x: x["level"] == 0), lambda x: x["body"]), "\n"))
     return messages.join(links, (F.col(group) == F.col("_group")) & (F.col(order) == F.col("_at")), "left").select(
-        *(messages[c] for c in messages.columns), F.col("_replies_to").alias("replies_to"),
-        F.coalesce("top", messages[order]).alias("thread"), F.coalesce(links["depth"], F.lit(0)).alias("depth"), own_text.alias("own_text"))
+        *(messages[c] for c in messages.columns if c not in ("replies_to", "thread", "depth", "own_text")), F.col("_replies_to").alias("replies_to"),
+        F.coalesce("_top", messages[order]).alias("thread"), F.coalesce("_depth", F.lit(0)).alias("depth"), own_text.alias("own_text"))

@@ -175,7 +175,8 @@ def without_repeats(docs: DataFrame, least: int = 13, key: str = "doc_id", text:
     Words are parted by ASCII white space and compared as they are. What is kept
     has its own white space; a text that repeats nothing is unchanged. Null texts
     stay null and have no words. Rows without a key are kept whole and compared with
-    nothing; rows with equal keys are not compared with each other.
+    nothing; rows with equal keys are not compared with each other. Columns of ``docs``
+    with the names of the new ones are replaced.
     """
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
@@ -195,4 +196,4 @@ def without_repeats(docs: DataFrame, least: int = 13, key: str = "doc_id", text:
     spans = docs.sparkSession.read.parquet(at).select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
     kept = F.pandas_udf(cut, "kept string, n_words long, n_removed long")(F.col(text), F.col("_spans"))
     return docs.join(spans, F.col(key).cast("long") == F.col("_key"), "left").withColumn("_kept", kept) \
-        .select(*docs.columns, "_kept.*")
+        .select(*(c for c in docs.columns if c not in ("kept", "n_words", "n_removed")), "_kept.*")
