@@ -15,19 +15,17 @@ from pyspark.sql import functions as F
 
 from wayfare.sources.store import new_folder
 
-_MARKS = r"^(?:[ \t]*>)+"
+# In all patterns, only \n ends a line (flag d).
+_SPACED_MARKS = r"(?md)[ \t]+(?=>)(?<=^[ \t>]{0,200})"
+#: Lines with equally many marks; the possessive repeat keeps long runs off the stack.
+_RUN = r"(?md)^(>*)(?!>).*(?:\n\1(?!>).*)*+"
 
 
 def passages(text: Column) -> Column:
     """The runs of lines of one quote level, in order: ``level`` (0 if not quoted) and ``body``."""
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), lambda line: F.struct(
-        F.length(F.regexp_replace(F.regexp_substr(line, F.lit(_MARKS)), r"[ \t]", "")).alias("level"),
-        F.regexp_replace(line, _MARKS + " ?", "").alias("body")))
-    lines = F.transform(lines, lambda x: F.struct(F.coalesce(x["level"], F.lit(0)).alias("level"), x["body"]))
-    starts = F.filter(F.transform(lines, lambda x, i: F.struct(i.alias("at"), x["level"].alias("level"))),
-                      lambda x: (x["at"] == 0) | (F.get(lines, x["at"] - 1)["level"] != x["level"]))
-    return F.transform(starts, lambda x, i: F.struct(x["level"].alias("level"), F.array_join(F.transform(F.slice(
-        lines, x["at"] + 1, F.coalesce(F.get(starts, i + 1)["at"], F.size(lines)) - x["at"]), lambda line: line["body"]), "\n").alias("body")))
+    plain = F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), "\r\n", "\n"), _SPACED_MARKS, "")
+    return F.transform(F.regexp_extract_all(plain, F.lit(_RUN), F.lit(0)), lambda run: F.struct(
+        F.length(F.regexp_extract(run, "^>*", 0)).alias("level"), F.regexp_replace(run, "(?md)^>+ ?", "").alias("body")))
 
 
 def passage_hash(body: Column) -> Column:
@@ -60,20 +58,20 @@ def reply_threads(messages: DataFrame, group: str = "conv_id", order: str = "tur
     answered = parts.where("level > 0").join(own, ["group", "hash"]).where("source < at") \
         .groupBy("group", "at").agg(F.max(F.struct(-F.col("level"), "source"))["source"].alias("source"))
 
-    # Each message looks at the message that its last known forerunner answers, so every round doubles the distance.
-    answered.select("group", "at", F.col("source").alias("replies_to"), F.col("source").alias("top"), F.lit(1).alias("depth")) \
-        .write.parquet(f"{folder}/0")
-    links, n, open_ends = spark.read.parquet(f"{folder}/0"), 0, True
-    while open_ends:
-        above = links.select("group", F.col("at").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        n += 1
-        links.join(above, ["group", "top"], "left").select(
+    # Each message looks at what the message above it has found, so every round doubles the
+    # distance. Messages whose thread is known rest.
+    answered.select("group", "at", F.col("source").alias("replies_to"), F.col("source").alias("top"), F.lit(1).alias("depth"),
+                    F.lit(False).alias("known")).write.parquet(f"{folder}/0")
+    rounds = [f"{folder}/0"]
+    while not (searching := spark.read.parquet(rounds[-1]).where("not known")).isEmpty():
+        above = spark.read.parquet(*rounds).where("known").union(searching).select(
+            "group", F.col("at").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"), F.col("known").alias("ends"))
+        searching.join(above, ["group", "top"], "left").select(
             "group", "at", "replies_to", F.coalesce("higher", "top").alias("top"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")) \
-            .write.parquet(f"{folder}/{n}")
-        links = spark.read.parquet(f"{folder}/{n}")
-        open_ends = not links.where("moved").isEmpty()
-        links = links.drop("moved")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("ends", F.lit(True)).alias("known")) \
+            .write.parquet(f"{folder}/{len(rounds)}")
+        rounds.append(f"{folder}/{len(rounds)}")
+    links = spark.read.parquet(*rounds).where("known")
 
     links = links.select(F.col("group").alias("_group"), F.col("at").alias("_at"), F.col("replies_to").alias("_replies_to"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
     own_text = F.trim(F.array_join(F.transform(F.filter(passages(F.col(text)), lambda x: x["level"] == 0), lambda x: x["body"]), "\n"))
