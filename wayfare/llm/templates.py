@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.sources.store import new_folder
+
 # Element names by what they mean for the text.
 HIDDEN = {"head", "script", "style", "noscript", "template", "nav", "aside", "footer", "form", "iframe", "svg", "button", "select",
           "textarea", "object", "dialog", "menu"}
@@ -137,13 +139,19 @@ def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.1,
     def texts(sources: pd.Series, templates: pd.Series) -> pd.Series:
         return pd.Series(["\n\n".join(Page(s).text(() if t is None else t)) if s else "" for s, t in zip(sources, templates)])
 
-    counts = pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")).where("host != '' and html != ''") \
-        .mapInPandas(subtrees, "host string, content long, subtree long").distinct().groupBy("host", "subtree").count()
+    spark, folder = pages.sparkSession, new_folder(pages.sparkSession, "templates")
+    pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")).where("host != '' and html != ''") \
+        .mapInPandas(subtrees, "host string, content long, subtree long").distinct().groupBy("host", "subtree").count() \
+        .write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
     # Subtree 0 stands for the page itself.
     totals = counts.where("subtree = 0").select("host", F.col("count").alias("pages"))
-    templates = counts.where((F.col("subtree") != 0) & (F.col("count") >= least_pages)).join(totals, "host") \
+    counts.where((F.col("subtree") != 0) & (F.col("count") >= least_pages)).join(totals, "host") \
         .where(F.col("count") >= least_share * F.col("pages")) \
-        .groupBy("host").agg(F.collect_list("subtree").alias("_template")).withColumnRenamed("host", "_host")
+        .groupBy("host").agg(F.collect_list("subtree").alias("_template")).withColumnRenamed("host", "_host") \
+        .write.parquet(f"{folder}/hosts")
+    # Read back as a plain table, so that Spark can split a host with very many pages in the join.
+    templates = spark.read.parquet(f"{folder}/hosts")
     return pages.join(templates, host_of(F.col(url)) == F.col("_host"), "left") \
         .withColumn("_text", F.pandas_udf(texts, "string")(F.col(html), F.col("_template"))) \
         .select(*(c for c in pages.columns if c != "text"), F.col("_text").alias("text"))
