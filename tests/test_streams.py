@@ -16,6 +16,7 @@ from wayfare.plans.load import apply_batch
 from wayfare.sources.feeds import read_feeds
 from wayfare.sources.store import TableStore
 from wayfare.streaming import jobs as streams
+from wayfare.streaming.engine import BatchLog
 
 PARENTS = ("tier_plans", "providers", "travellers", "trips")
 DETAILS = ("activity_details", "hotel_details", "transport_details")
@@ -89,21 +90,39 @@ def test_booking_streams_equal_batch(spark, scratch, source):
     assert p == rows_of_spark(reports.provider_revenue(replace(state, bookings=as_booked)))
 
 
-def test_stream_ingest_equals_batch_across_a_restart(spark, scratch, source):
-    # A stored key blocks every message that arrives after it, and consolidation
-    # applies details in arrival order across micro-batches, so equality with one
-    # batch needs messages to arrive in seq order.
+def test_stream_ingest_equals_batch_whatever_the_order_of_arrival(spark, scratch, source):
+    # Details come before their bookings, later messages before earlier ones, and
+    # the trips only after a restart.
     data_dir, pending = source
-    for p, t in reversed(pending["bookings"]):
-        _write(p, t)
+    trips = os.path.join(data_dir, "trips.parquet")
+    os.rename(trips, os.path.join(scratch, "trips.parquet"))
+    for feed in DETAILS + ("bookings",):
+        for p, t in pending[feed][:2]:
+            _write(p, t)
     root = os.path.join(scratch, "ingest")
     streams.stream_ingest(spark, data_dir, root, max_files_per_trigger=1)
-    for feed in DETAILS:
-        for p, t in reversed(pending[feed]):
-            _write(p, t)
+    for feed in DETAILS + ("bookings",):
+        _write(*pending[feed][2])
+    _write(trips, pq.read_table(os.path.join(scratch, "trips.parquet")))
     got = rows_of_spark(streams.stream_ingest(spark, data_dir, root, max_files_per_trigger=1))
     want = rows_of_spark(batches.bookings_with_owner_wallet(_batch(spark, data_dir, scratch, "batch")))
-    assert got == want, diff(got, want)
+    assert sum(got.values()) and got == want, diff(got, want)
+
+
+def test_wallet_changes_form_a_chain_and_are_published_once(spark, scratch, source):
+    data_dir, pending = source
+    root = os.path.join(scratch, "changes")
+    for path, t in pending["bookings"]:
+        _write(path, t)
+        net = rows_of_spark(streams.stream_wallet_changes(spark, data_dir, root))
+    wallets = BatchLog(spark, f"{root}/log").read("wallets", streams.WALLET_SCHEMA, keep_batch_id=True).collect()
+    last = {}
+    for r in sorted(wallets, key=lambda r: r.batch_id):
+        assert last.get(r.client_id, r.wallet_before) == r.wallet_before != r.wallet
+        last[r.client_id] = r.wallet
+    assert len({r.batch_id for r in wallets}) == 3
+    assert rows_of_spark(streams.stream_wallet_changes(spark, data_dir, root)) == net
+    assert net == rows_of_spark(streams.stream_wallet_changes(spark, data_dir, os.path.join(scratch, "at-once")))
 
 
 def test_stream_capability_guard_equals_batch(spark):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wayfare.operators import loyalty
 from wayfare.operators.providers import capability_guard as guard_pass
 from wayfare.operators.providers import provider_capabilities as capabilities_of
-from wayfare.plans import batches, catalog, quality, reports
+from wayfare.plans import batches, catalog, corrections, quality, reports
 from wayfare.plans.load import LoadedState, apply_batch
 from wayfare.schema import TRAVELLERS
 from wayfare.sources.feeds import feeds_version, read_feeds
@@ -137,6 +137,11 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_primary_key(_loaded_store(spark, data_dir))
 
 
+def rejection_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults behind messages rejected for a missing parent, with what each one blocks."""
+    return quality.rejection_root_causes(_loaded_store(spark, data_dir))
+
+
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """References of otherwise valid messages that match no accepted parent."""
     return quality.check_foreign_key(_loaded_store(spark, data_dir))
@@ -293,6 +298,13 @@ def yearly_retier_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.yearly_retier_replay(loaded_state(spark, data_dir), _loaded_store(spark, data_dir))
 
 
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the corrections that the load turned away, and log every value they changed."""
+    loaded = _loaded_store(spark, data_dir)
+    store = TableStore(spark, f"{loaded.root}-corrected")
+    return corrections.apply_corrections(LoadedState.read(loaded), loaded, store)[1]
+
+
 # ---------------------------------------------------------------- catalog tables
 
 def create_travel_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,6 +354,11 @@ def stream_cashback(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_cashback(spark, data_dir, _stream_root(spark, "cashback", data_dir))
 
 
+def stream_wallet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients whose wallets a stream of booking messages changed, and by how much."""
+    return streams.stream_wallet_changes(spark, data_dir, _stream_root(spark, "wallet-changes", data_dir))
+
+
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected booking messages of a stream, each with the rule it broke."""
     return streams.stream_quarantine(spark, data_dir, _stream_root(spark, "quarantine", data_dir))

@@ -149,3 +149,47 @@ def lookup_exactly_one(store: TableStore) -> DataFrame:
 
 def rejection_summary(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy("table_name", "rule").agg(F.count("*").alias("n_rejected"))
+
+
+def rejection_root_causes(store: TableStore) -> DataFrame:
+    """The faults behind messages rejected for a missing parent, and what each one blocks.
+
+    References run from details to bookings, trips, travellers and tiers, so the faults
+    are handed down one table at a time. A parent that was never accepted is judged by its
+    earliest message; if there is none, the fault is that it was never sent.
+    """
+    root = F.lit(None).cast("struct<root_table: string, root_key: string, rule: string>")
+
+    def rejected(table: str) -> DataFrame:
+        return store.read(f"checked_{table}").where(F.col("rule").isNotNull()).withColumn("root", root)
+
+    def first_faults(rows: DataFrame, table: str, key: str) -> DataFrame:
+        own = F.struct(F.lit(table).alias("root_table"), F.col(key).cast("string").alias("root_key"), "rule")
+        return rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_parent")) \
+            .agg(F.min_by(F.coalesce("root", own), "seq").alias("_fault"))
+
+    def trace(rows: DataFrame, column: str, faults: DataFrame, table: str, blocked=F.lit(True)) -> DataFrame:
+        never = F.struct(F.lit(table).alias("root_table"), F.col(column).cast("string").alias("root_key"),
+                         F.lit("never sent").alias("rule"))
+        by_this = (F.col("rule") == "reference") & blocked
+        return rows.join(faults, F.when(by_this, F.col(column)) == F.col("_parent"), "left") \
+            .withColumn("root", F.when(by_this, F.coalesce("_fault", never)).otherwise(F.col("root"))) \
+            .drop("_parent", "_fault")
+
+    tiers = first_faults(rejected("tier_plans"), "tier_plans", "tier")
+    travellers = trace(rejected("travellers"), "tier", tiers, "tier_plans")
+    trips = trace(rejected("trips"), "client_id", first_faults(travellers, "travellers", "client_id"), "travellers")
+    no_trip = F.col("trip_id").isNotNull() & F.col("trip_known").isNull()
+    bookings = trace(rejected("bookings"), "trip_id", first_faults(trips, "trips", "trip_id"), "trips", no_trip)
+    providers = first_faults(rejected("providers"), "providers", "provider_id")
+    bookings = trace(bookings, "provider_id", providers, "providers", ~no_trip)
+    details = trace(rejected("details"), "booking_id", first_faults(bookings, "bookings", "booking_id"), "bookings")
+
+    nothing = F.lit(None).cast("decimal(8,2)")
+    blocked = _union([rows.where(F.col("root").isNotNull() & (F.col("rule") == "reference"))
+                      .select("root.*", F.lit(int(rows is bookings)).alias("booking"),
+                              (F.col("price") if rows is bookings else nothing).alias("price"))
+                      for rows in (travellers, trips, bookings, details)])
+    return blocked.groupBy("root_table", "root_key", "rule").agg(
+        F.count("*").alias("n_blocked"), F.sum("booking").alias("n_bookings"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(18,2)").alias("blocked_price"))

@@ -623,6 +623,54 @@ SELECT CAST(date_trunc('month', b.booked_at) AS DATE) AS month, count(*) AS n_bo
        CAST(sum(c.credit) AS DECIMAL(18,2)) AS credited, count(*) FILTER (WHERE c.credit IS NULL) AS n_unknown
 FROM acc_bookings b JOIN credits c ON c.booking_id = b.booking_id GROUP BY 1"""
 
+STREAM_WALLET_CHANGES_SQL = LOADED_STATE_CTES + """
+SELECT client_id, l.wallet AS wallet_before, c.wallet AS wallet_after, c.wallet - l.wallet AS change
+FROM acc_clients c JOIN acc_clients_loaded l USING (client_id) WHERE c.wallet IS DISTINCT FROM l.wallet"""
+
+# Table, checked rows, accepted rows as stored after the load, key and correctable columns.
+_CORRECTABLE = (
+    ("tier_plans", "tp_f", "acc_tiers", "tier", ("fee", "cashback_pct")),
+    ("providers", "pv_f", "acc_providers", "provider_id", ("name", "capabilities")),
+    ("travellers", "tv_f", "acc_clients", "client_id",
+     ("last_name", "first_name", "email", "birth_date", "city", "wallet", "tier", "subscribed_on")),
+    ("trips", "tr_f", "acc_trips", "trip_id", ("client_id",)),
+    ("bookings", "bk_f", "stored_bookings", "booking_id",
+     ("booked_at", "price", "adults", "children", "trip_id", "provider_id")))
+
+APPLY_CORRECTIONS_SQL = CONSOLIDATED_STATE_CTES + """,
+stored_bookings AS (
+  SELECT b.* REPLACE (f.provider_id AS provider_id) FROM acc_bookings b JOIN final_bookings f USING (booking_id))
+""" + " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, CAST(n.{key} AS VARCHAR) AS key_value, '{c}' AS column_name,
+       CAST(s.{c} AS VARCHAR) AS old_value, CAST(n.{c} AS VARCHAR) AS new_value
+FROM {checked} n JOIN {checked} a ON a.{key} = n.{key} AND a.rule IS NULL JOIN {stored} s ON s.{key} = n.{key}
+WHERE n.seq = (SELECT max(seq) FROM {checked} m WHERE m.{key} = n.{key} AND m.rule = 'key')
+  AND n.{c} IS DISTINCT FROM a.{c} AND n.{c} IS DISTINCT FROM s.{c}"""
+    for table, checked, stored, key, columns in _CORRECTABLE for c in columns)
+
+# Every message with its key and, if a missing parent blocks it, that parent; then each chain is followed up.
+REJECTION_ROOT_CAUSES_SQL = LOADED_STATE_CTES.replace("WITH\n", "WITH RECURSIVE\n", 1) + """,
+sent AS (
+  SELECT 'tier_plans' AS tab, tier AS k, seq, rule, NULL AS up_tab, NULL AS up_k, NULL AS price FROM tp_f
+  UNION ALL SELECT 'providers', CAST(provider_id AS VARCHAR), seq, rule, NULL, NULL, NULL FROM pv_f
+  UNION ALL SELECT 'travellers', CAST(client_id AS VARCHAR), seq, rule, 'tier_plans', tier, NULL FROM tv_f
+  UNION ALL SELECT 'trips', CAST(trip_id AS VARCHAR), seq, rule, 'travellers', CAST(client_id AS VARCHAR), NULL FROM tr_f
+  UNION ALL SELECT 'bookings', CAST(booking_id AS VARCHAR), seq, rule,
+    CASE WHEN trip_id IS NULL OR trip_known THEN 'providers' ELSE 'trips' END,
+    CAST(CASE WHEN trip_id IS NULL OR trip_known THEN provider_id ELSE trip_id END AS VARCHAR), price FROM bk_f
+  UNION ALL SELECT table_name, NULL, seq, rule, 'bookings', CAST(booking_id AS VARCHAR), NULL FROM dt_f),
+firsts AS (SELECT * FROM sent WHERE k IS NOT NULL QUALIFY row_number() OVER (PARTITION BY tab, k ORDER BY seq) = 1),
+walk AS (
+  SELECT tab, seq, price, up_tab, up_k FROM sent WHERE rule = 'reference'
+  UNION ALL
+  SELECT w.tab, w.seq, w.price, f.up_tab, f.up_k
+  FROM walk w JOIN firsts f ON f.tab = w.up_tab AND f.k = w.up_k WHERE f.rule = 'reference')
+SELECT w.up_tab AS root_table, w.up_k AS root_key, coalesce(f.rule, 'never sent') AS rule, count(*) AS n_blocked,
+       count(*) FILTER (WHERE w.tab = 'bookings') AS n_bookings,
+       CAST(coalesce(sum(w.price), 0) AS DECIMAL(18,2)) AS blocked_price
+FROM walk w LEFT JOIN firsts f ON f.tab = w.up_tab AND f.k = w.up_k
+WHERE f.rule IS DISTINCT FROM 'reference' GROUP BY ALL"""
+
 _CATALOG_TABLES = ("travel_tiers", "travel_clients", "travel_trips", "travel_providers", "travel_bookings",
                    "travel_activity_details", "travel_transport_details", "travel_hotel_details")
 
@@ -716,4 +764,7 @@ def all_queries() -> dict[str, str]:
         "yearly_retier_replay": YEARLY_RETIER_REPLAY_SQL,
         "provider_guard_rates": PROVIDER_GUARD_RATES_SQL,
         "cashback_by_month": CASHBACK_BY_MONTH_SQL,
+        "stream_wallet_changes": STREAM_WALLET_CHANGES_SQL,
+        "apply_corrections": APPLY_CORRECTIONS_SQL,
+        "rejection_root_causes": REJECTION_ROOT_CAUSES_SQL,
     }

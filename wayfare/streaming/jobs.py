@@ -12,8 +12,8 @@ messages were grouped into micro-batches or in which order they arrived:
   rejection);
 * late messages are credited however old their booking time (no watermark).
 
-``stream_ingest`` instead applies every micro-batch of all eight feeds to the
-full loaded state with ``apply_batch``, publishing one state version per batch.
+``stream_ingest`` logs the messages of all eight feeds and publishes the load of
+all messages so far with ``apply_batch``, one version per micro-batch.
 """
 
 from __future__ import annotations
@@ -78,8 +78,9 @@ def _wallet_updates(parents: LoadedState, log: BatchLog):
 
     A client is touched when it owns a valid message of a booking id the batch
     names, since a lower seq may move the booking's credit from one owner to
-    another. Only those clients' bookings are re-read and re-credited; the new
-    wallets are appended to the client table's log under the batch id.
+    another. Only those clients' bookings are re-read and re-credited. Wallets
+    that changed are appended to the client table's log under the batch id, with
+    the wallet before: each client's records form a chain.
     """
     def update(batch_id: int) -> None:
         current = log.read_batch("messages", batch_id)
@@ -92,11 +93,14 @@ def _wallet_updates(parents: LoadedState, log: BatchLog):
         winners = claim_keys(valid.join(their, "booking_id", "left_semi"), "booking_id").where(F.col("rule").isNull())
         clients = parents.clients.join(touched, "client_id", "left_semi")
         wallets = loyalty.credit_wallets(clients, winners.select(F.col("owner_id").alias("client_id"), "credit"))
-        log.append("wallets", batch_id, wallets.select("client_id", "wallet"))
+        before = current_clients(parents, log).select("client_id", F.col("wallet").alias("wallet_before"))
+        log.append("wallets", batch_id, wallets.join(before, "client_id")
+                   .where(~F.col("wallet").eqNullSafe(F.col("wallet_before"))).select(*WALLET_SCHEMA.fieldNames()))
     return update
 
 
 WALLET_SCHEMA = T.StructType([T.StructField("client_id", T.LongType(), True),
+                              T.StructField("wallet_before", T.DecimalType(5, 2), True),
                               T.StructField("wallet", T.DecimalType(5, 2), True)])
 
 
@@ -137,6 +141,20 @@ def stream_cashback(spark: SparkSession, data_dir: str, root: str, **kw) -> Data
     return current_clients(parents, log).select("client_id", "wallet")
 
 
+def stream_wallet_changes(spark: SparkSession, data_dir: str, root: str, **kw) -> DataFrame:
+    """The net change of every wallet that a stream of booking messages changed.
+
+    Every micro-batch publishes one record per changed wallet under its batch id, once,
+    for systems downstream; here each client's records are netted.
+    """
+    _, log = _booking_stream_log(spark, data_dir, root, wallets=True, **kw)
+    net = log.read("wallets", WALLET_SCHEMA, keep_batch_id=True).groupBy("client_id").agg(
+        F.min_by("wallet_before", "batch_id").alias("wallet_before"),
+        F.max_by("wallet", "batch_id").alias("wallet_after"))
+    return net.where(~F.col("wallet_before").eqNullSafe(F.col("wallet_after"))) \
+        .withColumn("change", (F.col("wallet_after") - F.col("wallet_before")).cast("decimal(5,2)"))
+
+
 QUARANTINE_SCHEMA = T.StructType([T.StructField("seq", T.LongType(), True),
                                   T.StructField("rule", T.StringType(), True)])
 
@@ -204,30 +222,33 @@ def stream_capability_guard(spark: SparkSession, data_dir: str, root: str,
 
 def stream_ingest(spark: SparkSession, data_dir: str, root: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """All eight feeds as streams; each micro-batch is applied to the loaded state.
+    """All eight feeds as streams, with the loaded tables current after each micro-batch.
 
-    Every micro-batch publishes a whole new state version under its batch id,
-    so a replayed batch finds its version published and changes nothing.
+    Every micro-batch appends its messages to a log and publishes the load of all
+    messages so far under its batch id. What counts is thus each message's seq, not when
+    it arrived: an earlier message displaces a stored one, and a message whose parent
+    was missing is accepted once the parent is there. A replayed batch finds its
+    version published and changes nothing.
     """
-    log = BatchLog(spark, f"{root}/versions")
+    log = BatchLog(spark, f"{root}/messages")
     stream = None
     for spec in FEEDS:
         s = envelope(feed_stream(spark, data_dir, spec, max_files_per_trigger), spec.feed)
         stream = s if stream is None else stream.unionByName(s)
 
-    def state_before(batch_id: int) -> LoadedState | None:
-        done = [i for i in log.committed_ids() if i < batch_id]
-        return LoadedState.read(TableStore(spark, f"{root}/versions/v{done[-1]:010d}")) if done else None
+    def version(batch_id: int) -> TableStore:
+        return TableStore(spark, f"{root}/versions/v{batch_id:010d}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
-        feeds = Feeds(**{spec.feed: open_envelopes(batch, spec) for spec in FEEDS})
-        apply_batch(spark, feeds, TableStore(spark, f"{root}/versions/v{batch_id:010d}"), state_before(batch_id))
+        for spec in FEEDS:
+            log.append(spec.feed, batch_id, open_envelopes(batch, spec))
+        feeds = Feeds(**{spec.feed: log.read(spec.feed, spec.raw_schema)
+                         .unionByName(log.read_batch(spec.feed, batch_id)) for spec in FEEDS})
+        apply_batch(spark, feeds, version(batch_id))
         log.commit(batch_id)
 
     run_available(stream, handle, f"{root}/checkpoint")
-    final = state_before(1 << 62)
-    if final is None:
-        final = LoadedState.empty(spark)
-    return bookings_with_owner_wallet(final)
+    done = log.committed_ids()
+    return bookings_with_owner_wallet(LoadedState.read(version(done[-1])) if done else LoadedState.empty(spark))
