@@ -25,6 +25,8 @@ def test_counts_equal_the_library(name):
         text = "".join(rnd.choice(ODD) for _ in range(rnd.randint(0, 25)))
         text = text[:4] + "<|endoftext|>" + text[4:] if i % 5 == 0 else text
         assert count(text) == len(library.encode(text, add_special_tokens=False).ids), text
+    for text in (a + b + c for a in map(chr, range(1, 256)) for b in ("", "a", "É") for c in ".Aé\u0301"):
+        assert count(text) == len(library.encode(text, add_special_tokens=False).ids), text
     assert count("ab" * 20_000) == len(library.encode("ab" * 20_000, add_special_tokens=False).ids)
 
 
@@ -39,10 +41,12 @@ def test_count_column(spark, docs):
 def test_token_files_round_trip(spark, docs, scratch, shard_tokens):
     spec = read_spec("word_bpe_49k.json")
     library, start = Tokenizer.from_str(spec), 0
+    latin = [(1000, "ÀÉÎõü straße µ ªº Éa. ñ! x\xa0y. ½. a²? ÿ, İst ŸŒ e\u0301té \x85a")]
+    docs = docs.union(spark.createDataFrame([(*latin[0], *[None] * (len(docs.columns) - 2))], docs.schema))
     rows = docs.union(docs.where("doc_id = 101")).union(docs.limit(1).withColumn("doc_id", F.lit(None)))
     manifest = write_token_files(rows, scratch + "/files", spec, end_id=1, shard_tokens=shard_tokens)
     got = sorted(read_token_files(manifest, scratch + "/files").collect(), key=lambda r: r.start)
-    texts = sorted([*documents(), *(x for x in documents() if x[0] == 101)], key=lambda x: x[0])
+    texts = sorted([*documents(), *latin, *(x for x in documents() if x[0] == 101)], key=lambda x: x[0])
     assert [r.key for r in got] == [k for k, _ in texts]
     for row, (_, text) in zip(got, texts):
         want = library.encode(text or "", add_special_tokens=False).ids + [1]

@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wayfare.llm.tokenizer import chunker, simplifier, words_of
+from wayfare.llm.tokenizer import chunker, simplifier, speller, words_of
 
 
 def merged(symbols: list[str], rank: Callable[[tuple[str, str]], int | None]) -> list[str]:
@@ -75,13 +75,13 @@ def counter(spec: str, remember: int = 400_000):
         return len(merged([*word[:-1], word[-1] + end], ranks.get))
 
     by_word, simpler = _Remembered(of_word, remember), simplifier(tokenizer)
-    one_word = words_of(tokenizer, "ab") == ["ab"]
+    spelled = speller(tokenizer)
 
     def of_chunk(chunk: str) -> int:
         if (plain := simpler(chunk)) != [chunk]:
             return sum(map(by_chunk.__getitem__, plain))
-        if one_word and chunk.isascii() and chunk.isalpha():
-            return of_word(chunk)
+        if (word := spelled(chunk)) is not None:
+            return of_word(word)
         parts = special.split(chunk)
         return len(parts) - 1 + sum(by_word[w] for part in parts if part for w in words_of(tokenizer, part))
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wayfare.llm.tokenizer import chunker, simplifier
+from wayfare.llm.tokenizer import chunker, simplifier, speller
 
 MANIFEST = "part int, shard int, name string, width int, n_docs long, n_tokens long"
 #: Multipliers of the hashes: odd numbers with evenly spread bits (the golden ratio and two from splitmix64).
@@ -125,14 +125,20 @@ def write_token_files(docs: DataFrame, folder: str, spec: str, end_id: int, key:
         tokenizer = Tokenizer.from_str(spec)
         kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 > end_id else "<u4")
         ending = np.array([end_id], kind).tobytes()
-        chunks, simpler = chunker(tokenizer), simplifier(tokenizer)
+        chunks, simpler, spelled = chunker(tokenizer), simplifier(tokenizer), speller(tokenizer)
+        model = tokenizer.model
+
+        def ids_of(chunk):
+            if (word := spelled(chunk)) is not None:
+                return [token.id for token in model.tokenize(word)]
+            return tokenizer.encode(chunk, add_special_tokens=False).ids
 
         class Encoded(dict):
             def __missing__(self, chunk):
                 if (plain := simpler(chunk)) != [chunk]:
                     ids = b"".join(map(self.__getitem__, plain))
                 else:
-                    ids = struct.pack(f"<{len(found := tokenizer.encode(chunk, add_special_tokens=False).ids)}{kind.char}", *found)
+                    ids = struct.pack(f"<{len(found := ids_of(chunk))}{kind.char}", *found)
                 if len(self) < 400_000:
                     self[chunk] = ids
                 return ids

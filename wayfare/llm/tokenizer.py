@@ -8,6 +8,7 @@ tokenizers get whole texts.
 from __future__ import annotations
 
 import os
+import re
 
 from tokenizers import Tokenizer
 
@@ -36,22 +37,41 @@ def chunker(tokenizer: Tokenizer):
     return lambda text: [text]
 
 
+#: The small letters up to ÿ. None of them combines with a neighbour when texts are normalised.
+LETTERS = [c for c in map(chr, range(256)) if c.isalpha() and c == c.lower()]
+
+
 def simplifier(tokenizer: Tokenizer):
     """A function from a chunk to simpler ones with the same tokens in the same order, or to itself.
 
-    Variants of an ASCII word share one form: the word in lower case, if the
+    Variants of a word in Latin letters share one form: the word in lower case, if the
     tokenizer ignores case, and what punctuation follows it, if that is always apart.
     """
-    alike = words_of(tokenizer, "Ab") == words_of(tokenizer, "ab")
+    alike = words_of(tokenizer, "AbÉ") == words_of(tokenizer, "abé")
     apart = words_of(tokenizer, "a1.,") == words_of(tokenizer, "a1") + words_of(tokenizer, ".,")
 
     marks = {t.content[:1] for t in tokenizer.get_added_tokens_decoder().values()}
+    latin = re.compile(r"[\x00-\xff]*").fullmatch
 
     def parts(chunk: str) -> list[str]:
-        if not chunk.isascii() or not marks.isdisjoint(chunk):  # it may hold a special token
+        if not latin(chunk) or not marks.isdisjoint(chunk):  # it may hold a special token
             return [chunk]
         plain = chunk.lower() if alike else chunk
         word = plain.rstrip(".,;:!?")
         return [word, plain[len(word):]] if apart and word != plain and word[-1:].isalnum() else [plain]
 
     return parts
+
+
+def speller(tokenizer: Tokenizer):
+    """A function from a chunk of ``LETTERS`` to the one word it is in the tokenizer's byte alphabet.
+
+    It returns None for other chunks, and for all if the tokenizer treats letters in
+    another way: those take the tokenizer's own rules, which are slower.
+    """
+    spelling = {ord(c): "".join(words_of(tokenizer, c)) for c in LETTERS}
+    special = {t.content[:1] for t in tokenizer.get_added_tokens_decoder().values()}
+    if words_of(tokenizer, "".join(LETTERS)) != ["".join(spelling.values())] or not special.isdisjoint(LETTERS):
+        return lambda chunk: None
+    letters = re.compile(f"[{''.join(LETTERS)}]+").fullmatch
+    return lambda chunk: chunk.translate(spelling) if letters(chunk) else None
