@@ -25,7 +25,7 @@ def test_counts_equal_the_library(name):
         text = "".join(rnd.choice(ODD) for _ in range(rnd.randint(0, 25)))
         text = text[:4] + "<|endoftext|>" + text[4:] if i % 5 == 0 else text
         assert count(text) == len(library.encode(text, add_special_tokens=False).ids), text
-    for text in (a + b + c for a in map(chr, range(1, 256)) for b in ("", "a", "É") for c in ".Aé\u0301"):
+    for text in (a + b + c for a in map(chr, range(1, 256)) for b in ("", "a", "É") for c in ".$Aé\u0301"):
         assert count(text) == len(library.encode(text, add_special_tokens=False).ids), text
     assert count("ab" * 20_000) == len(library.encode("ab" * 20_000, add_special_tokens=False).ids)
 

@@ -128,17 +128,17 @@ def write_token_files(docs: DataFrame, folder: str, spec: str, end_id: int, key:
         chunks, simpler, spelled = chunker(tokenizer), simplifier(tokenizer), speller(tokenizer)
         model = tokenizer.model
 
-        def ids_of(chunk):
-            if (word := spelled(chunk)) is not None:
-                return [token.id for token in model.tokenize(word)]
-            return tokenizer.encode(chunk, add_special_tokens=False).ids
+        def packed(ids):
+            return struct.pack(f"<{len(ids)}{kind.char}", *ids)
 
         class Encoded(dict):
             def __missing__(self, chunk):
-                if (plain := simpler(chunk)) != [chunk]:
+                if (word := spelled(chunk)) is not None:
+                    ids = packed([token.id for token in model.tokenize(word)])
+                elif (plain := simpler(chunk)) != [chunk]:
                     ids = b"".join(map(self.__getitem__, plain))
                 else:
-                    ids = struct.pack(f"<{len(found := ids_of(chunk))}{kind.char}", *found)
+                    ids = packed(tokenizer.encode(chunk, add_special_tokens=False).ids)
                 if len(self) < 400_000:
                     self[chunk] = ids
                 return ids

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from string import punctuation
 
 from tokenizers import Tokenizer
 
@@ -48,7 +49,7 @@ def simplifier(tokenizer: Tokenizer):
     tokenizer ignores case, and what punctuation follows it, if that is always apart.
     """
     alike = words_of(tokenizer, "AbÉ") == words_of(tokenizer, "abé")
-    apart = words_of(tokenizer, "a1.,") == words_of(tokenizer, "a1") + words_of(tokenizer, ".,")
+    apart = words_of(tokenizer, "a1" + punctuation) == words_of(tokenizer, "a1") + words_of(tokenizer, punctuation)
 
     marks = {t.content[:1] for t in tokenizer.get_added_tokens_decoder().values()}
     latin = re.compile(r"[\x00-\xff]*").fullmatch
@@ -57,7 +58,7 @@ def simplifier(tokenizer: Tokenizer):
         if not latin(chunk) or not marks.isdisjoint(chunk):  # it may hold a special token
             return [chunk]
         plain = chunk.lower() if alike else chunk
-        word = plain.rstrip(".,;:!?")
+        word = plain.rstrip(punctuation)
         return [word, plain[len(word):]] if apart and word != plain and word[-1:].isalnum() else [plain]
 
     return parts
