@@ -10,7 +10,9 @@ from compare import rows_of_spark
 from conftest import data_root
 from wayfare import jobs
 from wayfare.plans import batches, catalog, reports
+from wayfare.plans.load import apply_batch
 from wayfare.sources.feeds import read_feeds
+from wayfare.sources.store import TableStore
 
 DATA = "sf0.001"
 
@@ -26,6 +28,25 @@ def test_two_batches_equal_one(spark, scratch, split):
     assert got == want
 
 
+def test_second_batch_writes_only_what_it_adds(spark, scratch):
+    feeds = read_feeds(spark, _dir())
+    split = feeds.bookings.selectExpr("percentile(seq, 0.95)").first()[0]
+    first_store, second_store = (TableStore(spark, f"{scratch}/{n}") for n in ("first", "second"))
+    first = apply_batch(spark, feeds.where(F.col("seq") < split), first_store)
+
+    def files():
+        return {os.path.join(d, n): os.stat(os.path.join(d, n)).st_mtime_ns
+                for d, _, names in os.walk(f"{scratch}/first") for n in names}
+
+    before = files()
+    state = apply_batch(spark, feeds.where(F.col("seq") >= split), second_store, first)
+    assert files() == before
+    for table in ("bookings", "hotel_details", "quarantine", "guard_log"):
+        added = second_store.read(table)
+        assert added.where(F.col("seq") < split).isEmpty()
+        assert getattr(state, table).count() == first_store.read(table).count() + added.count()
+
+
 def test_interleaved_retier_keeps_batch_one_wallets(spark, scratch):
     feeds = read_feeds(spark, _dir())
     split = batches.median_booking_seq(feeds)

@@ -36,9 +36,7 @@ def test_trips_never_gain_providers(spark, folder):
 
 
 def test_model_is_sequential_within_a_trip():
-    # Two transports on one trip with providers 15 and 5 (both T only): the first
-    # moves to 5, which leaves the second without a candidate; no swap.
-    bookings = {32: (24, 15), 35: (24, 5)}
-    caps = {15: "T", 5: "T"}
-    final, _ = consolidate(bookings, caps, [(1, "T", 32), (2, "T", 35)])
-    assert final == {32: 5, 35: 5}
+    # Both providers of the trip offer transport only: the first booking moves to the
+    # second one's provider, which leaves the second without a candidate; no swap.
+    final, _ = consolidate({7: (1, 4), 8: (1, 6)}, {4: "T", 6: "T"}, [(1, "T", 7), (2, "T", 8)])
+    assert final == {7: 6, 8: 6}

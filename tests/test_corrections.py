@@ -23,7 +23,7 @@ def test_corrections_change_only_logged_values(spark, scratch):
             *[f"CAST({c} AS STRING) {c}" for c in before.__dict__[table].columns]).collect()} for s in (before, after))
         assert old.keys() == new.keys()
         changed = {(feed, k, c): (old[k][c], new[k][c]) for k in old for c in old[k].asDict()
-                   if c != "booked_year" and old[k][c] != new[k][c]}
+                   if c not in ("booked_year", "owner_id") and old[k][c] != new[k][c]}
         assert changed == {k: v for k, v in logged.items() if k[0] == feed}
     again, log_again = apply_corrections(before, loaded, store)
     assert rows_of_spark(log_again) == rows_of_spark(log)

@@ -1,33 +1,31 @@
-"""The travel agency's own scenarios, replayed batch by batch on a small seed.
+"""A small agency's bookings, loaded batch by batch.
 
 Names, e-mails and addresses are made up for the test.
 """
 
 import datetime as dt
-from dataclasses import replace
+from dataclasses import fields, replace
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from compare import rows_of_spark
 from wayfare.operators import loyalty
 from wayfare.plans import reports
-from wayfare.plans.load import apply_batch
+from wayfare.plans.load import apply_batch, merge_batches
 from wayfare.schema import FEED_BY_NAME
 from wayfare.sources.feeds import Feeds
 from wayfare.sources.store import TableStore
 
-TIER_OF = {0: "BASIC", 1: "PLUS", 2: "ELITE"}
-CAPS = {3: "A", 14: "A", 5: "T", 9: "T", 15: "T", 1: "AH", 8: "AH", 11: "AH", 6: "AT", 12: "AT",
-        2: "HT", 7: "HT", 13: "HT", 4: "AHT", 10: "AHT"}
-SEED_BOOKINGS = {  # trip: [(booking, year, price, provider, kind)]
-    21: [(21, 2022, 500, 2, "T"), (22, 2022, 800, 2, "H"), (23, 2022, 1200, 3, "A"), (24, 2022, 550, 2, "T")],
-    22: [(25, 2022, 850, 15, "T"), (26, 2022, 1300, 15, "T")],
-    23: [(27, 2022, 520, 13, "T"), (28, 2022, 780, 13, "H"), (29, 2022, 1250, 13, "H"),
-         (30, 2022, 480, 13, "H"), (31, 2022, 750, 13, "T")],
-    24: [(32, 2022, 1100, 15, "T"), (33, 2023, 600, 8, "H"), (34, 2023, 900, 8, "A"), (35, 2023, 1400, 5, "T")],
-    25: [(36, 2023, 75, 10, "T"), (37, 2023, 120, 10, "H"), (38, 2023, 90, 10, "A"), (39, 2023, 110, 10, "T")],
-}
+TIER_OF = {1: "BASIC", 2: "PLUS", 3: "ELITE", 4: "BASIC", 5: "PLUS", 6: "ELITE"}
+CAPS = {1: "AT", 2: "H", 3: "HT", 4: "A", 5: "AHT"}
+OWNER_OF = {10: 2, 11: 3, 12: 4}
+SEED_BOOKINGS = [  # booking, trip, year, price, provider, kind of its detail
+    (100, 10, 2021, 300, 1, "T"), (101, 10, 2021, 450, 3, "H"), (102, 10, 2022, 210, 4, "A"),
+    (103, 11, 2022, 1250, 5, "A"), (104, 11, 2022, 75, 5, "T"),
+    (105, 12, 2022, 640, 2, "H"), (106, 12, 2022, 99, 5, "A"),
+]
 
 
 class Batch:
@@ -46,6 +44,9 @@ class Batch:
     def tier(self, name, fee, pct):
         return self.add("tier_plans", name, fee, pct)
 
+    def tiers(self):
+        return self.tier("BASIC", "8", "1").tier("PLUS", "18", "4").tier("ELITE", "35", "8")
+
     def client(self, cid, tier, wallet="0.00"):
         return self.add("travellers", cid, f"Nom{cid}", f"Prenom{cid}", f"c{cid}@example.com",
                         "1980-01-01", "Ville", wallet, tier, "2020-01-01")
@@ -56,7 +57,7 @@ class Batch:
     def trip(self, tid, cid):
         return self.add("trips", tid, cid)
 
-    def booking(self, bid, price, trip, provider, when="1990-05-15 10:00:00"):
+    def booking(self, bid, price, trip, provider, when="1994-09-02 10:00:00"):
         return self.add("bookings", bid, when, price, 1, 0, trip, provider)
 
     def detail(self, kind, bid):
@@ -71,22 +72,19 @@ class Batch:
 
 
 def seed_batch():
-    b = Batch()
-    b.tier("BASIC", "10", "2").tier("PLUS", "20", "5").tier("ELITE", "30", "10")
-    for c in range(1, 16):
-        b.client(c, TIER_OF[(c - 1) % 3])
-    for p in range(1, 16):
-        b.provider(p, CAPS[p])
-    for t in range(21, 26):
-        b.trip(t, t - 20)
-    for t, rows in SEED_BOOKINGS.items():
-        for bid, year, price, prov, _ in rows:
-            b.booking(bid, str(price), t, prov, f"{year}-03-01 09:00:00")
-    every = [r for rows in SEED_BOOKINGS.values() for r in rows]
+    b = Batch().tiers()
+    for c, tier in TIER_OF.items():
+        b.client(c, tier)
+    for p, code in CAPS.items():
+        b.provider(p, code)
+    for t, owner in OWNER_OF.items():
+        b.trip(t, owner)
+    for bid, trip, year, price, provider, _ in SEED_BOOKINGS:
+        b.booking(bid, str(price), trip, provider, f"{year}-03-01 09:00:00")
     for kind in ("T", "H", "A"):
-        for bid, _, _, _, k in sorted(every):
-            if k == kind:
-                b.detail(kind, bid)
+        for row in SEED_BOOKINGS:
+            if row[-1] == kind:
+                b.detail(kind, row[0])
     return b
 
 
@@ -118,78 +116,71 @@ def test_seed_loads_without_rejections(seeded):
     assert seeded.state.quarantine.count() == 0
 
 
-def test_seed_consolidation_moves_only_booking_32(seeded):
+def test_seed_consolidation_moves(seeded):
     moves = {r.booking_id: (r.from_provider, r.to_provider)
              for r in reports.consolidation_moves(seeded.state).collect()}
-    assert moves == {32: (15, 5)}
+    assert moves == {100: (1, 3), 105: (2, 5)}
 
 
 def test_seed_cashback(seeded):
-    w = seeded.wallets()
-    assert [w[c] for c in range(1, 6)] == [Decimal(x) for x in ("61.00", "107.50", "378.00", "80.00", "19.75")]
-    assert all(w[c] == Decimal("0.00") for c in range(6, 16))
+    none = Decimal("0.00")
+    assert seeded.wallets() == {1: none, 2: Decimal("38.40"), 3: Decimal("106.00"), 4: Decimal("7.39"),
+                                5: none, 6: none}
 
 
 def test_seed_reports(seeded):
     s = seeded.state
-    assert {r.tier: r.n_clients for r in reports.clients_per_tier(s).collect()} == {"BASIC": 5, "PLUS": 5, "ELITE": 5}
-    assert sorted(r.client_id for r in reports.clients_with_all_services(s).collect()) == [1, 4, 5]
+    assert {r.tier: r.n_clients for r in reports.clients_per_tier(s).collect()} == {"BASIC": 2, "PLUS": 2, "ELITE": 2}
+    assert [r.client_id for r in reports.clients_with_all_services(s).collect()] == [2]
     assert reports.clients_with_every_activity(s).count() == 0
     assert {r.year: r.revenue for r in reports.revenue_by_year(s).collect()} == \
-        {2022: Decimal("10080.00"), 2023: Decimal("3295.00")}
+        {2021: Decimal("750.00"), 2022: Decimal("2274.00")}
     assert {(r.provider_id, r.n_bookings, r.revenue) for r in reports.provider_revenue(s).collect()} == {
-        (2, 3, Decimal("1850.00")), (3, 1, Decimal("1200.00")), (5, 2, Decimal("2500.00")),
-        (8, 2, Decimal("1500.00")), (10, 4, Decimal("395.00")), (13, 5, Decimal("3780.00")),
-        (15, 2, Decimal("2150.00"))}
+        (3, 2, Decimal("750.00")), (4, 1, Decimal("210.00")), (5, 4, Decimal("2064.00"))}
     top = reports.top_wallet_in_tier(s).collect()
-    assert [(r.last_name, r.wallet) for r in top] == [("Nom3", Decimal("378.00"))]
-    assert sorted(r.booking_id for r in reports.activity_bookings_with_client(s).collect()) == [23, 34, 38]
+    assert [(r.last_name, r.wallet) for r in top] == [("Nom3", Decimal("106.00"))]
     names = {r.booking_id: r.client_name for r in reports.activity_bookings_with_client(s).collect()}
-    assert names == {23: "Nom1 Prenom1", 34: "Nom4 Prenom4", 38: "Nom5 Prenom5"}
+    assert names == {102: "Nom2 Prenom2", 103: "Nom3 Prenom3", 106: "Nom4 Prenom4"}
     assert [(r.client_id, r.total_spend) for r in reports.client_total_spend(s).collect()] == [
-        (4, Decimal("4000.00")), (3, Decimal("3780.00")), (1, Decimal("3050.00")),
-        (2, Decimal("2150.00")), (5, Decimal("395.00"))]
+        (3, Decimal("1325.00")), (2, Decimal("960.00")), (4, Decimal("739.00"))]
 
 
-def test_scenarios_in_order(seeded, spark):
+def test_batches_on_top_of_each_other(seeded, spark, scratch):
     run = seeded
-    # 1: consolidation on a new trip of client 5.
-    b = Batch().trip(1, 5).booking(1, "500", 1, 5).booking(2, "150", 1, 2).booking(3, "50", 1, 3)
-    b.detail("T", 1).detail("H", 2).detail("A", 3)
-    run.apply(b)
+    # A new booking moves to a provider of its trip; a new detail moves an earlier booking.
+    run.apply(Batch().booking(110, "125", 11, 1).booking(111, "60", 12, 1).detail("T", 110).detail("A", 106))
     p = run.providers()
-    assert (p[1], p[2], p[3]) == (2, 2, 3)
-    assert run.wallets()[5] == Decimal("54.75")
-    # 2 and 3: BASIC and ELITE cashback; 4: the cap.
-    run.apply(Batch().trip(2, 10).booking(4, "100", 2, 5).booking(5, "46", 2, 2).booking(6, "833", 2, 3))
-    assert run.wallets()[10] == Decimal("19.58")
-    run.apply(Batch().trip(3, 9).booking(7, "784", 3, 5).booking(8, "478", 3, 2).booking(9, "456", 3, 3))
-    assert run.wallets()[9] == Decimal("171.80")
-    run.apply(Batch().booking(16, "999999", 3, 3))
-    assert run.wallets()[9] == Decimal("999.99")
-    # 5: capabilities of the first three providers.
+    assert (p[110], p[111], p[106]) == (5, 1, 1)
+    w = run.wallets()
+    assert (w[2], w[3], w[4]) == (Decimal("38.40"), Decimal("116.00"), Decimal("7.99"))
+    # The cap.
+    run.apply(Batch().trip(13, 6).booking(112, "20000", 13, 1))
+    assert run.wallets()[6] == Decimal("999.99")
     first = reports.first_providers_capabilities(run.state).collect()
-    assert [r.capabilities for r in first] == ["AH", "HT", "A"]
-    # 6: re-tiering as of late 2023 makes everyone BASIC.
+    assert [r.capabilities for r in first] == ["AT", "H", "HT"]
+    # Nobody has spent anything in 2023, so re-tiering makes everyone BASIC.
     as_of = dt.date(2023, 12, 1)
     s = run.state
     run.state = replace(s, clients=loyalty.retier_clients(s.clients, s.trips, s.bookings, as_of))
     assert {r.tier for r in run.state.clients.collect()} == {"BASIC"}
-    # 7: new bookings earn 2%; re-tiering then promotes clients 14 and 11.
-    b = Batch().trip(10, 14).trip(11, 11)
-    for bid, price, prov, trip in ((10, "4000", 7, 10), (11, "4000", 8, 10), (12, "4000", 10, 10),
-                                   (13, "2000", 7, 11), (14, "3000", 8, 11), (15, "400", 10, 11)):
-        b.booking(bid, price, trip, prov, "2023-05-15 12:00:00")
-    run.apply(b)
-    s = run.state
-    retiered = {r.client_id: r for r in loyalty.retier_clients(s.clients, s.trips, s.bookings, as_of).collect()}
-    assert (retiered[14].tier, retiered[14].wallet) == ("ELITE", Decimal("240.00"))
-    assert (retiered[11].tier, retiered[11].wallet) == ("PLUS", Decimal("108.00"))
-    assert {c for c, r in retiered.items() if r.tier != "BASIC"} == {11, 14}
+    # Merging the batches changes nothing, and later ones go on from there.
+    merged = merge_batches(run.state, TableStore(spark, f"{scratch}/merged"))
+    for f in fields(merged):
+        assert rows_of_spark(getattr(merged, f.name)) == rows_of_spark(getattr(run.state, f.name)), f.name
+    run.state = merged
+    # New bookings earn the BASIC rate; re-tiering then promotes their owners.
+    b = Batch().trip(14, 5).trip(15, 1)
+    for bid, price, trip in ((113, "7000", 14), (114, "3500", 14), (115, "5200", 15)):
+        b.booking(bid, price, trip, 2, "2023-06-20 12:00:00")
+    s = run.apply(b)
+    retiered = {r.client_id: (r.tier, r.wallet)
+                for r in loyalty.retier_clients(s.clients, s.trips, s.bookings, as_of).collect()}
+    assert {c: r for c, r in retiered.items() if r[0] != "BASIC"} == \
+        {5: ("ELITE", Decimal("105.00")), 1: ("PLUS", Decimal("52.00"))}
 
 
 def _one_client(tier="BASIC", wallet="0.00", caps=None):
-    b = Batch().tier("BASIC", "10", "2").tier("PLUS", "20", "5").tier("ELITE", "30", "10")
+    b = Batch().tiers()
     b.client(1, tier, wallet)
     for pid, code in (caps or {1: "AHT"}).items():
         b.provider(pid, code)
@@ -199,7 +190,7 @@ def _one_client(tier="BASIC", wallet="0.00", caps=None):
 def test_rounding_happens_per_booking(spark, scratch):
     b = _one_client()
     for i in range(3):
-        b.booking(200 + i, "0.25", 100, 1)
+        b.booking(200 + i, "0.50", 100, 1)
     run = Run(spark, scratch)
     run.apply(b)
     assert run.wallets()[1] == Decimal("0.03")
@@ -207,7 +198,7 @@ def test_rounding_happens_per_booking(spark, scratch):
 
 def test_rounding_into_overflow_caps(spark, scratch):
     run = Run(spark, scratch)
-    run.apply(_one_client("ELITE", "999.00").booking(200, "9.95", 100, 1))
+    run.apply(_one_client("ELITE", "999.00").booking(200, "12.44", 100, 1))
     assert run.wallets()[1] == Decimal("999.99")
 
 

@@ -19,7 +19,7 @@ from wayfare.operators import loyalty
 from wayfare.operators.providers import capability_guard as guard_pass
 from wayfare.operators.providers import provider_capabilities as capabilities_of
 from wayfare.plans import batches, catalog, corrections, quality, reports
-from wayfare.plans.load import LoadedState, apply_batch
+from wayfare.plans.load import LoadedState, apply_batch, bookings_as_loaded, clients_as_loaded
 from wayfare.schema import TRAVELLERS
 from wayfare.sources.feeds import feeds_version, read_feeds
 from wayfare.sources.store import TableStore, work_root
@@ -79,7 +79,7 @@ def load_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted clients as loaded, wallets before any cashback."""
-    return _loaded_store(spark, data_dir).read("clients_loaded") \
+    return clients_as_loaded(_loaded_store(spark, data_dir)) \
         .select(*TRAVELLERS.typed_schema.fieldNames())
 
 
@@ -162,9 +162,8 @@ def cashback_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
 def wallet_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted booking, its cashback credit and the owner's wallet right after it, in seq order."""
     store = _loaded_store(spark, data_dir)
-    state = LoadedState.read(store)
-    credits = loyalty.owner_credits(state.bookings, state.trips, state.clients, state.tiers)
-    return loyalty.wallet_ledger(credits, store.read("clients_loaded"))
+    credits = reports.owned_bookings(LoadedState.read(store)).select("booking_id", "seq", "client_id", "credit")
+    return loyalty.wallet_ledger(credits, clients_as_loaded(store))
 
 
 def tier_reassignment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -204,7 +203,7 @@ def capability_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = store.read("checked_details")
     no_provider = (F.col("rule") == "lookup") & (F.col("lookup_reason") == "no provider")
     d = checked.where(F.col("rule").isNull() | no_provider).select("seq", "kind", "booking_id")
-    return guard_pass(d, store.read("bookings_loaded"), store.read("providers"))
+    return guard_pass(d, bookings_as_loaded(store), store.read("providers"))
 
 
 def provider_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:

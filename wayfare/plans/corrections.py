@@ -58,7 +58,9 @@ def apply_corrections(state: LoadedState, loaded: TableStore, store: TableStore)
             rows = rows.withColumns({c: F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c))
                                      for c in spec.typed_schema.fieldNames() if c != spec.key})
             if by:
-                rows = rows.withColumn("booked_year", F.year("booked_at"))
+                owners = tables["trips"].select("trip_id", F.col("client_id").alias("owner_id"))
+                rows = rows.drop("owner_id").join(owners, "trip_id", "left") \
+                    .withColumn("booked_year", F.year("booked_at"))
             store.write(spec.table, rows.select(*schema.fieldNames()), partition_by=by)
         tables[spec.table] = store.read(spec.table, schema)
         logs.append(store.read(f"corrected_{spec.table}").select(

@@ -12,20 +12,24 @@ A batch is applied in the order parents, bookings, details:
 Every message ends either in a typed table or in the quarantine with the first
 rule it broke. Each step is written to a :class:`TableStore` and read back, which
 cuts the lineage and lets a stopped run resume; the store is marked published
-only when every table is complete. ``apply_batch`` takes the state a previous
-batch left, so the same code serves one whole load, incremental loads and
-streaming micro-batches.
+only when every table is complete.
+
+``apply_batch`` takes the state earlier batches left and writes only what is new:
+the batch's own rows, plus the wallets and providers it changed in earlier ones. What
+a batch writes thus follows its own size, not the history's. Each batch adds a
+union and two joins to the state's plan, so a long chain is merged now and then with
+:func:`merge_batches`.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wayfare.operators.loyalty import credit, credit_wallets
+from wayfare.operators.loyalty import MONEY8, credit, credit_wallets
 from wayfare.operators.providers import provider_consolidation
 from wayfare.operators.rules import claim_keys, conform, first_rule, key_set, quarantine_rows
 from wayfare.schema import (BOOKINGS, DETAIL_SPECS, FEEDS, PROVIDERS, QUARANTINE_SCHEMA, TIER_PLANS,
@@ -45,15 +49,16 @@ def _detail_schema(spec: FeedSpec) -> T.StructType:
 
 
 # Schemas of the tables a loaded state keeps. Each row keeps the seq of the
-# message it came from; bookings also keep the provider they were booked with,
-# and their booking year, by which the table is partitioned.
+# message it came from; bookings also keep the provider they were booked with, their
+# trip's owner, the cashback they earned, and their booking year, by which the table is
+# partitioned.
 STATE_SCHEMAS = {
     "tiers": _with_seq(TIER_PLANS.typed_schema, ("seq", L)),
     "providers": _with_seq(PROVIDERS.typed_schema, ("seq", L)),
     "clients": _with_seq(TRAVELLERS.typed_schema, ("seq", L)),
     "trips": _with_seq(TRIPS.typed_schema, ("seq", L)),
     "bookings": _with_seq(BOOKINGS.typed_schema, ("seq", L), ("booked_provider_id", L),
-                          ("booked_year", T.IntegerType())),
+                          ("owner_id", L), ("credit", MONEY8), ("booked_year", T.IntegerType())),
     "activity_details": _detail_schema(DETAIL_SPECS["A"]),
     "hotel_details": _detail_schema(DETAIL_SPECS["H"]),
     "transport_details": _detail_schema(DETAIL_SPECS["T"]),
@@ -95,8 +100,15 @@ class LoadedState:
         return cls(**{n: spark.createDataFrame([], s) for n, s in STATE_SCHEMAS.items()})
 
     @classmethod
-    def read(cls, store: TableStore) -> "LoadedState":
-        return cls(**{f.name: store.read(f.name, STATE_SCHEMAS[f.name]) for f in fields(cls)})
+    def read(cls, store: TableStore, before: "LoadedState | None" = None) -> "LoadedState":
+        """The state after the batch of ``store``, which was applied to ``before``."""
+        own = cls(**{f.name: store.read(f.name, STATE_SCHEMAS[f.name]) for f in fields(cls)})
+        if before is None:
+            return own
+        before = replace(before,
+                         clients=_changed(before.clients, store.read("credited_clients"), "client_id", "wallet"),
+                         bookings=_changed(before.bookings, store.read("moved_bookings"), "booking_id", "provider_id"))
+        return cls(**{f.name: getattr(before, f.name).unionByName(getattr(own, f.name)) for f in fields(cls)})
 
     def details(self) -> DataFrame:
         """Accepted details of every kind: seq, kind, booking_id."""
@@ -110,6 +122,23 @@ def _accepted(checked: DataFrame, spec: FeedSpec) -> DataFrame:
         .select(*[c.name for c in spec.typed_schema.fields], "seq")
 
 
+def _changed(table: DataFrame, changes: DataFrame, key: str, column: str) -> DataFrame:
+    """``table`` with the values of ``changes`` (key, column), which may be NULL, in place of its own."""
+    new = changes.select(key, F.struct(column).alias("_new"))
+    value = F.when(F.col("_new").isNotNull(), F.col(f"_new.{column}")).otherwise(F.col(column))
+    return table.join(new, key, "left").withColumn(column, value).select(*table.columns)
+
+
+def clients_as_loaded(store: TableStore) -> DataFrame:
+    """The clients that the batch of ``store`` accepted, before any cashback."""
+    return _accepted(store.read("checked_travellers"), TRAVELLERS)
+
+
+def bookings_as_loaded(store: TableStore) -> DataFrame:
+    """The bookings that the batch of ``store`` accepted, with the providers they were booked with."""
+    return _accepted(store.read("checked_bookings"), BOOKINGS)
+
+
 # ---------------------------------------------------------------- parents
 
 def check_tier_plans(rows: DataFrame, stored: DataFrame, with_failures: bool = False) -> DataFrame:
@@ -169,15 +198,16 @@ def check_bookings(rows: DataFrame, trips: DataFrame, providers: DataFrame, clie
     return claim_keys(c, "booking_id", stored) if claim else c
 
 
-def booking_credits(checked: DataFrame, tiers: DataFrame) -> DataFrame:
-    """booking_id, seq, client_id and credit of each newly accepted booking.
+def accepted_bookings(checked: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The newly accepted bookings as the bookings table keeps them, each with its owner and credit.
 
     Uses the owner and tier the lookups found; the tier table is at most three rows.
     """
     rate = F.broadcast(tiers.select(F.col("tier").alias("owner_tier"), F.col("cashback_pct").alias("rate")))
     return checked.where(F.col("rule").isNull()).join(rate, "owner_tier", "left") \
-        .select("booking_id", "seq", F.col("owner_id").alias("client_id"),
-                credit(F.col("price"), F.col("rate")).alias("credit"))
+        .withColumns({"booked_provider_id": F.col("provider_id"), "booked_year": F.year("booked_at"),
+                      "credit": credit(F.col("price"), F.col("rate"))}) \
+        .select(*STATE_SCHEMAS["bookings"].fieldNames())
 
 
 # ---------------------------------------------------------------- details
@@ -212,51 +242,49 @@ def check_details(conformed: dict[str, DataFrame], bookings: DataFrame) -> DataF
 
 def apply_batch(spark: SparkSession, feeds: Feeds, store: TableStore,
                 state: LoadedState | None = None) -> LoadedState:
-    """Apply one batch of messages to ``state`` (empty by default) and publish the result.
+    """Apply one batch of messages to ``state`` (empty by default) and publish what it adds.
 
-    A key already stored blocks a new message with that key; wallets and
-    providers of stored rows are updated in place; consolidation sees the
-    bookings of every batch so far.
+    A key already stored blocks a new message with that key; consolidation sees the
+    bookings of every batch so far. Files of earlier batches stay as they are: credits
+    of their clients and moves of their bookings are written as changes.
     """
     if store.published:
-        return LoadedState.read(store)
-    state = state or LoadedState.empty(spark)
+        return LoadedState.read(store, state)
+    held = state or LoadedState.empty(spark)
     w = store.write
 
-    ct = w("checked_tier_plans", check_tier_plans(feeds.tier_plans, state.tiers))
-    tiers = w("tiers", state.tiers.unionByName(_accepted(ct, TIER_PLANS)))
-    cp = w("checked_providers", check_providers(feeds.providers, state.providers))
-    providers = w("providers", state.providers.unionByName(_accepted(cp, PROVIDERS)))
-    cc = w("checked_travellers", check_travellers(feeds.travellers, tiers, state.clients))
-    clients_loaded = w("clients_loaded", state.clients.unionByName(_accepted(cc, TRAVELLERS)))
-    cr = w("checked_trips", check_trips(feeds.trips, clients_loaded, state.trips))
-    trips = w("trips", state.trips.unionByName(_accepted(cr, TRIPS)))
-
-    cb = w("checked_bookings", check_bookings(feeds.bookings, trips, providers, clients_loaded, state.bookings))
-    new_bookings = _accepted(cb, BOOKINGS).withColumn("booked_provider_id", F.col("provider_id")) \
-        .withColumn("booked_year", F.year("booked_at"))
-    bookings_loaded = w("bookings_loaded", state.bookings.unionByName(new_bookings), partition_by=BY_YEAR)
-    clients = w("clients", credit_wallets(clients_loaded, booking_credits(cb, tiers)))
+    ct = w("checked_tier_plans", check_tier_plans(feeds.tier_plans, held.tiers))
+    tiers = held.tiers.unionByName(w("tiers", _accepted(ct, TIER_PLANS)))
+    cp = w("checked_providers", check_providers(feeds.providers, held.providers))
+    providers = held.providers.unionByName(w("providers", _accepted(cp, PROVIDERS)))
+    cc = w("checked_travellers", check_travellers(feeds.travellers, tiers, held.clients))
+    new_clients = _accepted(cc, TRAVELLERS)
+    clients = held.clients.unionByName(new_clients)
+    cr = w("checked_trips", check_trips(feeds.trips, clients, held.trips))
+    trips = held.trips.unionByName(w("trips", _accepted(cr, TRIPS)))
+
+    cb = w("checked_bookings", check_bookings(feeds.bookings, trips, providers, clients, held.bookings))
+    new_bookings = accepted_bookings(cb, tiers)
+    bookings = held.bookings.unionByName(new_bookings)
+    credits = new_bookings.select(F.col("owner_id").alias("client_id"), "credit")
+    w("clients", credit_wallets(new_clients, credits))
 
     conformed = conform_details(feeds)
-    cd = w("checked_details", check_details(conformed, bookings_loaded))
+    cd = w("checked_details", check_details(conformed, bookings))
     survivors = cd.where(F.col("rule").isNull()).select("seq", "kind", "booking_id")
-    checks, moves = provider_consolidation(survivors, bookings_loaded, providers, materialize=w)
-    guard = w("guard_checks", checks)
-    moves = w("moves", moves)
-    bookings = w("bookings", bookings_loaded.join(
-        moves.withColumnRenamed("provider_id", "_moved"), "booking_id", "left")
-        .withColumn("provider_id", F.coalesce("_moved", "provider_id"))
-        .select(*STATE_SCHEMAS["bookings"].fieldNames()), partition_by=BY_YEAR)
+    checks, moves = provider_consolidation(survivors, bookings, providers, materialize=w)
+    guard = w("guard_log", checks)
+    w("bookings", _changed(new_bookings, moves, "booking_id", "provider_id"), partition_by=BY_YEAR)
+    if state is not None:
+        w("credited_clients", credit_wallets(held.clients.join(credits, "client_id", "left_semi"), credits)
+          .select("client_id", "wallet"))
+        w("moved_bookings", moves.join(new_bookings, "booking_id", "left_anti"))
 
     accepted_seq = guard.where(F.col("accepted")).select("seq", "kind")
-    details = {}
     for k, table in DETAIL_TABLES.items():
-        spec = DETAIL_SPECS[k]
-        fresh = conformed[k].where(F.col("rule").isNull()) \
-            .join(accepted_seq.where(F.col("kind") == k).select("seq"), "seq", "left_semi") \
-            .select(*STATE_SCHEMAS[table].fieldNames())
-        details[table] = w(table, getattr(state, table).unionByName(fresh))
+        w(table, conformed[k].where(F.col("rule").isNull())
+          .join(accepted_seq.where(F.col("kind") == k).select("seq"), "seq", "left_semi")
+          .select(*STATE_SCHEMAS[table].fieldNames()))
 
     rejected = [quarantine_rows(ct, "tier_plans"), quarantine_rows(cp, "providers"),
                 quarantine_rows(cc, "travellers"), quarantine_rows(cr, "trips"),
@@ -270,9 +298,7 @@ def apply_batch(spark: SparkSession, feeds: Feeds, store: TableStore,
     batch_quarantine = rejected[0]
     for r in rejected[1:]:
         batch_quarantine = batch_quarantine.unionByName(r)
-    bq = w("batch_quarantine", batch_quarantine)
-    quarantine = w("quarantine", state.quarantine.unionByName(bq))
-    guard_log = w("guard_log", state.guard_log.unionByName(guard))
+    bq = w("quarantine", batch_quarantine)
 
     counts = [store.read(f"checked_{f}").select(F.lit(f).alias("table_name"), "seq")
               for f in ("tier_plans", "providers", "travellers", "trips", "bookings")]
@@ -292,5 +318,13 @@ def apply_batch(spark: SparkSession, feeds: Feeds, store: TableStore,
     w("load_report", report)
 
     store.publish()
-    return LoadedState(tiers=tiers, providers=providers, clients=clients, trips=trips,
-                       bookings=bookings, quarantine=quarantine, guard_log=guard_log, **details)
+    return LoadedState.read(store, state)
+
+
+def merge_batches(state: LoadedState, store: TableStore) -> LoadedState:
+    """Write the tables of several batches as one store, from which later batches go on."""
+    if not store.published:
+        for f in fields(state):
+            store.write(f.name, getattr(state, f.name), partition_by=BY_YEAR if f.name == "bookings" else ())
+        store.publish()
+    return LoadedState.read(store)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wayfare.operators import loyalty
 from wayfare.operators.loyalty import MONEY5
 from wayfare.plans.load import LoadedState
 from wayfare.schema import WALLET_CAP
@@ -29,14 +28,12 @@ def _revenue(col: str = "price"):
 
 def owned_bookings(state: LoadedState) -> DataFrame:
     """Accepted bookings with their trip owner's client_id."""
-    return state.bookings.join(state.trips.select("trip_id", "client_id"), "trip_id")
+    return state.bookings.withColumnRenamed("owner_id", "client_id")
 
 
 def owned_details(state: LoadedState) -> DataFrame:
     """Accepted details (seq, kind, booking_id) with trip_id and owner client_id."""
-    b = state.bookings.select("booking_id", "trip_id")
-    return state.details().join(b, "booking_id") \
-        .join(state.trips.select("trip_id", "client_id"), "trip_id")
+    return state.details().join(owned_bookings(state).select("booking_id", "trip_id", "client_id"), "booking_id")
 
 
 def booking_kinds(state: LoadedState) -> DataFrame:
@@ -407,9 +404,7 @@ def cashback_by_month(state: LoadedState) -> DataFrame:
     Shows how the wallet liability grows; a credit is unknown when the price or
     the owner's rate is.
     """
-    credits = loyalty.owner_credits(state.bookings, state.trips, state.clients, state.tiers)
-    months = state.bookings.select("booking_id", F.trunc(F.to_date("booked_at"), "month").alias("month"))
-    return credits.join(months, "booking_id").groupBy("month").agg(
+    return state.bookings.groupBy(F.trunc(F.to_date("booked_at"), "month").alias("month")).agg(
         F.count("*").alias("n_bookings"),
         F.sum("credit").cast(SPEND).alias("credited"),
         F.count(F.when(F.col("credit").isNull(), 1)).alias("n_unknown"))

@@ -79,12 +79,14 @@ class TableStore:
 
         With ``resume``, a table that a previous attempt finished is reused.
         ``partition_by`` lays the table out in one folder per value of those
-        columns, so filters on them skip whole folders.
+        columns, so filters on them skip whole folders. Rows are brought together by
+        them first, so that a folder gets few files, and a large one several tasks.
         """
         if not (resume and self.has(name)):
-            w = df.write.mode("overwrite")
             if partition_by:
-                w = w.partitionBy(*partition_by)
+                w = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+            else:
+                w = df.write.mode("overwrite")
             w.parquet(self.path(name))
         return self.read(name, df.schema if partition_by else None)
 
