@@ -27,6 +27,18 @@ def test_matches_a_scan_of_all_windows(spark, docs):
         assert got == _expected(documents(), least)
 
 
+def test_near_copies_cut_and_edited_at_different_words(spark):
+    rnd, rows = random.Random(4), []
+    for group in range(60):
+        words = [f"w{group}x{i}" for i in range(21)]
+        rows += [words[:13], words[8:], words, words[4:17]]  # the third joins what the first two have
+        for _ in range(3):
+            rows.append([w + "!" * (rnd.random() < 0.05) for w in words])
+    rows = [(i, " ".join(words)) for i, words in enumerate(rows)]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.kept.split(), r.n_words, r.n_removed) for r in got} == _expected(rows, 13)
+
+
 def test_automaton_finds_maximal_spans():
     rnd = random.Random(2)
     for _ in range(200):

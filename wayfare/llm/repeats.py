@@ -71,6 +71,14 @@ class SuffixAutomaton:
                 self.link[new] = self._reached(state, word)
             last = new
 
+    def holds(self, words: list[bytes]) -> bool:
+        """Whether one of the texts added so far has all of ``words`` in a row."""
+        state = 0
+        for word in words:
+            if (state := self.next[state].get(word)) is None:
+                return False
+        return True
+
     def spans(self, words: list[bytes], least: int) -> list[tuple[int, int]]:
         """Maximal spans of ``words`` covered by known sequences of at least ``least`` words."""
         state, matched, found = 0, 0, []
@@ -154,7 +162,8 @@ def repeated_spans(docs: DataFrame, least: int, key: str, text: str) -> DataFram
                 words = passage.split(b" ")
                 spans = known.spans(words, least)
                 rows += [(k, start + s, start + e) for s, e in spans]
-                if spans != [(0, len(words))]:
+                # Several matches can cover a passage and still leave windows across their seams unknown.
+                if spans != [(0, len(words))] or not known.holds(words):
                     waiting.append(words)
             yield pd.DataFrame(rows, columns=["key", "start", "end"])
 
