@@ -18,6 +18,16 @@ def test_replies_are_linked_and_unquoted(spark):
         (2, 1): (None, 1, 0, "Another group"), (None, 1): (None, 1, 0, "x"), (1, None): (None, None, 0, "Yes.")}
 
 
+def test_quotes_of_parts(spark):
+    # Made-up mails; Bo signs each of theirs.
+    mails = [(1, 0, "Hello,\nThe train is late.\n\nBo\nSales\nRoom 4"), (1, 1, "Hello,\nlunch is at noon,\nin the hall.\n\nBring cups.\n\nBo\nSales\nRoom 4"),
+             (1, 2, "> lunch is at noon, in\n> the hall.\nI will come."), (1, 3, "> Bring cups.\n>\n> Bo\n> Sales\n> Room 4\nHow many?"),
+             (1, 4, "> Hello,\n> The train is late.\nBy how much?\n> Bo\nRegards"), (1, 5, "> How many?\nTen.\n>> Bring cups.\nPaper ones."),
+             (1, 6, "The train is late.\nin the hall."), (1, 7, "> The train is late.\n> in the hall.\nReally?")]
+    got = reply_threads(spark.createDataFrame([(g, t, "", x) for g, t, x in mails], SCHEMA)).collect()
+    assert {r.turn: r.replies_to for r in got} == {0: None, 1: None, 2: 1, 3: 1, 4: 0, 5: 3, 6: None, 7: 6}
+
+
 def test_long_chain_and_no_mails(spark):
     mails = [(1, i, "", f"> word{i - 1}\nword{i}") for i in range(40)]
     rows = reply_threads(spark.createDataFrame(mails, SCHEMA)).collect()

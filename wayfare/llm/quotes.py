@@ -1,9 +1,10 @@
 """Conversations rebuilt from messages that quote each other.
 
 Mail and forum exports hold messages whose lines repeat earlier ones behind ``>``
-marks, one for each level. A quoted passage is the text of the message it answers,
-so hashing it and joining the hash to those of all messages' own passages tells what
-each message replies to.
+marks, one for each level. A quote repeats the message it answers, often only in part:
+people trim it and write between its lines. So passages are hashed as a whole and by
+paragraphs, lines and pairs of lines, and joining the hashes of quotes to those of all
+messages' own words tells what each message replies to.
 
 Only DataFrame functions are used.
 """
@@ -28,19 +29,32 @@ def passages(text: Column) -> Column:
         F.length(F.regexp_extract(run, "^>*", 0)).alias("level"), F.regexp_replace(run, "(?md)^>+ ?", "").alias("body")))
 
 
-def passage_hash(body: Column) -> Column:
-    """A hash of a passage that ignores case, white space and how its lines were broken."""
-    plain = F.lower(F.trim(F.regexp_replace(body, r"\s+", " ")))
-    return F.when(plain != "", F.md5(plain.cast("binary")))
+def part_hashes(passages: DataFrame) -> DataFrame:
+    """``passages`` with, instead of ``body``, a row for the ``hash`` of each part of it.
+
+    Parts are the whole body, its paragraphs, its lines and any two lines in a row. Case,
+    white space and, but for single lines, how lines were broken make no difference.
+    """
+    others = [c for c in passages.columns if c != "body"]
+    spaced = F.regexp_replace(F.regexp_replace("body", r"[^\S\n]+", " "), r" ?\n ?", "\n")
+    lines = F.filter(F.split("plain", "\n"), lambda x: x != "")
+    paragraphs = F.transform(F.split("plain", r"\n{2,}"), lambda x: F.translate(x, "\n", " "))
+    pairs = F.zip_with("lines", F.slice("lines", F.lit(2), F.size("lines")), lambda x, y: F.concat(x, F.lit(" "), y))
+    parts = F.concat(F.array(F.array_join("lines", " ")), "paragraphs", "lines", F.filter(pairs, lambda x: x.isNotNull()))
+    return passages.select(*others, F.lower(F.trim(F.regexp_replace(spaced, r"^\n+|\n+$", ""))).alias("plain")).where("plain != ''") \
+        .select(*others, lines.alias("lines"), paragraphs.alias("paragraphs")) \
+        .select(*others, F.explode(F.array_distinct(F.transform(parts, lambda x: F.xxhash64(x)))).alias("hash"))
 
 
 def reply_threads(messages: DataFrame, group: str = "conv_id", order: str = "turn", text: str = "text") -> DataFrame:
     """``messages`` without their quotes, each with the message it answers.
 
-    Within one ``group`` (a mailbox, list or subject) a quoted passage is looked for
-    in the own words of earlier messages, by ``order``; of equal ones the first is
-    meant. A message answers the least deeply quoted message it holds and, among
-    those, the latest. Added columns: ``replies_to`` (the ``order`` of the answered
+    Within one ``group`` (a mailbox, list or subject) the parts of a quote are looked
+    for in the own words of earlier messages, by ``order``; of equal ones the first is
+    meant. A message answers the least deeply quoted message it holds. Where parts of
+    such a quote stand in different messages, those that the fewest messages have
+    decide, as greetings and signatures recur; then the most parts, then the latest
+    message. Added columns: ``replies_to`` (the ``order`` of the answered
     message, null if there is none), ``thread`` (that of the first message of the
     thread), ``depth`` (replies before this one) and ``own_text``. Sorted by
     ``group``, ``thread``, ``depth`` and ``order``, a thread reads from each message
@@ -52,11 +66,12 @@ def reply_threads(messages: DataFrame, group: str = "conv_id", order: str = "tur
     """
     spark, folder = messages.sparkSession, new_folder(messages.sparkSession, "threads")
     parts = messages.where(F.col(group).isNotNull() & F.col(order).isNotNull()) \
-        .select(F.col(group).alias("group"), F.col(order).alias("at"), F.inline(passages(F.col(text)))) \
-        .select("group", "at", "level", passage_hash(F.col("body")).alias("hash")).where("hash is not null")
-    own = parts.where("level = 0").groupBy("group", "hash").agg(F.min("at").alias("source"))
+        .select(F.col(group).alias("group"), F.col(order).alias("at"), F.inline(passages(F.col(text))))
+    parts = part_hashes(parts).distinct()
+    own = parts.where("level = 0").groupBy("group", "hash").agg(F.min("at").alias("source"), F.count("*").alias("holders"))
     answered = parts.where("level > 0").join(own, ["group", "hash"]).where("source < at") \
-        .groupBy("group", "at").agg(F.max(F.struct(-F.col("level"), "source"))["source"].alias("source"))
+        .groupBy("group", "at", "level", "holders", "source").agg(F.count("*").alias("parts")) \
+        .groupBy("group", "at").agg(F.max(F.struct(-F.col("level"), -F.col("holders"), "parts", "source"))["source"].alias("source"))
 
     # Each message looks at what the message above it has found, so every round doubles the
     # distance. Messages whose thread is known rest.
