@@ -30,6 +30,12 @@ def test_what_recurs_on_a_host_is_deleted(spark):
     assert _texts(spark, pages) == [f"Story {i}" for i in range(8)] + ["Call us now\n\nStory 9"]
 
 
+def test_a_box_on_few_pages_of_a_large_host_is_deleted(spark):
+    pages = [("https://a.example/%d" % i, f"<div><div><p>Call us now</p></div><div><p>Story {i}</p></div></div>" if i < 6 else f"<p>Story {i}</p>")
+             for i in range(100)]
+    assert _texts(spark, pages) == [f"Story {i}" for i in range(100)]
+
+
 def test_copies_of_a_page_are_no_template(spark):
     page = "<div><p>A long story</p></div>"
     assert _texts(spark, [("https://a.example/%d" % i, page) for i in range(9)]) == ["A long story"] * 9

@@ -106,6 +106,11 @@ class Page(HTMLParser):
         """A hash of the main text, equal for copies of a page."""
         return xxhash.xxh64_intdigest("\n".join(self.text(())).encode(errors="replace")) - (1 << 63)
 
+    def shown(self) -> list[bool]:
+        """For each block, whether it belongs to the main text."""
+        has_main = any(main and not hidden for _, hidden, main in self.blocks)
+        return [not hidden and (main or not has_main) for _, hidden, main in self.blocks]
+
     def text(self, template: tuple[int, ...] | np.ndarray) -> list[str]:
         """The blocks of the main text, without subtrees whose hash is in ``template``."""
         known = {int(x) for x in template}
@@ -113,8 +118,7 @@ class Page(HTMLParser):
         for value, first, last in self.subtrees:
             if value in known:
                 gone[first:last] = True
-        has_main = any(main and not hidden for _, hidden, main in self.blocks)
-        return [text for (text, hidden, main), out in zip(self.blocks, gone) if not (hidden or out) and (main or not has_main)]
+        return [text for (text, *_), shown, out in zip(self.blocks, self.shown(), gone) if shown and not out]
 
 
 def host_of(url: Column) -> Column:
@@ -122,36 +126,40 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.1, url: str = "url", html: str = "html") -> DataFrame:
+def main_text(pages: DataFrame, least_pages: int = 5, url: str = "url", html: str = "html") -> DataFrame:
     """``pages`` with ``text``: the blocks of the main text, parted by empty lines.
 
     A subtree belongs to the template of a host if it stands on at least
-    ``least_pages`` pages with different texts, and ``least_share`` of the host's
-    pages, so a host has a bounded number of them. Copies of a page count as one.
-    Pages without a host share no template. Null and empty pages give an empty text.
+    ``least_pages`` pages with different texts, however many pages the host has.
+    Copies of a page count as one. Pages without a host share no template. Null and
+    empty pages give an empty text.
     """
     def subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(host, content, value) for host, source in zip(batch["host"], batch["html"]) for page in [Page(source)]
-                    for content in [page.content()] for value in {0} | {value for value, _, _ in page.subtrees}]
-            yield pd.DataFrame(rows, columns=["host", "content", "subtree"])
+            rows = []
+            for host, at, source in zip(batch["host"], batch["page"], batch["html"]):
+                page = Page(source)
+                content, shown, found = page.content(), page.shown(), {}
+                for value, first, last in page.subtrees:
+                    found[value] = found.get(value, False) or any(shown[first:last])
+                rows += [(host, content, at, value, seen) for value, seen in found.items()]
+            yield pd.DataFrame(rows, columns=["host", "content", "page", "subtree", "shown"])
 
     def texts(sources: pd.Series, templates: pd.Series) -> pd.Series:
         return pd.Series(["\n\n".join(Page(s).text(() if t is None else t)) if s else "" for s, t in zip(sources, templates)])
 
     spark, folder = pages.sparkSession, new_folder(pages.sparkSession, "templates")
-    pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")).where("host != '' and html != ''") \
-        .mapInPandas(subtrees, "host string, content long, subtree long").distinct().groupBy("host", "subtree").count() \
-        .write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    # Subtree 0 stands for the page itself.
-    totals = counts.where("subtree = 0").select("host", F.col("count").alias("pages"))
-    counts.where((F.col("subtree") != 0) & (F.col("count") >= least_pages)).join(totals, "host") \
-        .where(F.col("count") >= least_share * F.col("pages")) \
-        .groupBy("host").agg(F.collect_list("subtree").alias("_template")).withColumnRenamed("host", "_host") \
-        .write.parquet(f"{folder}/hosts")
-    # Read back as a plain table, so that Spark can split a host with very many pages in the join.
-    templates = spark.read.parquet(f"{folder}/hosts")
-    return pages.join(templates, host_of(F.col(url)) == F.col("_host"), "left") \
+    pages.select(host_of(F.col(url)).alias("host"), F.xxhash64(html).alias("page"), F.col(html).alias("html")) \
+        .where("host != '' and html != ''") \
+        .mapInPandas(subtrees, "host string, content long, page long, subtree long, shown boolean").write.parquet(f"{folder}/subtrees")
+    found = spark.read.parquet(f"{folder}/subtrees")
+    template = found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").count() \
+        .where(F.col("count") >= least_pages).select("host", "subtree")
+    # A page only needs the part of its host's template that it would show, so no list grows with the host.
+    found.where("shown").join(template, ["host", "subtree"]).groupBy(F.col("host").alias("_host"), F.col("page").alias("_page")) \
+        .agg(F.collect_set("subtree").alias("_template")).write.parquet(f"{folder}/pages")
+    # Read back as a plain table, so that Spark knows its size when it plans the join.
+    templates = spark.read.parquet(f"{folder}/pages")
+    return pages.join(templates, (host_of(F.col(url)) == F.col("_host")) & (F.xxhash64(html) == F.col("_page")), "left") \
         .withColumn("_text", F.pandas_udf(texts, "string")(F.col(html), F.col("_template"))) \
         .select(*(c for c in pages.columns if c != "text"), F.col("_text").alias("text"))
