@@ -57,3 +57,17 @@ def test_languages_from_all_evidence(spark):
     assert [got[i].language for i in range(2000, 2005)] == ["und", "und", "und", "yy", "xx"]
     empty = table.where("false")
     assert language.with_language(empty, language.fit(empty, *columns), *columns, F.col("host")).isEmpty()
+
+
+def test_rare_languages_are_learned(spark):
+    rnd = random.Random(2)
+    def text(letters):
+        return " ".join("".join(rnd.choice(letters) for _ in range(4)) for _ in range(12))
+    rows = [(i, text("abcdefgh"), "xx") for i in range(8000)] + [(8000 + i, text("αβγδ"), "yy-YY") for i in range(6)]
+    rows += [(9000 + i, "a common text", "xx") for i in range(3000)]
+    table = spark.createDataFrame(rows, "id long, text string, language string")
+    columns = F.col("text"), F.col("language")
+    model = language.fit(table, *columns)
+    assert model.languages == ["xx", "yy", "und"]
+    found = language.with_language(table.where("id between 7990 and 8005"), model, *columns, F.lit(None).cast("string"))
+    assert [r.language for r in found.orderBy("id").collect()] == ["xx"] * 10 + ["yy"] * 6

@@ -60,27 +60,38 @@ class TextModel:
         return self.weights[found].sum(axis=0, dtype=np.float64) * TRIGRAM_WEIGHT
 
 
-def fit(texts: DataFrame, text: Column, label: Column, sample_rows: int = 20_000, least_share: float = 0.001) -> TextModel:
-    """Fit the text model to about ``sample_rows`` labelled rows, chosen by hash.
+def language_of(declared: Column) -> Column:
+    """The language in a declaration such as ``pt-BR``: ``pt``; empty if there is none."""
+    return F.regexp_extract(F.lower(declared), "^[a-z]+", 0)
 
-    Labels of fewer than ``least_share`` of the sampled rows are taken for errors.
+
+def fit(texts: DataFrame, text: Column, label: Column, most_texts: int = 5_000, least_texts: int = 5) -> TextModel:
+    """Fit the text model to about ``most_texts`` different texts of each label, chosen by hash.
+
+    Every label with ``least_texts`` different texts is a language, however rare it is.
+    Among fewer than a thousand texts for each of these, one in a thousand is enough.
     """
-    rows = texts.select(text.alias("text"), label.alias("label")).where("text != '' and label != ''")
-    share = min(1.0, sample_rows / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    spark, at = texts.sparkSession, new_folder(texts.sparkSession, "labels")
+    rows = texts.select(text.alias("text"), language_of(label).alias("label")).where("text != '' and label != ''") \
+        .withColumn("hash", F.xxhash64("text"))
+    rows.select("label", "hash").distinct().groupBy("label").agg(F.count("*").alias("texts")).write.parquet(at)
+    sizes = spark.read.parquet(at)
+    least = min(least_texts, (sizes.agg(F.sum("texts")).first()[0] or 0) / 1000)
+    sizes = sizes.where(F.col("texts") >= least)
+    languages = sorted(r["label"] for r in sizes.collect())
+    sample = rows.join(F.broadcast(sizes), "label").where(F.pmod("hash", F.lit(1 << 30)) * F.col("texts") < F.lit(most_texts << 30)) \
+        .dropDuplicates(["label", "hash"]).select("text", "label")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, of in batch.groupby("label")["text"]:
                 seen = sum(np.bincount(trigrams(t), minlength=BUCKETS) for t in of)
                 at = np.flatnonzero(seen)
-                yield pd.DataFrame({"label": name, "bucket": np.append(at, -1), "n": np.append(seen[at], len(of))})
+                yield pd.DataFrame({"label": name, "bucket": at, "n": seen[at]})
 
     counts = sample.mapInPandas(count, "label string, bucket int, n long").groupBy("label", "bucket").agg(F.sum("n").alias("n"))
-    texts_of = {r["label"]: r["n"] for r in counts.where("bucket = -1").collect()}
-    languages = sorted(x for x, n in texts_of.items() if n >= least_share * sum(texts_of.values()))
     table = np.full((BUCKETS, len(languages) + 1), 0.5)
-    for name, bucket, n in counts.where((F.col("bucket") >= 0) & F.col("label").isin(languages)).collect():
+    for name, bucket, n in counts.collect():
         table[bucket, languages.index(name)] += n
     table[:, -1] = 1.0
     return TextModel([*languages, UNKNOWN], np.log(table / table.sum(axis=0)).astype(np.float32))
@@ -100,14 +111,14 @@ def with_language(rows: DataFrame, model: TextModel, text: Column, declared: Col
     """
     names, n = model.languages, len(model.languages)
 
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.scores(t) for t in texts])
+    def score(texts: pd.Series, declared: pd.Series) -> pd.Series:
+        return pd.Series([model.scores(t) + says.get(d, 0.0) for t, d in zip(texts, declared)])
 
     def best(texts: pd.Series) -> pd.Series:
         return pd.Series([int(model.scores(t).argmax()) for t in texts], dtype="int32")
 
-    said = F.lower(F.substring(declared, 1, 2))
-    said = F.when(said.isin(names), said)
+    said, short = language_of(declared), F.lower(F.substring(declared, 1, 2))
+    said = F.when(said.isin(names), said).when(short.isin(names), short)
     where = F.lower(host)
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "languages")
     rows.select(where.alias("host"), said.alias("declared"), F.pandas_udf(best, "int")(text).alias("of")) \
@@ -130,13 +141,10 @@ def with_language(rows: DataFrame, model: TextModel, text: Column, declared: Col
     # How often texts of each language declare each language.
     seen = {r["declared"]: list(r)[1:] for r in counts.where("declared is not null").groupBy("declared").agg(*spread).collect()}
     totals = [sum(x[i] for x in seen.values()) + len(seen) for i in range(n)]
-    says = {name: [math.log((x[i] + 1) / totals[i]) for i in range(n)] for name, x in seen.items()}
-    log_said = F.array(*[F.lit(0.0)] * n)
-    for name, logs in says.items():
-        log_said = F.when(said == name, F.array(*map(F.lit, logs))).otherwise(log_said)
+    says = {name: np.array([math.log((x[i] + 1) / totals[i]) for i in range(n)]) for name, x in seen.items()}
 
     prior = F.coalesce("_prior", F.array(*map(F.lit, everywhere)))
-    evidence = F.zip_with(F.zip_with(F.pandas_udf(score, "array<double>")(text), log_said, lambda a, b: a + b), prior, lambda a, p: a + F.log(p))
+    evidence = F.zip_with(F.pandas_udf(score, "array<double>")(text, said), prior, lambda a, p: a + F.log(p))
     joined = rows.withColumn("_at", where).join(spark.read.parquet(f"{folder}/hosts"), F.col("_at") == F.col("_host"), "left")
     most = F.array_max("_evidence")
     return joined.withColumn("_evidence", evidence).select(
