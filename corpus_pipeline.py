@@ -15,7 +15,7 @@ from wayfare.llm.decontaminate import with_contamination
 from wayfare.llm.pieces import Pieces, encode
 from wayfare.llm.repeats import without_repeats
 from wayfare.llm.session import for_texts
-from wayfare.llm.simhash import near_duplicates
+from wayfare.llm.simhash import without_near_duplicates
 from wayfare.sources.store import new_folder
 
 
@@ -28,10 +28,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates, and those without an id."""
     for_texts(spark)
-    first = near_duplicates(docs).where("doc_id = component").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    return without_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

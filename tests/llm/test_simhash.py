@@ -75,3 +75,11 @@ def test_star_links_stay_few():
 def test_empty_table_and_missing_keys(spark, docs):
     assert near_duplicates(docs.where("false")).count() == 0
     assert near_duplicates(docs.withColumn("doc_id", F.lit(None).cast("long"))).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    from corpus_pipeline import drop_near_duplicates
+    a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
+    rows = [(1, a), (1, a), (1, b), (2, a), (3, b), (4, c), (4, c), (5, c), (None, a), (None, "d"), (6, None), (7, None)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, a), (1, b), (4, c), (None, a), (None, "d"), (6, None)]))

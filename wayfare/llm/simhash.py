@@ -131,6 +131,20 @@ def near_links(nodes: DataFrame, distance: int) -> DataFrame:
         .mapInPandas(compare, LINKS)
 
 
+def _grouped(docs: DataFrame, width: int, distance: int, key: str, text: str) -> DataFrame:
+    """``key``, ``fingerprint`` and ``copy`` (a hash of the text) of every row with a key, and the ``group`` of its near-duplicates."""
+    spark = docs.sparkSession
+    at = new_folder(spark, "fingerprints")
+    docs.where(F.col(key).isNotNull()) \
+        .select(F.col(key).cast("long").alias("key"), fingerprint(F.col(text), width).alias("fingerprint"), F.xxhash64(text).alias("copy")) \
+        .write.parquet(at)
+    prints = spark.read.parquet(at)
+    # Fingerprints stand for themselves, as different texts can have one key.
+    nodes = prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct()
+    linked = connected_components(near_links(nodes, distance)).withColumnRenamed("node", "fingerprint")
+    return prints.join(linked, "fingerprint", "left").select("key", "fingerprint", "copy", F.coalesce("component", "fingerprint").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The fingerprint of every document and the smallest key that it is linked to, directly or not.
 
@@ -139,12 +153,26 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, key: str
     share fingerprint 0 and are linked like any others; rows without a key are left
     out, and rows with equal keys are returned each.
     """
-    spark = docs.sparkSession
-    at = new_folder(spark, "fingerprints")
-    docs.where(F.col(key).isNotNull()) \
-        .select(F.col(key).cast("long").alias("key"), fingerprint(F.col(text), width).alias("fingerprint")).write.parquet(at)
-    prints = spark.read.parquet(at)
-    nodes = prints.groupBy("fingerprint").agg(F.min("key").alias("node"))
-    groups = nodes.join(connected_components(near_links(nodes, distance)), "node", "left") \
-        .select("fingerprint", F.coalesce("component", "node").alias("component"))
-    return prints.join(groups, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component")
+    grouped = _grouped(docs, width, distance, key, text)
+    first = grouped.groupBy("group").agg(F.min("key").alias("component"))
+    return grouped.join(first, "group").select(F.col("key").alias(key), "fingerprint", "component")
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near-duplicates: that with the smallest key.
+
+    Rows with equal keys are told apart by their texts. Rows without a key are
+    compared with nothing and all stay.
+    """
+    at = new_folder(docs.sparkSession, "firsts")
+    _grouped(docs, width, distance, key, text).groupBy("group", "key", "copy").agg(F.count("*").alias("rows")) \
+        .groupBy("group").agg(F.min(F.struct("key", "copy", "rows")).alias("first")) \
+        .select(F.col("first.key").alias("_key"), F.col("first.copy").alias("_copy"), F.col("first.rows").alias("_rows")).write.parquet(at)
+    first = docs.sparkSession.read.parquet(at)
+
+    def chosen(rows: str) -> DataFrame:
+        return docs.join(first.where(rows), (F.col(key).cast("long") == F.col("_key")) & (F.xxhash64(text) == F.col("_copy")))
+
+    # Only rows that are equal in key and text have to be brought together.
+    return chosen("_rows = 1").select(*docs.columns).union(chosen("_rows > 1").dropDuplicates(["_key", "_copy"]).select(*docs.columns)) \
+        .union(docs.where(F.col(key).isNull()))
