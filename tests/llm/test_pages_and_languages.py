@@ -24,6 +24,15 @@ def test_article_without_its_surroundings(spark):
         "Fish & chips\n\nOne two three four\n\nFive <6", "", "", "cut &am"]
 
 
+def test_marked_elements_around_the_article_are_no_template(spark):
+    story, comment = "<article><p>A long story</p><div class='share'>Share</div></article>", "<div class='comments'><article>First!</article></div>"
+    pages = [f"<div class='content-sidebar-wrap'>{story}<div class='sidebar'>Beside</div></div>", f"<p>Top</p><div class='no-sidebar'>{story}{comment}</div>",
+             f"<main class='no-sidebar'><h1>Title</h1><div class='has-sidebar'>{story}</div></main>", f"<div>A long story</div>{comment}",
+             f"{story}{comment}", f"<aside>{story}</aside><p>Text</p>"]
+    assert _texts(spark, [(None, page) for page in pages]) == [
+        "A long story", "A long story", "Title\n\nA long story", "A long story", "A long story", "Text"]
+
+
 def test_what_recurs_on_a_host_is_deleted(spark):
     page = "<div><div class='q1'><p>Call us now</p></div><div><p>Story {}</p></div></div>"
     pages = [("https://shop.example/%d" % i, page.format(i)) for i in range(8)] + [("https://other.example/", page.format(9))]

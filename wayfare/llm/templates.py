@@ -39,15 +39,18 @@ _NAMES = re.compile(r"[a-z]+")
 
 
 class Page(HTMLParser):
-    """Text blocks of a page in order, each with whether it is hidden and inside a main element; and its subtrees."""
+    """Text blocks of a page in order, each with whether it is hidden, inside a main element and in which marked elements; and its subtrees."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool, bool]] = []
+        self.blocks: list[tuple[str, bool, bool, tuple[int, ...]]] = []
+        #: Each article and main element: its name, the marked elements around it, and the blocks it spans.
+        self.mains: list[tuple[str, tuple[int, ...], int, int]] = []
         #: Hash of each container's subtree, and the blocks it spans.
         self.subtrees: list[tuple[int, int, int]] = []
         self._text: list[str] = []
-        self._open: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+        self._open: list[tuple[str, bool, bool, tuple[int, ...], int]] = [("", False, False, (), 0)]
+        self._marked = 0
         self.feed(html)
         self.close()
         while len(self._open) > 1:
@@ -56,16 +59,18 @@ class Page(HTMLParser):
 
     def _flush(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            self.blocks.append((text, *self._open[-1][1:3]))
+            self.blocks.append((text, *self._open[-1][1:4]))
         self._text = []
 
     def _end(self) -> None:
-        tag, _, main, first = self._open[-1]
+        tag, hidden, main, marks, first = self._open[-1]
         if tag in BLOCKS:
             self._flush()
         self._open.pop()
+        if tag in ("article", "main") and not hidden:
+            self.mains.append((tag, marks, first, len(self.blocks)))
         if len(self.blocks) > first and (tag in CONTAINERS or tag == "p" and not main) and tag not in ("html", "body", "article", "main"):
-            inside = "\n".join([tag, *(text for text, _, _ in self.blocks[first:])])
+            inside = "\n".join([tag, *(text for text, *_ in self.blocks[first:])])
             self.subtrees.append((xxhash.xxh64_intdigest(inside.encode(errors="replace")) - (1 << 63), first, len(self.blocks)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -81,11 +86,13 @@ class Page(HTMLParser):
         elif tag == "br":
             self._text.append(" ")
         if tag not in VOID:
-            _, hidden, main, _ = self._open[-1]
+            _, hidden, main, marks, _ = self._open[-1]
             named = _NAMES.findall(" ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower())
-            hidden |= tag in HIDDEN or tag != "body" and tag != "html" and not MARKS.isdisjoint(named)
-            hidden |= tag == "header" and not main or any(k == "hidden" for k, _ in attrs)
-            self._open.append((tag, hidden, main or tag in ("article", "main") and not hidden, len(self.blocks)))
+            if tag != "body" and tag != "html" and not MARKS.isdisjoint(named):
+                self._marked += 1
+                marks = (*marks, self._marked)
+            hidden |= tag in HIDDEN or tag == "header" and not main or any(k == "hidden" for k, _ in attrs)
+            self._open.append((tag, hidden, main or tag in ("article", "main") and not hidden, marks, len(self.blocks)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -107,9 +114,28 @@ class Page(HTMLParser):
         return xxhash.xxh64_intdigest("\n".join(self.text(())).encode(errors="replace")) - (1 << 63)
 
     def shown(self) -> list[bool]:
-        """For each block, whether it belongs to the main text."""
-        has_main = any(main and not hidden for _, hidden, main in self.blocks)
-        return [not hidden and (main or not has_main) for _, hidden, main in self.blocks]
+        """For each block, whether it belongs to the main text.
+
+        Marked elements are hidden, but not those around the page's own main element or
+        article, which may be named after what stands beside it. If all articles are in
+        marked elements, the longest is the page's own if it is longer than the text
+        outside; otherwise they are comments or teasers.
+        """
+        def visible(around: set[int]) -> list[bool]:
+            return [not hidden and around.issuperset(marks) for _, hidden, _, marks in self.blocks]
+
+        def length(first: int, last: int, around: set[int]) -> int:
+            return sum(len(text) for text, hidden, _, marks in self.blocks[first:last] if not hidden and around.issuperset(marks))
+
+        around = {mark for tag, marks, *_ in self.mains if tag == "main" for mark in marks}
+        shown = visible(around)
+        articles = [x for x in self.mains if x[0] == "article"]
+        if articles and not any(any(shown[first:last]) for _, _, first, last in articles):
+            most, marks = max((length(first, last, {*marks}), marks) for _, marks, first, last in articles)
+            if most > length(0, len(shown), around):
+                shown = visible(around | {*marks})
+        has_main = any(seen and block[2] for block, seen in zip(self.blocks, shown))
+        return [seen and (block[2] or not has_main) for block, seen in zip(self.blocks, shown)]
 
     def text(self, template: tuple[int, ...] | np.ndarray) -> list[str]:
         """The blocks of the main text, without subtrees whose hash is in ``template``."""
