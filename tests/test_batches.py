@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from conftest import data_root
+from data import data_root
 from wayfare import jobs
 from wayfare.plans import batches, catalog, reports
 from wayfare.plans.load import apply_batch

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import duckdb_over
-from conftest import data_root
+from data import data_root
 from model import consolidate, model_state
 from wayfare import jobs
 

@@ -3,7 +3,7 @@
 import os
 
 from compare import diff, rows_of_spark
-from conftest import data_root
+from data import data_root
 from wayfare import jobs
 from wayfare.plans.corrections import apply_corrections
 from wayfare.plans.load import LoadedState

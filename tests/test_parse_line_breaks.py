@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import data_root
+from data import data_root
 from pyspark.sql import functions as F
 from wayfare import jobs
 from wayfare.functions.parse import parse_date, parse_decimal, parse_timestamp

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from data import data_root
 from wayfare import jobs
 
 JOBS = ("client_total_spend", "clients_with_all_services", "clients_with_every_activity", "largest_trips",

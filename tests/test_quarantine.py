@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data import data_root
 from wayfare import jobs
 
 RULES = {"type", "length", "required", "allowed", "range", "reference", "lookup", "key", "capability"}

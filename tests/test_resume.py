@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import rows_of_spark
-from conftest import data_root
+from data import data_root
 from wayfare.plans.load import LoadedState, apply_batch
 from wayfare.sources.feeds import read_feeds
 from wayfare.sources.store import TableStore

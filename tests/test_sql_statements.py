@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff, duckdb_over, rows_of_spark, rows_of_sql
-from conftest import data_root
+from data import data_root
 from wayfare import jobs
 from wayfare.plans.sql_statements import all_queries
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import diff, rows_of_spark
-from conftest import data_root
+from data import data_root
 from wayfare import jobs
 from wayfare.plans import batches, reports
 from wayfare.plans.load import apply_batch

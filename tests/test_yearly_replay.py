@@ -3,7 +3,7 @@
 import os
 from decimal import ROUND_HALF_UP, Decimal
 
-from conftest import data_root
+from data import data_root
 from wayfare import jobs
 
 CAP = Decimal("999.99")
