@@ -12,6 +12,7 @@ from wayfare.llm import language
 from wayfare.llm.decontaminate import with_contamination
 from wayfare.llm.neighbours import nearest_neighbours
 from wayfare.llm.pieces import Pieces, decode, encode
+from wayfare.llm.prefix_encoding import decoded, encoded
 from wayfare.llm.repeats import without_repeats
 from wayfare.llm.session import for_texts
 from wayfare.llm.simhash import near_duplicates
@@ -45,6 +46,16 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def prefix_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    spec = read_spec(VOCABULARY)
+    docs = _table(spark, data_dir, "documents").select("doc_id", encoded(F.col("text"), spec).alias("ids"))
+    docs = docs.select("doc_id", "ids", decoded(F.col("ids"), spec).alias("decoded"))
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 13 words that earlier documents have."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
