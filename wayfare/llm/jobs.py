@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm import language
+from wayfare.llm.collocations import collocations
 from wayfare.llm.decontaminate import with_contamination
 from wayfare.llm.neighbours import nearest_neighbours
 from wayfare.llm.pieces import Pieces, decode, encode
@@ -46,6 +47,12 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    found = collocations(_table(spark, data_dir, "documents"))
+    return found.withColumn("rank", F.col("rank").cast("long"))
+
+
 def prefix_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     spec = read_spec(VOCABULARY)
