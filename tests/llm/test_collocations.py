@@ -41,7 +41,7 @@ def expected(rows, longest, least, covered, most):
 
 def made_up(seed, n=300):
     rnd = random.Random(seed)
-    words = ["New", "york", "city", "the", "Rail", "pass", "café", "É", "a\xa0b", "漢字", "x", "\x1c", "of", "(the"]
+    words = ["New", "york", "city", "the", "Rail", "pass", "café", "É", "a\xa0b", "漢字", "x", "\x1c", "of", "(the", "en", "de"]
     def text():
         out = ""
         for _ in range(rnd.randint(0, 30)):
@@ -72,9 +72,9 @@ def test_windows_lose_no_phrase():
         assert starts == [tuple(whole[i:i + 3]) for i in range(len(whole))]
 
 
-def test_places_of_phrases_depend_on_words_alone():
-    ready = [np.ones(1 << 15, np.uint8)] * 2
-    def slots(words):
-        return {p if isinstance(p, bytes) else b"": s for _, phrases, at, _, _ in C.count_window(np.array(words, object), len(words), 1, 3, ready, 5) for p, s in zip(phrases, at)}
-    a, b = slots([b"x", b"new", b"york", b"y"]), slots([b"new", b"york"])
-    assert all(a[p] == s for p, s in b.items())
+def test_rows_are_grouped_exactly_at_any_width():
+    rnd = np.random.default_rng(5)
+    for top in (3, 1 << 40):
+        columns = [rnd.choice([1, 2, top], 500) for _ in range(3)]
+        found, n = C._grouped(columns)
+        assert dict(zip(zip(*found), n)) == Counter(zip(*columns))

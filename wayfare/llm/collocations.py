@@ -15,24 +15,26 @@ the threshold in the end.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.sources.store import new_folder
 
-COUNTS = "lang string, size int, phrase binary, slot long, since int, n long"
-SHARDS = 3
+SHARDS = 2
 #: Places in the table of frequent phrases of one length, as a power of two; each takes a byte.
-PLACES = 25
+PLACES = 24
 #: The part of joined texts that is split into words at once, in bytes.
 WINDOW = 1 << 22
 #: Phrases end at these marks, and words at spaces and tabs.
 MARKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + MARKS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(MARKS))
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
+#: Drops the files of a finished shuffle at once, so that those of all scans never lie side by side.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def windows(texts: list[bytes], longest: int, size: int = WINDOW) -> Iterator[tuple[np.ndarray, int]]:
@@ -59,36 +61,44 @@ def windows(texts: list[bytes], longest: int, size: int = WINDOW) -> Iterator[tu
         start = end + 1
 
 
+def _grouped(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of columns of small positive numbers, and how often each occurs."""
+    bits = [int(c.max()).bit_length() for c in columns]
+    if sum(bits) > 63:
+        rows, n = np.unique(np.stack(columns, axis=1), axis=0, return_counts=True)
+        return list(rows.T), n
+    key = np.zeros(len(columns[0]), np.int64)
+    for c, b in zip(columns, bits):
+        key = key << b | c
+    key, n = np.unique(key, return_counts=True)
+    found = []
+    for b in reversed(bits):
+        found.append(key & ((1 << b) - 1))
+        key = key >> b
+    return found[::-1], n
+
+
 def count_window(words: np.ndarray, starts: int, scan: int, shards: int, ready: list[np.ndarray], salt: int):
-    """Counts of the phrases in ``words`` that take part in this scan: size, phrases, slots, since, n.
+    """Counts of the phrases in ``words`` that take part in this scan.
 
     ``ready[k - 1]`` holds, by the hash of a phrase of ``k`` words, the scan from which its
-    extensions count, plus one; 0 if they don't. ``salt`` tells groups apart.
+    extensions count, plus one; 0 if they don't. ``salt`` tells groups apart. Yields, for
+    each size: the hashes of the phrases' words, the words (single ones only), since, n.
     """
     codes, distinct = pd.factorize(words)
-    word = (pd.util.hash_array(distinct, categorize=False) ^ np.uint64(salt))[codes] * SPREAD
-    hashes, since = word, (words != b"\n").astype(np.int16)
+    hashed = pd.util.hash_array(distinct, categorize=False) ^ np.uint64(salt)
+    hashes, since = hashed[codes], (words != b"\n").astype(np.int16)
     for size in range(1, len(ready) + 2):
         if size > 1:  # it counts from when both its parts are ready
-            hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(29))) * SPREAD + word[size - 1:]
+            hashes = hashes[:-1] ^ (hashed[codes[size - 1:]] << np.uint64(size - 1))
             since = np.where(np.minimum(known[:-1], known[1:]) > 0, np.maximum(known[:-1], known[1:]), 0)
-        slots = np.zeros(len(since), np.int64)
         if size <= len(ready):
             slots = (hashes >> np.uint64(65 - len(ready[0]).bit_length())).astype(np.int64)
             known = np.where(since > 0, ready[size - 1][slots], 0).astype(np.int16)
         here = np.flatnonzero((since[:starts] > 0) & (scan + 1 - since[:starts] < shards))
-        if not len(here):
-            continue
-        key, bound = codes[here].astype(np.int64), len(distinct)
-        for k in range(1, size):
-            if bound * len(distinct) >= 1 << 62:
-                key = np.unique(key, return_inverse=True)[1]
-                bound = len(key)
-            key, bound = key * len(distinct) + codes[here + k], bound * len(distinct)
-        _, first, n = np.unique(key, return_index=True, return_counts=True)
-        at = here[first]
-        phrases = words[at] if size == 1 else [b" ".join(words[i:i + size]) for i in at.tolist()]
-        yield size, phrases, slots[at], since[at] - 1, n
+        if len(here):
+            (*parts, begun), n = _grouped([*[codes[here + k] for k in range(size)], since[here]])
+            yield [hashed[p].view(np.int64) for p in parts], distinct[parts[0]] if size == 1 else None, begun - 1, n
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, shards: int = SHARDS,
@@ -96,23 +106,33 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
     """Exact counts of all phrases of up to ``longest`` words that occur ``least`` times in their group.
 
     ``docs`` has ``text`` and ``lang``. Returns (lang, size, phrase, n), and the number of
-    all words (lang, words).
+    all words (lang, words). While they are counted, phrases are known by 64-bit hashes of their words.
     """
+    parts = [f"w{k}" for k in range(1, longest + 1)]
+    schema = "".join(f"{w} long, " for w in parts) + "size int, lang string, word binary, since int, n long"
+    key = [*parts, "size", "lang", "word"]
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "phrases")
     docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")) \
         .withColumn("shard", F.pmod(F.xxhash64("text", "lang"), F.lit(shards)).cast("int")) \
         .where("text is not null").write.partitionBy("shard").parquet(f"{folder}/shards")
+    cleanup = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
     ready = [np.zeros(1 << places, np.uint8) for _ in range(longest - 1)]
     counted, scan, newest = None, 0, 0
     while scan < newest + shards:
-        told = spark.sparkContext.broadcast(ready)
+        told = spark.sparkContext.broadcast([pa.compress(r, codec="lz4", asbytes=True) for r in ready])
 
         def count(batches, scan=scan, told=told):
+            known = [np.frombuffer(pa.decompress(r, 1 << places, codec="lz4"), np.uint8) for r in told.value]
+
             def counts(lang, texts):
-                salt = pd.util.hash_array(np.array([lang], object), categorize=False)[0]
+                # No word holds a space, so none has the hash 0, which stands for no word.
+                salt = pd.util.hash_array(np.array([lang + " "], object), categorize=False)[0]
                 for words, starts in windows(texts, longest):
-                    for size, phrases, slots, since, n in count_window(words, starts, scan, shards, told.value, salt):
-                        yield pd.DataFrame({"lang": lang, "size": size, "phrase": phrases, "slot": slots, "since": since, "n": n})
+                    for hashes, single, since, n in count_window(words, starts, scan, shards, known, salt):
+                        size = len(hashes)
+                        yield pd.DataFrame({**dict.fromkeys(parts, 0), **dict(zip(parts, hashes)), "size": size,
+                                            "lang": lang if size == 1 else None, "word": single, "since": since, "n": n})
 
             held: dict[str, list[bytes]] = {}
             for batch in batches:
@@ -126,17 +146,25 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
                 yield from counts(lang, texts)
 
         shard = _shard(spark, f"{folder}/shards", scan % shards)
-        rows = shard.mapInPandas(count, COUNTS).withColumn("phrase", F.col("phrase").cast("string"))
+        rows = shard.mapInPandas(count, schema)
         if counted is not None:
             rows = rows.unionByName(counted.where(F.col("since") + shards > scan))
-        rows.groupBy("lang", "size", "phrase").agg(F.first("slot").alias("slot"), F.first("since").alias("since"), F.sum("n").alias("n")) \
-            .write.parquet(f"{folder}/counts/scan={scan}")
+        rows.groupBy(*key).agg(F.first("since").alias("since"), F.sum("n").alias("n")).write.parquet(f"{folder}/counts/scan={scan}")
+        told.destroy()
         counted = spark.read.parquet(f"{folder}/counts/scan={scan}")
         scan += 1
-        newest = max(newest, _mark_ready(counted.where((F.col("n") >= least) & (F.col("size") < longest)), ready, scan))
+        slot = reduce(Column.bitwiseXOR, [F.shiftleft(w, k) for k, w in enumerate(parts)])
+        frequent = counted.where((F.col("n") >= least) & (F.col("size") < longest))
+        newest = max(newest, _mark_ready(frequent.select("size", F.shiftrightunsigned(slot, 64 - places).alias("slot")), ready, scan))
+    spark.conf.set(CLEANUP, cleanup)
     whole = spark.read.parquet(f"{folder}/counts").where(F.col("since") + shards - 1 == F.col("scan"))
-    return (whole.where(F.col("n") >= least).select("lang", "size", "phrase", "n"),
-            whole.where("size = 1").groupBy("lang").agg(F.sum("n").alias("words")))
+    words = whole.where("size = 1").select("w1", "lang", F.col("word").cast("string").alias("word"), "n")
+    named = whole.where(F.col("n") >= least).select(*parts, "size", "n")
+    for w in parts:
+        one = words.where(F.col("n") >= least).select(F.col("w1").alias(w), F.col("word").alias(f"{w}_word"), *["lang"] * (w == "w1"))
+        named = named.join(one, w, "left")
+    return (named.select("lang", "size", F.concat_ws(" ", *[f"{w}_word" for w in parts]).alias("phrase"), "n"),
+            words.groupBy("lang").agg(F.sum("n").alias("words")))
 
 
 def _shard(spark, path: str, shard: int) -> DataFrame:
