@@ -24,7 +24,8 @@ def _dir(folder=DATA):
 @pytest.mark.parametrize("split", [None, 4000000300])
 def test_two_batches_equal_one(spark, scratch, split):
     got = rows_of_spark(batches.incremental_load(spark, read_feeds(spark, _dir()), f"{scratch}/inc", split))
-    want = rows_of_spark(batches.bookings_with_owner_wallet(jobs.loaded_state(spark, _dir())))
+    state = jobs.loaded_state(spark, _dir())
+    want = rows_of_spark(batches.bookings_with_owner_wallet(state.clients, state.bookings))
     assert got == want
 
 
@@ -49,7 +50,7 @@ def test_second_batch_writes_only_what_it_adds(spark, scratch):
 
 def test_interleaved_retier_keeps_batch_one_wallets(spark, scratch):
     feeds = read_feeds(spark, _dir())
-    split = batches.median_booking_seq(feeds)
+    split = batches.median_seq(feeds.bookings)
     out = {r.client_id: r for r in batches.interleaved_retier_load(spark, feeds, f"{scratch}/il", split,
                                                                    "2024-07-01").collect()}
     first = {r.client_id: r.wallet for r in

@@ -16,7 +16,6 @@ from wayfare.plans.load import apply_batch
 from wayfare.sources.feeds import read_feeds
 from wayfare.sources.store import TableStore
 from wayfare.streaming import jobs as streams
-from wayfare.streaming.engine import BatchLog
 
 PARENTS = ("tier_plans", "providers", "travellers", "trips")
 DETAILS = ("activity_details", "hotel_details", "transport_details")
@@ -55,6 +54,10 @@ def _batch(spark, data_dir, scratch, name):
     return apply_batch(spark, read_feeds(spark, data_dir), TableStore(spark, os.path.join(scratch, name)))
 
 
+def _with_wallets(state):
+    return batches.bookings_with_owner_wallet(state.clients, state.bookings)
+
+
 def test_stream_cashback_equals_batch_and_restarts(spark, scratch, source):
     data_dir, pending = source
     for path, t in pending["bookings"][:2]:
@@ -105,7 +108,7 @@ def test_stream_ingest_equals_batch_whatever_the_order_of_arrival(spark, scratch
         _write(*pending[feed][2])
     _write(trips, pq.read_table(os.path.join(scratch, "trips.parquet")))
     got = rows_of_spark(streams.stream_ingest(spark, data_dir, root, max_files_per_trigger=1))
-    want = rows_of_spark(batches.bookings_with_owner_wallet(_batch(spark, data_dir, scratch, "batch")))
+    want = rows_of_spark(_with_wallets(_batch(spark, data_dir, scratch, "batch")))
     assert sum(got.values()) and got == want, diff(got, want)
 
 
@@ -115,7 +118,7 @@ def test_wallet_changes_form_a_chain_and_are_published_once(spark, scratch, sour
     for path, t in pending["bookings"]:
         _write(path, t)
         net = rows_of_spark(streams.stream_wallet_changes(spark, data_dir, root))
-    wallets = BatchLog(spark, f"{root}/log").read("wallets", streams.WALLET_SCHEMA, keep_batch_id=True).collect()
+    wallets = streams.wallet_log(spark, root).read("wallets").collect()
     last = {}
     for r in sorted(wallets, key=lambda r: r.batch_id):
         assert last.get(r.client_id, r.wallet_before) == r.wallet_before != r.wallet

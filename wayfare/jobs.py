@@ -292,6 +292,12 @@ def interleaved_retier_load(spark: SparkSession, data_dir: str, split: int | Non
         f"{work_root(spark)}/wayfare/interleaved-{_digest(data_dir, feeds_version(spark, data_dir), split, as_of)}", split, as_of)
 
 
+def late_parent_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load half the parents late, and list the messages whose verdict they changed."""
+    return batches.late_parent_load(spark, read_feeds(spark, data_dir),
+                                    f"{work_root(spark)}/wayfare/late-parents-{_digest(data_dir, feeds_version(spark, data_dir))}")
+
+
 def yearly_retier_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cashback replayed year by year with each client's tier re-derived at every year start."""
     return batches.yearly_retier_replay(loaded_state(spark, data_dir), _loaded_store(spark, data_dir))

@@ -69,6 +69,28 @@ def credit_wallets(clients: DataFrame, credits: DataFrame) -> DataFrame:
         .select(*clients.columns)
 
 
+def credit_changes(added: DataFrame, removed: DataFrame) -> DataFrame:
+    """What a change of bookings (owner_id, credit) does to each owner's credits.
+
+    Returns client_id, credit (the sum of known credits), n and unknown (their numbers).
+    Such changes add up, so credits can be kept as a log of them.
+    """
+    parts = [b.select(F.col("owner_id").alias("client_id"), F.coalesce("credit", F.lit(0)).alias("credit"),
+                      F.col("credit").isNull().cast("long").alias("unknown"), F.lit(sign).cast("long").alias("n"))
+             for b, sign in ((added, 1), (removed, -1))]
+    return parts[0].unionByName(parts[1]).groupBy("client_id").agg(
+        F.sum(F.col("credit") * F.col("n")).cast(T.DecimalType(28, 2)).alias("credit"), F.sum("n").alias("n"),
+        F.sum(F.col("unknown") * F.col("n")).alias("unknown"))
+
+
+def apply_credit_changes(clients: DataFrame, changes: DataFrame) -> DataFrame:
+    """``clients`` as loaded, with their wallets after all ``changes`` that :func:`credit_changes` gave."""
+    sums = changes.groupBy("client_id").agg(*[F.sum(c).alias(f"_{c}") for c in ("credit", "n", "unknown")])
+    wallet = F.when(F.coalesce("_n", F.lit(0)) == 0, F.col("wallet")) \
+        .when(F.col("_unknown") == 0, capped(F.col("wallet") + F.col("_credit"))).cast(MONEY5)
+    return clients.join(sums, "client_id", "left").withColumn("wallet", wallet).select(*clients.columns)
+
+
 def cashback_accrual(clients: DataFrame, trips: DataFrame, bookings: DataFrame, tiers: DataFrame) -> DataFrame:
     """Clients with wallets credited by the given (newly accepted) bookings."""
     return credit_wallets(clients, owner_credits(bookings, trips, clients, tiers))

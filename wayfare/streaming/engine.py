@@ -89,15 +89,13 @@ class BatchLog:
                 ids.append(int(name))
         return sorted(ids)
 
-    def read(self, name: str, schema, keep_batch_id: bool = False) -> DataFrame:
-        """Rows of every committed micro-batch."""
+    def read(self, name: str, schema) -> DataFrame:
+        """Rows of every committed micro-batch; micro-batches finish in order."""
         ids = self.committed_ids()
         path = f"{self.root}/{name}"
         if not ids or not path_exists(self.spark, path):
-            empty = self.spark.createDataFrame([], schema)
-            return empty.withColumn("batch_id", F.lit(None).cast("long")) if keep_batch_id else empty
-        rows = self.spark.read.parquet(path).where(F.col("batch_id").isin(ids))
-        return rows if keep_batch_id else rows.drop("batch_id")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(path).where(F.col("batch_id") <= ids[-1]).drop("batch_id")
 
     def read_batch(self, name: str, batch_id: int) -> DataFrame:
         """The rows one micro-batch appended, committed or not."""

@@ -12,8 +12,8 @@ messages were grouped into micro-batches or in which order they arrived:
   rejection);
 * late messages are credited however old their booking time (no watermark).
 
-``stream_ingest`` logs the messages of all eight feeds and publishes the load of
-all messages so far with ``apply_batch``, one version per micro-batch.
+``stream_ingest`` takes the messages of all eight feeds and checks again only what each
+micro-batch touches.
 """
 
 from __future__ import annotations
@@ -25,12 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfare.operators import loyalty
+from wayfare.operators.loyalty import apply_credit_changes, credit_changes
 from wayfare.operators.providers import capability_guard
 from wayfare.operators.rules import claim_keys
+from wayfare.plans.arrivals import CREDIT_SCHEMA, Arrivals
 from wayfare.plans.batches import bookings_with_owner_wallet
 from wayfare.plans.load import LoadedState, apply_batch, check_bookings, check_details, conform_details
 from wayfare.schema import BOOKINGS, DETAIL_SPECS, FEEDS
 from wayfare.sources.feeds import Feeds, empty_feeds, read_feeds
+from wayfare.sources.keyed_log import KeyedLog
 from wayfare.sources.store import TableStore
 from wayfare.streaming.engine import BatchLog, envelope, feed_stream, open_envelopes, run_available
 
@@ -73,44 +76,53 @@ def _log_bookings(spark: SparkSession, parents: LoadedState, log: BatchLog, afte
     return handle
 
 
-def _wallet_updates(parents: LoadedState, log: BatchLog):
-    """After each micro-batch, recompute the wallets of the clients it touches.
+WINNER_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in [
+    ("entity", T.LongType()), ("seq", T.LongType()), ("owner_id", T.LongType()), ("credit", T.DecimalType(8, 2))]])
+WALLET_SCHEMA = T.StructType([T.StructField("entity", T.LongType(), True), T.StructField("client_id", T.LongType(), True),
+                              T.StructField("wallet_before", T.DecimalType(5, 2), True),
+                              T.StructField("wallet", T.DecimalType(5, 2), True)])
+
+
+def wallet_log(spark: SparkSession, root: str) -> KeyedLog:
+    """What a cashback stream remembers.
 
-    A client is touched when it owns a valid message of a booking id the batch
-    names, since a lower seq may move the booking's credit from one owner to
-    another. Only those clients' bookings are re-read and re-credited. Wallets
-    that changed are appended to the client table's log under the batch id, with
-    the wallet before: each client's records form a chain.
+    ``winners``: the message that holds each booking id, with its owner and credit.
+    ``credits``: changes of each client's credits. ``wallets``: changed wallets, with the
+    wallet before; each client's records form a chain.
     """
-    def update(batch_id: int) -> None:
-        current = log.read_batch("messages", batch_id)
-        seen = log.read("messages", MESSAGE_SCHEMA).unionByName(current).dropDuplicates(["seq"])
-        valid = seen.where(F.col("rule").isNull() & F.col("booking_id").isNotNull())
-        named = current.where(F.col("rule").isNull()).select("booking_id").distinct()
-        touched = valid.join(named, "booking_id", "left_semi").select(F.col("owner_id").alias("client_id")).distinct()
-        their = valid.join(touched.withColumnRenamed("client_id", "owner_id"), "owner_id", "left_semi") \
-            .select("booking_id").distinct()
-        winners = claim_keys(valid.join(their, "booking_id", "left_semi"), "booking_id").where(F.col("rule").isNull())
-        clients = parents.clients.join(touched, "client_id", "left_semi")
-        wallets = loyalty.credit_wallets(clients, winners.select(F.col("owner_id").alias("client_id"), "credit"))
-        before = current_clients(parents, log).select("client_id", F.col("wallet").alias("wallet_before"))
-        log.append("wallets", batch_id, wallets.join(before, "client_id")
-                   .where(~F.col("wallet").eqNullSafe(F.col("wallet_before"))).select(*WALLET_SCHEMA.fieldNames()))
-    return update
+    return KeyedLog(spark, f"{root}/wallets", 16, {"winners": WINNER_SCHEMA, "credits": CREDIT_SCHEMA, "wallets": WALLET_SCHEMA})
 
 
-WALLET_SCHEMA = T.StructType([T.StructField("client_id", T.LongType(), True),
-                              T.StructField("wallet_before", T.DecimalType(5, 2), True),
-                              T.StructField("wallet", T.DecimalType(5, 2), True)])
+def _wallet_updates(parents: LoadedState, log: BatchLog, kept: KeyedLog):
+    """After each micro-batch, move the credits of the booking ids it won.
+
+    Only the booking ids it names and the clients it touches are looked up, however
+    many messages came before. A lower seq takes a booking over, and with it the credit.
+    """
+    def update(batch_id: int) -> None:
+        valid = log.read_batch("messages", batch_id).where(F.col("rule").isNull() & F.col("booking_id").isNotNull())
+        lowest = valid.groupBy(F.col("booking_id").alias("entity")).agg(F.min_by(F.struct("seq", "owner_id", "credit"), "seq").alias("new"))
+        lowest = kept.put("lowest", batch_id, lowest)
+        held = kept.read("winners", lowest.select("entity"), batch_id - 1).groupBy("entity") \
+            .agg(F.max_by(F.struct("seq", "owner_id", "credit"), "batch_id").alias("old"))
+        won = kept.put("won", batch_id, lowest.join(held, "entity", "left").where("old is null or new.seq < old.seq"))
+        kept.put("winners", batch_id, won.select("entity", "new.*"))
+        changes = credit_changes(won.select("new.*"), won.where("old is not null").select("old.*"))
+        touched = kept.put("credits", batch_id, changes.withColumn("entity", F.col("client_id"))).select("entity")
+
+        clients = parents.clients.join(touched.withColumnRenamed("entity", "client_id"), "client_id", "left_semi")
+        before, after = (apply_credit_changes(clients, kept.read("credits", touched, upto)).select("client_id", "wallet")
+                         for upto in (batch_id - 1, batch_id))
+        changed = before.withColumnRenamed("wallet", "wallet_before").join(after, "client_id") \
+            .where(~F.col("wallet").eqNullSafe(F.col("wallet_before")))
+        kept.put("wallets", batch_id, changed.withColumn("entity", F.col("client_id")))
+        kept.commit(batch_id)
+    return update
 
 
-def current_clients(parents: LoadedState, log: BatchLog) -> DataFrame:
-    """The client table: each client's latest wallet update, else the wallet as loaded."""
-    latest = log.read("wallets", WALLET_SCHEMA, keep_batch_id=True).groupBy("client_id").agg(
-        F.max_by("wallet", "batch_id").alias("_wallet"), F.lit(True).alias("_updated"))
-    c = parents.clients.join(latest, "client_id", "left")
-    return c.withColumn("wallet", F.when(F.col("_updated"), F.col("_wallet")).otherwise(F.col("wallet"))) \
-        .select(*parents.clients.columns)
+def current_clients(parents: LoadedState, kept: KeyedLog) -> DataFrame:
+    """The client table with the credits of every finished micro-batch."""
+    return apply_credit_changes(parents.clients, kept.read("credits"))
 
 
 def booking_outcomes(log: BatchLog) -> DataFrame:
@@ -125,7 +137,7 @@ def _booking_stream_log(spark: SparkSession, data_dir: str, root: str,
     parents = load_once(spark, data_dir, root, *PARENTS)
     log = BatchLog(spark, f"{root}/log")
     stream = feed_stream(spark, data_dir, BOOKINGS, max_files_per_trigger)
-    after = _wallet_updates(parents, log) if wallets else None
+    after = _wallet_updates(parents, log, wallet_log(spark, root)) if wallets else None
     run_available(stream, _log_bookings(spark, parents, log, after), f"{root}/checkpoint")
     return parents, log
 
@@ -133,12 +145,11 @@ def _booking_stream_log(spark: SparkSession, data_dir: str, root: str,
 def stream_cashback(spark: SparkSession, data_dir: str, root: str, **kw) -> DataFrame:
     """Client wallets kept current from a stream of booking messages.
 
-    Every micro-batch appends the new wallets of the clients it touches to the
-    client table's log; the table is each client's latest wallet, or the wallet
-    as loaded for clients no booking has reached.
+    Every micro-batch logs how it changed its clients' credits; the table is the clients
+    as loaded with all changes applied.
     """
-    parents, log = _booking_stream_log(spark, data_dir, root, wallets=True, **kw)
-    return current_clients(parents, log).select("client_id", "wallet")
+    parents, _ = _booking_stream_log(spark, data_dir, root, wallets=True, **kw)
+    return current_clients(parents, wallet_log(spark, root)).select("client_id", "wallet")
 
 
 def stream_wallet_changes(spark: SparkSession, data_dir: str, root: str, **kw) -> DataFrame:
@@ -147,8 +158,8 @@ def stream_wallet_changes(spark: SparkSession, data_dir: str, root: str, **kw) -
     Every micro-batch publishes one record per changed wallet under its batch id, once,
     for systems downstream; here each client's records are netted.
     """
-    _, log = _booking_stream_log(spark, data_dir, root, wallets=True, **kw)
-    net = log.read("wallets", WALLET_SCHEMA, keep_batch_id=True).groupBy("client_id").agg(
+    _booking_stream_log(spark, data_dir, root, wallets=True, **kw)
+    net = wallet_log(spark, root).read("wallets").groupBy("client_id").agg(
         F.min_by("wallet_before", "batch_id").alias("wallet_before"),
         F.max_by("wallet", "batch_id").alias("wallet_after"))
     return net.where(~F.col("wallet_before").eqNullSafe(F.col("wallet_after"))) \
@@ -224,31 +235,18 @@ def stream_ingest(spark: SparkSession, data_dir: str, root: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """All eight feeds as streams, with the loaded tables current after each micro-batch.
 
-    Every micro-batch appends its messages to a log and publishes the load of all
-    messages so far under its batch id. What counts is thus each message's seq, not when
-    it arrived: an earlier message displaces a stored one, and a message whose parent
-    was missing is accepted once the parent is there. A replayed batch finds its
-    version published and changes nothing.
+    What counts is each message's seq, not when it arrived, and a micro-batch costs what
+    the keys and trips it touches cost; see ``plans.arrivals``. A replayed micro-batch
+    changes nothing.
     """
-    log = BatchLog(spark, f"{root}/messages")
     stream = None
     for spec in FEEDS:
         s = envelope(feed_stream(spark, data_dir, spec, max_files_per_trigger), spec.feed)
         stream = s if stream is None else stream.unionByName(s)
-
-    def version(batch_id: int) -> TableStore:
-        return TableStore(spark, f"{root}/versions/v{batch_id:010d}")
+    tables = Arrivals(spark, f"{root}/tables")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.committed(batch_id):
-            return
-        for spec in FEEDS:
-            log.append(spec.feed, batch_id, open_envelopes(batch, spec))
-        feeds = Feeds(**{spec.feed: log.read(spec.feed, spec.raw_schema)
-                         .unionByName(log.read_batch(spec.feed, batch_id)) for spec in FEEDS})
-        apply_batch(spark, feeds, version(batch_id))
-        log.commit(batch_id)
+        tables.apply(Feeds(**{spec.feed: open_envelopes(batch, spec) for spec in FEEDS}), batch_id)
 
     run_available(stream, handle, f"{root}/checkpoint")
-    done = log.committed_ids()
-    return bookings_with_owner_wallet(LoadedState.read(version(done[-1])) if done else LoadedState.empty(spark))
+    return bookings_with_owner_wallet(tables.clients(), tables.table("bookings"))
