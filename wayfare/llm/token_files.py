@@ -208,4 +208,5 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
 
     before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = manifest.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    return shards.repartition(F.col("name")).mapInPandas(read, "key long, start long, n_tokens long, ids binary")
+    # A number of its own, as a small table would else be read by one task, and all ids with it.
+    return shards.repartition(max(1, shards.count()), "name").mapInPandas(read, "key long, start long, n_tokens long, ids binary")
