@@ -298,6 +298,12 @@ def late_parent_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                     f"{work_root(spark)}/wayfare/late-parents-{_digest(data_dir, feeds_version(spark, data_dir))}")
 
 
+def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of three batches added to and changed in the eight tables, read back as they stood after it."""
+    return batches.table_history(spark, read_feeds(spark, data_dir),
+                                 f"{work_root(spark)}/wayfare/history-{_digest(data_dir, feeds_version(spark, data_dir))}")
+
+
 def yearly_retier_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cashback replayed year by year with each client's tier re-derived at every year start."""
     return batches.yearly_retier_replay(loaded_state(spark, data_dir), _loaded_store(spark, data_dir))
