@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wayfare.operators import loyalty
 from wayfare.operators.providers import capability_guard as guard_pass
 from wayfare.operators.providers import provider_capabilities as capabilities_of
-from wayfare.plans import batches, catalog, corrections, quality, reports
+from wayfare.plans import batches, catalog, corrections, quality, reports, revenue, trip_providers
 from wayfare.plans.load import LoadedState, apply_batch, bookings_as_loaded, clients_as_loaded
 from wayfare.schema import TRAVELLERS
 from wayfare.sources.feeds import feeds_version, read_feeds
@@ -276,6 +276,14 @@ trip_itineraries = _report(reports.trip_itineraries)
 hotel_guests_per_night = _report(reports.hotel_guests_per_night)
 
 
+def replacement_providers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """For each booked service still to come, the provider on the same trip that can take over."""
+    return trip_providers.replacement_providers(loaded_state(spark, data_dir), as_of)
+
+
+trip_provider_plan = _report(trip_providers.trip_provider_plan)
+
+
 # ---------------------------------------------------------------- several batches
 
 def incremental_load(spark: SparkSession, data_dir: str, split: int | None = None) -> DataFrame:
@@ -309,11 +317,26 @@ def yearly_retier_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.yearly_retier_replay(loaded_state(spark, data_dir), _loaded_store(spark, data_dir))
 
 
-def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the corrections that the load turned away, and log every value they changed."""
+def _corrected(spark: SparkSession, data_dir: str) -> tuple[LoadedState, DataFrame]:
     loaded = _loaded_store(spark, data_dir)
     store = TableStore(spark, f"{loaded.root}-corrected")
-    return corrections.apply_corrections(LoadedState.read(loaded), loaded, store)[1]
+    return corrections.apply_corrections(LoadedState.read(loaded), loaded, store)
+
+
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the corrections that the load turned away, and log every value they changed."""
+    return _corrected(spark, data_dir)[1]
+
+
+def corrected_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wallets that are wrong because a booking or its trip was corrected after its cashback, and by how much."""
+    return corrections.corrected_wallets(loaded_state(spark, data_dir), _loaded_store(spark, data_dir), _corrected(spark, data_dir)[0])
+
+
+def revenue_changes(spark: SparkSession, data_dir: str, split: int | None = None) -> DataFrame:
+    """What two loads of bookings, provider moves and corrections each change in the revenue per year and provider."""
+    return revenue.revenue_changes(spark, read_feeds(spark, data_dir),
+                                   f"{work_root(spark)}/wayfare/revenue-{_digest(data_dir, feeds_version(spark, data_dir), split)}", split)
 
 
 # ---------------------------------------------------------------- catalog tables

@@ -14,12 +14,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.plans.load import BY_YEAR, STATE_SCHEMAS, LoadedState
+from wayfare.operators.loyalty import MONEY5, credit_wallets, owner_credits
+from wayfare.plans.load import BY_YEAR, STATE_SCHEMAS, LoadedState, clients_as_loaded
 from wayfare.schema import FEEDS, FeedSpec
 from wayfare.sources.store import TableStore
 
 
-def _corrected(stored: DataFrame, checked: DataFrame, spec: FeedSpec) -> DataFrame:
+def corrected_rows(stored: DataFrame, checked: DataFrame, spec: FeedSpec) -> DataFrame:
     """The stored rows that have a correction, with ``changes``: column, old and new value as text.
 
     ``new`` holds the corrected values. Of several corrections the latest counts.
@@ -53,7 +54,7 @@ def apply_corrections(state: LoadedState, loaded: TableStore, store: TableStore)
         if not store.published:
             stored = getattr(state, spec.table)
             corrected = store.write(f"corrected_{spec.table}",
-                                    _corrected(stored, loaded.read(f"checked_{spec.feed}"), spec))
+                                    corrected_rows(stored, loaded.read(f"checked_{spec.feed}"), spec))
             rows = stored.join(corrected.select(spec.key, "new"), spec.key, "left")
             rows = rows.withColumns({c: F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c))
                                      for c in spec.typed_schema.fieldNames() if c != spec.key})
@@ -69,3 +70,18 @@ def apply_corrections(state: LoadedState, loaded: TableStore, store: TableStore)
     if not store.published:
         store.publish()
     return replace(state, **tables), reduce(DataFrame.unionByName, logs)
+
+
+def corrected_wallets(state: LoadedState, loaded: TableStore, corrected: LoadedState) -> DataFrame:
+    """Clients whose wallet would differ had their bookings and trips been right from the start.
+
+    ``corrected`` are the tables after :func:`apply_corrections`. Tiers, rates and the wallets
+    to start from stay as loaded. A booking whose corrected trip has no owner, or one without a
+    tier, credits nobody. Returns client_id, wallet, wallet_due and their difference.
+    """
+    clients = clients_as_loaded(loaded)
+    credits = owner_credits(corrected.bookings, corrected.trips, clients.where("tier is not null"), state.tiers)
+    due = credit_wallets(clients, credits).select("client_id", F.col("wallet").alias("wallet_due"))
+    return state.clients.select("client_id", "wallet").join(due, "client_id") \
+        .where(~F.col("wallet").eqNullSafe(F.col("wallet_due"))) \
+        .select("client_id", "wallet", "wallet_due", (F.col("wallet_due") - F.col("wallet")).cast(MONEY5).alias("difference"))

@@ -648,6 +648,66 @@ WHERE n.seq = (SELECT max(seq) FROM {checked} m WHERE m.{key} = n.{key} AND m.ru
   AND n.{c} IS DISTINCT FROM a.{c} AND n.{c} IS DISTINCT FROM s.{c}"""
     for table, checked, stored, key, columns in _CORRECTABLE for c in columns)
 
+# Bookings after the load with the latest correction of each, and trips likewise.
+_CORRECTED_BOOKINGS = """,
+fixes AS (
+  SELECT n.*, a.booked_at AS booked_at_0, a.price AS price_0, a.trip_id AS trip_0, a.provider_id AS provider_0
+  FROM (SELECT * FROM bk_f WHERE rule = 'key' AND booking_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY seq DESC) = 1) n
+  JOIN bk_f a ON a.booking_id = n.booking_id AND a.rule IS NULL),
+fixed_bookings AS (
+  SELECT b.booking_id, b.seq,
+         CASE WHEN f.booked_at IS DISTINCT FROM f.booked_at_0 THEN f.booked_at ELSE b.booked_at END AS booked_at,
+         CASE WHEN f.price IS DISTINCT FROM f.price_0 THEN f.price ELSE b.price END AS price,
+         CASE WHEN f.trip_id IS DISTINCT FROM f.trip_0 THEN f.trip_id ELSE b.trip_id END AS trip_id,
+         CASE WHEN f.provider_id IS DISTINCT FROM f.provider_0 THEN f.provider_id ELSE b.provider_id END AS provider_id
+  FROM final_bookings b LEFT JOIN fixes f ON f.booking_id = b.booking_id)"""
+
+CORRECTED_WALLETS_SQL = CONSOLIDATED_STATE_CTES + _CORRECTED_BOOKINGS + """,
+fixed_trips AS (
+  SELECT t.trip_id, CASE WHEN n.trip_id IS NULL THEN t.client_id ELSE n.client_id END AS client_id
+  FROM acc_trips t LEFT JOIN (SELECT * FROM tr_f WHERE rule = 'key' AND trip_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY seq DESC) = 1) n ON n.trip_id = t.trip_id),
+due AS (
+  SELECT c.client_id, sum(CAST(round(b.price * p.cashback_pct * 0.01, 2) AS DECIMAL(8,2))) AS credit,
+         bool_or(b.price IS NULL OR p.cashback_pct IS NULL) AS unknown
+  FROM fixed_bookings b JOIN fixed_trips t ON t.trip_id = b.trip_id JOIN acc_clients_loaded c ON c.client_id = t.client_id
+  JOIN acc_tiers p ON p.tier = c.tier GROUP BY c.client_id),
+wallets AS (
+  SELECT c.client_id, c.wallet, CAST(CASE WHEN d.client_id IS NULL THEN l.wallet WHEN d.unknown OR l.wallet IS NULL THEN NULL
+                                          ELSE least(l.wallet + d.credit, 999.99) END AS DECIMAL(5,2)) AS wallet_due
+  FROM acc_clients c JOIN acc_clients_loaded l ON l.client_id = c.client_id LEFT JOIN due d ON d.client_id = c.client_id)
+SELECT client_id, wallet, wallet_due, wallet_due - wallet FROM wallets WHERE wallet IS DISTINCT FROM wallet_due"""
+
+REVENUE_CHANGES_SQL = CONSOLIDATED_STATE_CTES + _CORRECTED_BOOKINGS + """,
+half AS (
+  SELECT seq AS split FROM (SELECT DISTINCT seq FROM bookings)
+  QUALIFY row_number() OVER (ORDER BY seq) = (count(*) OVER () + 1) // 2),
+entries AS (
+  SELECT CASE WHEN seq < split THEN 1 ELSE 2 END AS step, booked_at, booked_provider_id AS provider_id, price, 1 AS n FROM final_bookings, half
+  UNION ALL SELECT 3, booked_at, booked_provider_id, price, -1 FROM final_bookings
+  UNION ALL SELECT 3, booked_at, provider_id, price, 1 FROM final_bookings
+  UNION ALL SELECT 4, booked_at, provider_id, price, -1 FROM final_bookings
+  UNION ALL SELECT 4, booked_at, provider_id, price, 1 FROM fixed_bookings)
+SELECT step, year(booked_at), provider_id, sum(n), sum(price * n)
+FROM entries WHERE price IS NOT NULL GROUP BY ALL HAVING sum(n) <> 0 OR sum(price * n) <> 0"""
+
+REPLACEMENT_PROVIDERS_SQL = CONSOLIDATED_STATE_CTES + f""",
+dates AS (
+  SELECT seq, 'A' AS kind, {_date('activity_date')} AS last FROM activity_details
+  UNION SELECT seq, 'H', greatest({_date('departure_date')}, {_date('arrival_date')}) FROM hotel_details
+  UNION SELECT seq, 'T', greatest({_date('departure_date')}, {_date('return_date')}) FROM transport_details),
+coming AS (
+  SELECT booking_id, list(DISTINCT kind) AS kinds FROM acc_details JOIN dates USING (seq, kind)
+  GROUP BY booking_id HAVING max(last) >= DATE '2024-07-01')
+SELECT b.booking_id, b.client_id, b.provider_id, b.price,
+       (SELECT arg_min(o.provider_id, o.booking_id) FROM final_bookings o JOIN acc_providers p ON p.provider_id = o.provider_id
+        WHERE o.trip_id = b.trip_id AND o.provider_id <> b.provider_id
+          AND (NOT list_contains(c.kinds, 'A') OR contains(p.capabilities, 'A'))
+          AND (NOT list_contains(c.kinds, 'H') OR contains(p.capabilities, 'H'))
+          AND (NOT list_contains(c.kinds, 'T') OR contains(p.capabilities, 'T')))
+FROM owned_final b JOIN coming c ON c.booking_id = b.booking_id"""
+
 # Every message with its key and, if a missing parent blocks it, that parent; then each chain is followed up.
 REJECTION_ROOT_CAUSES_SQL = LOADED_STATE_CTES.replace("WITH\n", "WITH RECURSIVE\n", 1) + """,
 sent AS (
@@ -766,5 +826,8 @@ def all_queries() -> dict[str, str]:
         "cashback_by_month": CASHBACK_BY_MONTH_SQL,
         "stream_wallet_changes": STREAM_WALLET_CHANGES_SQL,
         "apply_corrections": APPLY_CORRECTIONS_SQL,
+        "corrected_wallets": CORRECTED_WALLETS_SQL,
+        "revenue_changes": REVENUE_CHANGES_SQL,
+        "replacement_providers": REPLACEMENT_PROVIDERS_SQL,
         "rejection_root_causes": REJECTION_ROOT_CAUSES_SQL,
     }
