@@ -1,10 +1,11 @@
 """Main texts of made-up pages, and languages learned from made-up texts."""
 
 import random
+import time
 
 from pyspark.sql import functions as F
 from wayfare.llm import language
-from wayfare.llm.templates import main_text
+from wayfare.llm.templates import Page, main_text
 
 SCHEMA = "page_id long, url string, html string, text string"
 
@@ -45,6 +46,55 @@ def test_a_box_on_few_pages_of_a_large_host_is_deleted(spark):
     assert _texts(spark, pages) == [f"Story {i}" for i in range(100)]
 
 
+def test_nothing_in_an_article_is_template(spark):
+    # Made-up quiz pages, whose answers are the same on all of them.
+    page = "<div><p>Call us now</p></div><article><p>Question {}?</p><ul><li>Yes<li>No</ul><div>Think first</div></article>"
+    pages = [("https://quiz.example/%d" % i, page.format(i)) for i in range(6)]
+    assert _texts(spark, pages) == [f"Question {i}?\n\nYes\n\nNo\n\nThink first" for i in range(6)]
+
+
+def test_templates_match_counting_every_subtree(spark):
+    rnd = random.Random(3)
+
+    def tree(depth):
+        if depth == 0 or rnd.random() < 0.3:
+            return "p", rnd.choice("abcdefgh") * rnd.randint(1, 2)
+        return "div", [tree(depth - 1) for _ in range(rnd.randint(1, 3))]
+
+    def html(node):
+        return f"<{node[0]}>{node[1] if node[0] == 'p' else ''.join(map(html, node[1]))}</{node[0]}>"
+
+    def text(node, gone=()):
+        return [] if repr(node) in gone else [node[1]] if node[0] == "p" else [t for n in node[1] for t in text(n, gone)]
+
+    def subtrees(node):
+        return {repr(node)}.union(*(subtrees(n) for n in node[1] if node[0] == "div"))
+
+    pages = [(f"https://{i % 3}.example/{i}", ("div", [("p", f"story {i // 2}"), tree(3), tree(2)])) for i in range(60)]
+    on = {}
+    for url, page in pages:
+        for subtree in subtrees(page):
+            on.setdefault((url[:9], subtree), set()).add(tuple(text(page)))
+    want = ["\n\n".join(text(page, {s for (host, s), texts in on.items() if host == url[:9] and len(texts) >= 5})) for url, page in pages]
+    assert want != ["\n\n".join(text(page)) for _, page in pages]
+    assert _texts(spark, [(url, html(page)) for url, page in pages]) == want
+
+
+def test_columns_of_any_name_are_kept(spark):
+    rows = spark.createDataFrame([(1, "<p>A", "h", "p", "t")], "row long, html string, _host string, _page string, _template string") \
+        .selectExpr("*", "'https://a.example/' url")
+    assert main_text(rows).first().asDict() == {
+        "row": 1, "html": "<p>A", "_host": "h", "_page": "p", "_template": "t", "url": "https://a.example/", "text": "A"}
+
+
+def test_time_follows_the_size_of_nested_pages():
+    def seconds(levels):
+        start = time.perf_counter()
+        assert len(Page("<div>a" * levels).subtrees) == levels
+        return time.perf_counter() - start
+    assert min(seconds(8000) for _ in range(3)) < 10 * min(seconds(2000) for _ in range(3))
+
+
 def test_copies_of_a_page_are_no_template(spark):
     page = "<div><p>A long story</p></div>"
     assert _texts(spark, [("https://a.example/%d" % i, page) for i in range(9)]) == ["A long story"] * 9

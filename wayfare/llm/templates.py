@@ -1,10 +1,11 @@
 """The main text of web pages, without the template of their site.
 
-A page's elements form a tree. Every subtree outside the prose is hashed with its
+A page's elements form a tree. Every subtree outside the article is hashed with its
 text, and the hashes are counted per host: what recurs on many different pages of a
 host belongs to its template and is deleted. Menus, adverts and the like that differ
 from page to page are known by their tags, classes and roles. What an ``article`` or
-``main`` element holds is taken for the text where a page has one.
+``main`` element holds is taken for the text where a page has one, and nothing in it
+counts as template, however often it recurs.
 """
 
 from __future__ import annotations
@@ -46,10 +47,11 @@ class Page(HTMLParser):
         self.blocks: list[tuple[str, bool, bool, tuple[int, ...]]] = []
         #: Each article and main element: its name, the marked elements around it, and the blocks it spans.
         self.mains: list[tuple[str, tuple[int, ...], int, int]] = []
-        #: Hash of each container's subtree, and the blocks it spans.
+        #: Hash of each subtree outside the articles, and the blocks it spans.
         self.subtrees: list[tuple[int, int, int]] = []
         self._text: list[str] = []
-        self._open: list[tuple[str, bool, bool, tuple[int, ...], int]] = [("", False, False, (), 0)]
+        #: Open elements, each with a running hash of its texts and the hashes of the blocks in it.
+        self._open: list[tuple[str, bool, bool, tuple[int, ...], int, xxhash.xxh64]] = [("", False, False, (), 0, xxhash.xxh64())]
         self._marked = 0
         self.feed(html)
         self.close()
@@ -60,18 +62,20 @@ class Page(HTMLParser):
     def _flush(self) -> None:
         if text := " ".join("".join(self._text).split()):
             self.blocks.append((text, *self._open[-1][1:4]))
+            self._open[-1][5].update(b"\0" + text.encode(errors="replace"))
         self._text = []
 
     def _end(self) -> None:
-        tag, hidden, main, marks, first = self._open[-1]
+        tag, hidden, main, marks, first, inside = self._open[-1]
         if tag in BLOCKS:
             self._flush()
         self._open.pop()
         if tag in ("article", "main") and not hidden:
             self.mains.append((tag, marks, first, len(self.blocks)))
-        if len(self.blocks) > first and (tag in CONTAINERS or tag == "p" and not main) and tag not in ("html", "body", "article", "main"):
-            inside = "\n".join([tag, *(text for text, *_ in self.blocks[first:])])
-            self.subtrees.append((xxhash.xxh64_intdigest(inside.encode(errors="replace")) - (1 << 63), first, len(self.blocks)))
+        if len(self.blocks) > first and tag in BLOCKS:
+            self._open[-1][5].update(b"\1" + tag.encode() + inside.digest())
+            if not main and (tag in CONTAINERS or tag == "p") and tag not in ("html", "body"):
+                self.subtrees.append((xxhash.xxh64_intdigest(tag.encode() + inside.digest()) - (1 << 63), first, len(self.blocks)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -86,13 +90,14 @@ class Page(HTMLParser):
         elif tag == "br":
             self._text.append(" ")
         if tag not in VOID:
-            _, hidden, main, marks, _ = self._open[-1]
+            _, hidden, main, marks, _, inside = self._open[-1]
             named = _NAMES.findall(" ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower())
             if tag != "body" and tag != "html" and not MARKS.isdisjoint(named):
                 self._marked += 1
                 marks = (*marks, self._marked)
             hidden |= tag in HIDDEN or tag == "header" and not main or any(k == "hidden" for k, _ in attrs)
-            self._open.append((tag, hidden, main or tag in ("article", "main") and not hidden, marks, len(self.blocks)))
+            self._open.append((tag, hidden, main or tag in ("article", "main") and not hidden, marks, len(self.blocks),
+                               xxhash.xxh64() if tag in BLOCKS else inside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -138,13 +143,13 @@ class Page(HTMLParser):
         return [seen and (block[2] or not has_main) for block, seen in zip(self.blocks, shown)]
 
     def text(self, template: tuple[int, ...] | np.ndarray) -> list[str]:
-        """The blocks of the main text, without subtrees whose hash is in ``template``."""
+        """The blocks of the main text, without subtrees outside the article whose hash is in ``template``."""
         known = {int(x) for x in template}
         gone = np.zeros(len(self.blocks), bool)
         for value, first, last in self.subtrees:
             if value in known:
                 gone[first:last] = True
-        return [text for (text, *_), shown, out in zip(self.blocks, self.shown(), gone) if shown and not out]
+        return [text for (text, _, main, _), shown, out in zip(self.blocks, self.shown(), gone) if shown and (main or not out)]
 
 
 def host_of(url: Column) -> Column:
@@ -155,8 +160,8 @@ def host_of(url: Column) -> Column:
 def main_text(pages: DataFrame, least_pages: int = 5, url: str = "url", html: str = "html") -> DataFrame:
     """``pages`` with ``text``: the blocks of the main text, parted by empty lines.
 
-    A subtree belongs to the template of a host if it stands on at least
-    ``least_pages`` pages with different texts, however many pages the host has.
+    A subtree belongs to the template of a host if it stands outside the article on at
+    least ``least_pages`` pages with different texts, however many pages the host has.
     Copies of a page count as one. Pages without a host share no template. Null and
     empty pages give an empty text.
     """
@@ -165,9 +170,11 @@ def main_text(pages: DataFrame, least_pages: int = 5, url: str = "url", html: st
             rows = []
             for host, at, source in zip(batch["host"], batch["page"], batch["html"]):
                 page = Page(source)
-                content, shown, found = page.content(), page.shown(), {}
+                content, found = page.content(), {}
+                # Shown blocks outside the article before each block.
+                before = np.cumsum([0, *(seen and not main for seen, (_, _, main, _) in zip(page.shown(), page.blocks))])
                 for value, first, last in page.subtrees:
-                    found[value] = found.get(value, False) or any(shown[first:last])
+                    found[value] = found.get(value, False) or bool(before[last] > before[first])
                 rows += [(host, content, at, value, seen) for value, seen in found.items()]
             yield pd.DataFrame(rows, columns=["host", "content", "page", "subtree", "shown"])
 
@@ -186,6 +193,7 @@ def main_text(pages: DataFrame, least_pages: int = 5, url: str = "url", html: st
         .agg(F.collect_set("subtree").alias("_template")).write.parquet(f"{folder}/pages")
     # Read back as a plain table, so that Spark knows its size when it plans the join.
     templates = spark.read.parquet(f"{folder}/pages")
-    return pages.join(templates, (host_of(F.col(url)) == F.col("_host")) & (F.xxhash64(html) == F.col("_page")), "left") \
-        .withColumn("_text", F.pandas_udf(texts, "string")(F.col(html), F.col("_template"))) \
-        .select(*(c for c in pages.columns if c != "text"), F.col("_text").alias("text"))
+    rows = pages.select(F.struct("*").alias("row"))
+    return rows.join(templates, (host_of(F.col("row")[url]) == F.col("_host")) & (F.xxhash64(F.col("row")[html]) == F.col("_page")), "left") \
+        .select(*(F.col("row")[c].alias(c) for c in pages.columns if c != "text"),
+                F.pandas_udf(texts, "string")(F.col("row")[html], F.col("_template")).alias("text"))
