@@ -7,7 +7,7 @@ as Parquet in the shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm import language
@@ -19,12 +19,22 @@ from wayfare.llm.simhash import without_near_duplicates
 from wayfare.sources.store import new_folder
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``doc_`` before all names, so that none is that of an operator's result."""
+    return docs.toDF(*(f"doc_{c}" for c in docs.columns))
+
+
+def _documents(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` in ``rows`` that :func:`_set_apart` renamed, with those ``changed`` replaced."""
+    return rows.select(*(changed.get(c, F.col(f"doc_{c}")).alias(c) for c in docs.columns))
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set each document's language; drop those in no recognisable language."""
     for_texts(spark)
     model = language.fit(docs, F.col("text"), F.col("lang"))
-    found = language.with_language(docs, model, F.col("text"), F.col("lang"), F.col("source"))
-    return found.where(F.col("language") != language.UNKNOWN).withColumn("lang", F.col("language")).select(*docs.columns)
+    found = language.with_language(_set_apart(docs), model, F.col("doc_text"), F.col("doc_lang"), F.col("doc_source"))
+    return _documents(found.where(F.col("language") != language.UNKNOWN), docs, lang=F.col("language"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,15 +46,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that earlier documents have; drop documents of which nothing is left."""
     for_texts(spark)
-    cut = without_repeats(docs).where("n_removed = 0 or kept != ''")
-    return cut.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cut = without_repeats(_set_apart(docs), key="doc_doc_id", text="doc_text").where("n_removed = 0 or kept != ''")
+    return _documents(cut, docs, text=F.col("kept"), n_chars=F.length("kept").cast("long"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that share too much with the benchmark."""
     for_texts(spark)
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return with_contamination(docs, items).where("not contaminated").select(*docs.columns)
+    return _documents(with_contamination(_set_apart(docs), items, text="doc_text").where("not contaminated"), docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
