@@ -118,6 +118,21 @@ def test_languages_from_all_evidence(spark):
     assert language.with_language(empty, language.fit(empty, *columns), *columns, F.col("host")).isEmpty()
 
 
+def test_declarations_of_one_language_are_one(spark):
+    codes = language.language_codes(spark)
+    said = ["en", "eng", "English", " en-GB", "Deutsch", "german", "ger-x", "Français", "ceb", "xx", "klingonish", "", None, "12"]
+    rows = spark.createDataFrame(list(enumerate(said)), "id long, said string").withColumn("code", language.language_of(F.col("said"), codes))
+    assert [r.code for r in rows.orderBy("id").collect()] == [
+        "en", "en", "en", "en", "de", "de", "de", "fr", "ceb", "xx", "", "", "", ""]
+
+
+def test_long_texts_count_the_same_in_parts():
+    text = "It was, so they say, a  dark -- and ÉTÉ-like night... 12 " * 40
+    for part in (1, 2, 3, 7, 100):
+        assert (language.trigram_counts(text, part) == language.trigram_counts(text)).all()
+    assert language.trigram_counts("12 | 3").sum() == language.trigram_counts("").sum() == 0 < language.trigram_counts("e").sum()
+
+
 def test_rare_languages_are_learned(spark):
     rnd = random.Random(2)
     def text(letters):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from fractions import Fraction
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -119,8 +120,9 @@ def with_contamination(docs: DataFrame, items: DataFrame, width: int = 13, share
     """``docs`` with ``found`` (see ``occurrences``) and ``contaminated``.
 
     A document is contaminated if at least ``share`` of its words, and not none,
-    lie inside passages of the test items.
+    lie inside passages of the test items. Columns with the names of the new ones
+    are replaced.
     """
     found = docs.withColumn("found", occurrences(F.col(text), items, width, **item_columns))
-    hit, words = F.col("found.n_hit"), F.col("found.n_words")
-    return found.withColumn("contaminated", (hit > 0) & (hit * round(1 / share) >= words))
+    hit, words, least = F.col("found.n_hit"), F.col("found.n_words"), Fraction(str(share))
+    return found.withColumn("contaminated", (hit > 0) & (hit * least.denominator >= words * least.numerator))

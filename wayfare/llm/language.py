@@ -20,9 +20,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.llm.columns import unused_names
 from wayfare.sources.store import new_folder
 
 BUCKETS = 1 << 14
@@ -33,16 +34,22 @@ TRIGRAM_WEIGHT = 1 / 3
 SMOOTHING = 20.0
 
 
-def trigrams(text: str) -> np.ndarray:
-    """Hash buckets of the letter trigrams; all that is not a letter counts as one space."""
-    letters = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32).copy()
-    letters[(letters < 97) | ((letters > 122) & (letters < 170))] = 32
-    letters = np.concatenate([[32], letters, [32]]).astype(np.uint32)
-    letters = letters[(letters != 32) | (np.concatenate([[0], letters[:-1]]) != 32)]
-    if len(letters) < 3:
-        return np.zeros(0, np.int64)
-    mixed = (letters[:-2] * np.uint32(0x9E3779B1)) ^ (letters[1:-1] * np.uint32(0x85EBCA77)) ^ (letters[2:] * np.uint32(0xC2B2AE3D))
-    return ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x27D4EB2F) >> np.uint32(18)).astype(np.int64)
+def trigram_counts(text: str, part: int = 1 << 20) -> np.ndarray:
+    """How often each bucket of letter trigrams occurs; all that is not a letter counts as one space.
+
+    The text is read in parts of ``part`` characters, so that long ones need no more memory.
+    """
+    counts, last = np.zeros(BUCKETS, np.int64), np.array([32], np.uint32)
+    for at in range(0, len(text), part):
+        letters = np.frombuffer(text[at:at + part].lower().encode("utf-32-le", "surrogatepass"), np.uint32).copy()
+        letters[(letters < 97) | ((letters > 122) & (letters < 170))] = 32
+        letters = np.concatenate([last, letters, [32] if at + part >= len(text) else []]).astype(np.uint32)
+        letters = letters[(letters != 32) | (np.concatenate([[0], letters[:-1]]) != 32)]
+        if len(letters) > 2:
+            mixed = (letters[:-2] * np.uint32(0x9E3779B1)) ^ (letters[1:-1] * np.uint32(0x85EBCA77)) ^ (letters[2:] * np.uint32(0xC2B2AE3D))
+            counts += np.bincount((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x27D4EB2F) >> np.uint32(18), minlength=BUCKETS)
+        last = letters[-2:]
+    return counts
 
 
 @dataclass(frozen=True)
@@ -54,15 +61,37 @@ class TextModel:
 
     def scores(self, text: str | None) -> np.ndarray:
         """The log-likelihood of a text in each language; without letters only ``UNKNOWN`` is possible."""
-        found = trigrams(text) if text else ()
+        counts = trigram_counts(text or "")
+        found = np.flatnonzero(counts)
         if not len(found):
             return np.array([-1e6] * (len(self.languages) - 1) + [0.0])
-        return self.weights[found].sum(axis=0, dtype=np.float64) * TRIGRAM_WEIGHT
+        return counts[found].astype(np.float64) @ self.weights[found].astype(np.float64) * TRIGRAM_WEIGHT
+
+
+#: The older three-letter codes of ISO 639-2 that differ from those in use today.
+OLDER_CODES = {"alb": "sq", "arm": "hy", "baq": "eu", "bur": "my", "chi": "zh", "cze": "cs", "dut": "nl", "fre": "fr", "geo": "ka", "ger": "de",
+               "gre": "el", "ice": "is", "mac": "mk", "mao": "mi", "may": "ms", "per": "fa", "rum": "ro", "slo": "sk", "tib": "bo", "wel": "cy"}
 
 
-def language_of(declared: Column) -> Column:
-    """The language in a declaration such as ``pt-BR``: ``pt``; empty if there is none."""
-    return F.regexp_extract(F.lower(declared), "^[a-z]+", 0)
+def language_codes(spark: SparkSession) -> dict[str, str]:
+    """The two-letter code for each language's three-letter code, English name and own name, as Java knows them."""
+    locale, codes = spark.sparkContext._jvm.java.util.Locale, dict(OLDER_CODES)
+    for code in locale.getISOLanguages():
+        of = locale.forLanguageTag(code)
+        for name in (of.getISO3Language(), of.getDisplayLanguage(locale.ENGLISH), of.getDisplayLanguage(of)):
+            codes.setdefault(name.lower(), str(code))
+    return codes
+
+
+def language_of(declared: Column, codes: dict[str, str]) -> Column:
+    """The language in a declaration such as ``pt-BR``, ``por`` or ``Portuguese``: ``pt``.
+
+    Codes of two or three letters that ``codes`` does not hold stand for themselves.
+    Other words name no language and give an empty string, as does a missing declaration.
+    """
+    word = F.regexp_extract(F.lower(F.trim(declared)), r"^\p{L}+", 0)
+    known = F.create_map(*[F.lit(x) for pair in codes.items() for x in pair])[word]
+    return F.when(F.length(word) == 2, word).otherwise(F.coalesce(known, F.when(F.length(word) == 3, word), F.lit("")))
 
 
 def fit(texts: DataFrame, text: Column, label: Column, most_texts: int = 5_000, least_texts: int = 5) -> TextModel:
@@ -72,7 +101,7 @@ def fit(texts: DataFrame, text: Column, label: Column, most_texts: int = 5_000,
     Among fewer than a thousand texts for each of these, one in a thousand is enough.
     """
     spark, at = texts.sparkSession, new_folder(texts.sparkSession, "labels")
-    rows = texts.select(text.alias("text"), language_of(label).alias("label")).where("text != '' and label != ''") \
+    rows = texts.select(text.alias("text"), language_of(label, language_codes(spark)).alias("label")).where("text != '' and label != ''") \
         .withColumn("hash", F.xxhash64("text"))
     rows.select("label", "hash").distinct().groupBy("label").agg(F.count("*").alias("texts")).write.parquet(at)
     sizes = spark.read.parquet(at)
@@ -85,7 +114,7 @@ def fit(texts: DataFrame, text: Column, label: Column, most_texts: int = 5_000,
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, of in batch.groupby("label")["text"]:
-                seen = sum(np.bincount(trigrams(t), minlength=BUCKETS) for t in of)
+                seen = sum(trigram_counts(t) for t in of)
                 at = np.flatnonzero(seen)
                 yield pd.DataFrame({"label": name, "bucket": at, "n": seen[at]})
 
@@ -117,9 +146,10 @@ def with_language(rows: DataFrame, model: TextModel, text: Column, declared: Col
     def best(texts: pd.Series) -> pd.Series:
         return pd.Series([int(model.scores(t).argmax()) for t in texts], dtype="int32")
 
-    said, short = language_of(declared), F.lower(F.substring(declared, 1, 2))
-    said = F.when(said.isin(names), said).when(short.isin(names), short)
+    said = language_of(declared, language_codes(rows.sparkSession))
+    said = F.when(said.isin(names), said)
     where = F.lower(host)
+    at, of_host, priors, likely = unused_names(rows, "at", "host", "prior", "evidence")
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "languages")
     rows.select(where.alias("host"), said.alias("declared"), F.pandas_udf(best, "int")(text).alias("of")) \
         .groupBy("host", "declared", "of").count().write.parquet(f"{folder}/counts")
@@ -135,7 +165,7 @@ def with_language(rows: DataFrame, model: TextModel, text: Column, declared: Col
     hosts = counts.where("host is not null").groupBy("host").agg(F.array(*spread).alias("own")).withColumn("suffix", suffix_of(F.col("host")))
     suffixes = hosts.groupBy("suffix").agg(F.array(*(F.sum(F.get("own", i)) for i in range(n))).alias("all")) \
         .select("suffix", smoothed(F.col("all"), F.array(*map(F.lit, everywhere))).alias("wider"))
-    hosts.join(suffixes, "suffix").select(F.col("host").alias("_host"), smoothed(F.col("own"), F.col("wider")).alias("_prior")) \
+    hosts.join(suffixes, "suffix").select(F.col("host").alias(of_host), smoothed(F.col("own"), F.col("wider")).alias(priors)) \
         .write.parquet(f"{folder}/hosts")
 
     # How often texts of each language declare each language.
@@ -143,10 +173,10 @@ def with_language(rows: DataFrame, model: TextModel, text: Column, declared: Col
     totals = [sum(x[i] for x in seen.values()) + len(seen) for i in range(n)]
     says = {name: np.array([math.log((x[i] + 1) / totals[i]) for i in range(n)]) for name, x in seen.items()}
 
-    prior = F.coalesce("_prior", F.array(*map(F.lit, everywhere)))
+    prior = F.coalesce(priors, F.array(*map(F.lit, everywhere)))
     evidence = F.zip_with(F.pandas_udf(score, "array<double>")(text, said), prior, lambda a, p: a + F.log(p))
-    joined = rows.withColumn("_at", where).join(spark.read.parquet(f"{folder}/hosts"), F.col("_at") == F.col("_host"), "left")
-    most = F.array_max("_evidence")
-    return joined.withColumn("_evidence", evidence).select(
-        *(c for c in rows.columns if c not in ("language", "confidence")), F.get(F.array(*map(F.lit, names)), (F.array_position("_evidence", most) - 1).cast("int")).alias("language"),
-        (1 / F.aggregate("_evidence", F.lit(0.0), lambda a, x: a + F.exp(x - most))).alias("confidence"))
+    joined = rows.withColumn(at, where).join(spark.read.parquet(f"{folder}/hosts"), F.col(at) == F.col(of_host), "left")
+    most = F.array_max(likely)
+    return joined.withColumn(likely, evidence).select(
+        *(c for c in rows.columns if c not in ("language", "confidence")), F.get(F.array(*map(F.lit, names)), (F.array_position(likely, most) - 1).cast("int")).alias("language"),
+        (1 / F.aggregate(likely, F.lit(0.0), lambda a, x: a + F.exp(x - most))).alias("confidence"))

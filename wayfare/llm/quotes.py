@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.llm.columns import unused_names
 from wayfare.sources.store import new_folder
 
 # In all patterns, only \n ends a line (flag d).
@@ -88,8 +89,10 @@ def reply_threads(messages: DataFrame, group: str = "conv_id", order: str = "tur
         rounds.append(f"{folder}/{len(rounds)}")
     links = spark.read.parquet(*rounds).where("known")
 
-    links = links.select(F.col("group").alias("_group"), F.col("at").alias("_at"), F.col("replies_to").alias("_replies_to"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
+    names = unused_names(messages, "group", "at", "replies_to", "top", "depth")
+    of, at, replies_to, top, depth = names
+    links = links.select("group", "at", "replies_to", "top", "depth").toDF(*names)
     own_text = F.trim(F.array_join(F.transform(F.filter(passages(F.col(text)), lambda x: x["level"] == 0), lambda x: x["body"]), "\n"))
-    return messages.join(links, (F.col(group) == F.col("_group")) & (F.col(order) == F.col("_at")), "left").select(
-        *(messages[c] for c in messages.columns if c not in ("replies_to", "thread", "depth", "own_text")), F.col("_replies_to").alias("replies_to"),
-        F.coalesce("_top", messages[order]).alias("thread"), F.coalesce("_depth", F.lit(0)).alias("depth"), own_text.alias("own_text"))
+    return messages.join(links, (F.col(group) == F.col(of)) & (F.col(order) == F.col(at)), "left").select(
+        *(messages[c] for c in messages.columns if c not in ("replies_to", "thread", "depth", "own_text")), F.col(replies_to).alias("replies_to"),
+        F.coalesce(top, messages[order]).alias("thread"), F.coalesce(depth, F.lit(0)).alias("depth"), own_text.alias("own_text"))

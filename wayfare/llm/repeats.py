@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.llm.columns import unused_names
 from wayfare.sources.store import new_folder
 
 GRAM = 5
@@ -201,8 +202,9 @@ def without_repeats(docs: DataFrame, least: int = 13, key: str = "doc_id", text:
         return pd.DataFrame(rows, columns=["kept", "n_words", "n_removed"])
 
     at = new_folder(docs.sparkSession, "repeats")
+    own, of, cuts = unused_names(docs, "key", "spans", "cuts")
     repeated_spans(docs, least, key, text).write.parquet(at)
-    spans = docs.sparkSession.read.parquet(at).select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
-    kept = F.pandas_udf(cut, "kept string, n_words long, n_removed long")(F.col(text), F.col("_spans"))
-    return docs.join(spans, F.col(key).cast("long") == F.col("_key"), "left").withColumn("_kept", kept) \
-        .select(*(c for c in docs.columns if c not in ("kept", "n_words", "n_removed")), "_kept.*")
+    spans = docs.sparkSession.read.parquet(at).select(F.col("key").alias(own), F.col("spans").alias(of))
+    kept = F.pandas_udf(cut, "kept string, n_words long, n_removed long")(F.col(text), F.col(of))
+    return docs.join(spans, F.col(key).cast("long") == F.col(own), "left").withColumn(cuts, kept) \
+        .select(*(c for c in docs.columns if c not in ("kept", "n_words", "n_removed")), f"{cuts}.*")

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.llm.columns import unused_names
 from wayfare.llm.components import connected_components
 from wayfare.sources.store import new_folder
 
@@ -165,14 +166,15 @@ def without_near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3,
     compared with nothing and all stay.
     """
     at = new_folder(docs.sparkSession, "firsts")
+    own, copy, rows = unused_names(docs, "key", "copy", "rows")
     _grouped(docs, width, distance, key, text).groupBy("group", "key", "copy").agg(F.count("*").alias("rows")) \
         .groupBy("group").agg(F.min(F.struct("key", "copy", "rows")).alias("first")) \
-        .select(F.col("first.key").alias("_key"), F.col("first.copy").alias("_copy"), F.col("first.rows").alias("_rows")).write.parquet(at)
+        .select(F.col("first.key").alias(own), F.col("first.copy").alias(copy), F.col("first.rows").alias(rows)).write.parquet(at)
     first = docs.sparkSession.read.parquet(at)
 
-    def chosen(rows: str) -> DataFrame:
-        return docs.join(first.where(rows), (F.col(key).cast("long") == F.col("_key")) & (F.xxhash64(text) == F.col("_copy")))
+    def chosen(which: Column) -> DataFrame:
+        return docs.join(first.where(which), (F.col(key).cast("long") == F.col(own)) & (F.xxhash64(text) == F.col(copy)))
 
     # Only rows that are equal in key and text have to be brought together.
-    return chosen("_rows = 1").select(*docs.columns).union(chosen("_rows > 1").dropDuplicates(["_key", "_copy"]).select(*docs.columns)) \
+    return chosen(F.col(rows) == 1).select(*docs.columns).union(chosen(F.col(rows) > 1).dropDuplicates([own, copy]).select(*docs.columns)) \
         .union(docs.where(F.col(key).isNull()))
