@@ -6,9 +6,11 @@ import pytest
 
 from data import data_root
 from wayfare import jobs
+from wayfare.plans import quality
+from wayfare.sources.feeds import read_feeds
 
 JOBS = ("client_total_spend", "clients_with_all_services", "clients_with_every_activity", "largest_trips",
-        "revenue_by_year", "provider_reach", "wallet_ledger", "tier_reassignment", "approx_top_providers",
+        "revenue_by_year", "provider_reach", "wallet_ledger", "spend_to_next_tier", "tier_reassignment", "approx_top_providers",
         "approx_travellers_per_provider", "trip_service_mix", "check_foreign_key", "capability_guard")
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -25,10 +27,17 @@ def test_no_python_and_no_pairing(spark, name):
 
 
 def test_yearly_filter_reaches_the_scan(spark):
-    plan = _plan(jobs.tier_reassignment(spark, os.path.join(data_root(), "sf0.001")))
+    plan = _plan(jobs.spend_to_next_tier(spark, os.path.join(data_root(), "sf0.001")))
     assert "PushedFilters: [IsNotNull(booked_at), GreaterThanOrEqual(booked_at" in plan
 
 
 def test_report_reads_only_its_columns(spark):
     plan = _plan(jobs.revenue_by_year(spark, os.path.join(data_root(), "sf0.001")))
     assert "ReadSchema: struct<booked_at:timestamp_ntz,price:decimal(8,2)>" in plan
+
+
+def test_each_feed_is_parsed_in_one_scan(spark):
+    feeds = read_feeds(spark, os.path.join(data_root(), "sf0.001"))
+    for parsed, n_feeds in ((quality.conform_dates(feeds), 5), (quality.conform_types(feeds), 3)):
+        plan = parsed._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == n_feeds

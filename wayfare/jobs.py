@@ -170,9 +170,9 @@ def tier_reassignment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     """Re-tier every client from this year's spend; writes the re-tiered client table."""
     store = _loaded_store(spark, data_dir)
     s = LoadedState.read(store)
-    retiered = store.write(f"clients_retiered_{as_of}", loyalty.retier_clients(s.clients, s.trips, s.bookings, as_of))
-    spend = loyalty.yearly_spend(s.clients, s.trips, s.bookings, as_of)
-    return spend.join(retiered.select("client_id", "tier"), "client_id").select("client_id", "spend", "tier")
+    tiers = store.write(f"tiers_{as_of}", loyalty.tier_reassignment(s.clients, s.trips, s.bookings, as_of))
+    store.write(f"clients_retiered_{as_of}", loyalty.with_tiers(s.clients, tiers))
+    return tiers
 
 
 def spend_to_next_tier(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -156,14 +156,17 @@ def yearly_spend(clients: DataFrame, trips: DataFrame, bookings: DataFrame, as_o
     """client_id, spend since 1 January of as_of's year (no upper bound; NULL price counts 0).
 
     When bookings carry their booking year (the partition column of the loaded
-    table), the filter also names it, so earlier years are never read.
+    table), the filter also names it, so earlier years are never read. When they carry
+    their owner, trips are not read either.
     """
     if "booked_year" in bookings.columns:
         bookings = bookings.where(F.col("booked_year") >= F.year(year_start(as_of)))
-    spent = bookings.where(F.col("booked_at") >= year_start(as_of).cast("timestamp_ntz")) \
-        .select("trip_id", F.coalesce("price", F.lit(0).cast(MONEY8)).alias("price")) \
-        .join(trips.select("trip_id", "client_id"), "trip_id") \
-        .groupBy("client_id").agg(F.sum("price").alias("spend"))
+    spent = bookings.where(F.col("booked_at") >= year_start(as_of).cast("timestamp_ntz"))
+    if "owner_id" in bookings.columns:
+        spent = spent.withColumn("client_id", F.col("owner_id"))
+    else:
+        spent = spent.join(trips.select("trip_id", "client_id"), "trip_id")
+    spent = spent.groupBy("client_id").agg(F.sum(F.coalesce("price", F.lit(0).cast(MONEY8))).alias("spend"))
     return clients.select("client_id").join(spent, "client_id", "left") \
         .select("client_id", F.coalesce("spend", F.lit(0).cast(SPEND)).cast(SPEND).alias("spend"))
 
@@ -176,6 +179,11 @@ def tier_reassignment(clients: DataFrame, trips: DataFrame, bookings: DataFrame,
 
 def retier_clients(clients: DataFrame, trips: DataFrame, bookings: DataFrame, as_of) -> DataFrame:
     """The client table with every tier recomputed; wallets and dates unchanged."""
-    t = tier_reassignment(clients, trips, bookings, as_of).select("client_id", F.col("tier").alias("_new"))
+    return with_tiers(clients, tier_reassignment(clients, trips, bookings, as_of))
+
+
+def with_tiers(clients: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The client table with the tiers that ``tiers`` (client_id, tier) gives."""
+    t = tiers.select("client_id", F.col("tier").alias("_new"))
     return clients.join(t, "client_id", "left").withColumn("tier", F.col("_new")) \
         .select(*clients.columns)

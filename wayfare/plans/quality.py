@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,32 +44,23 @@ NUMBER_COLUMNS = (("tier_plans", "fee", 5, 2), ("tier_plans", "cashback_pct", 3,
                   ("bookings", "adults", 3, 0), ("bookings", "children", 3, 0))
 
 
-def conform_dates(feeds: Feeds) -> DataFrame:
+def _parsed(feeds: Feeds, columns: dict[tuple[str, str], tuple[Column, Column]], kind: T.DataType) -> DataFrame:
+    """The text, value and fault of each of ``columns`` (table, column); every feed is read once."""
     parts = []
-    for table, column in DATE_COLUMNS:
-        m = distinct_messages(feeds.get(table))
-        if column == "booked_at":
-            value, bad = parse_timestamp(F.col(column))
-        else:
-            value, bad = parse_date(F.col(column))
-            value = value.cast(T.TimestampNTZType())
-        parts.append(m.select(F.lit(table).alias("table_name"), "seq", F.lit(column).alias("column_name"),
-                              F.col(column).alias("text"), value.alias("value"), bad.alias("bad")))
+    for table in dict.fromkeys(t for t, _ in columns):
+        values = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("text"), value.cast(kind).alias("value"), bad.alias("bad"))
+                  for (t, c), (value, bad) in columns.items() if t == table]
+        parts.append(distinct_messages(feeds.get(table)).select(F.lit(table).alias("table_name"), "seq", F.inline(F.array(*values))))
     return _union(parts)
 
 
+def conform_dates(feeds: Feeds) -> DataFrame:
+    return _parsed(feeds, {(t, c): (parse_timestamp if c == "booked_at" else parse_date)(F.col(c)) for t, c in DATE_COLUMNS}, T.TimestampNTZType())
+
+
 def conform_types(feeds: Feeds) -> DataFrame:
-    parts = []
-    for table, column, p, s in NUMBER_COLUMNS:
-        m = distinct_messages(feeds.get(table))
-        if column in ("adults", "children"):
-            value, bad = parse_count(F.col(column), p)
-        else:
-            value, bad = parse_decimal(F.col(column), p, s)
-        parts.append(m.select(F.lit(table).alias("table_name"), "seq", F.lit(column).alias("column_name"),
-                              F.col(column).cast("string").alias("text"),
-                              value.cast(T.DecimalType(8, 2)).alias("value"), bad.alias("bad")))
-    return _union(parts)
+    return _parsed(feeds, {(t, c): parse_count(F.col(c), p) if c in ("adults", "children") else parse_decimal(F.col(c), p, s)
+                           for t, c, p, s in NUMBER_COLUMNS}, T.DecimalType(8, 2))
 
 
 def row_failures(feeds: Feeds, names: tuple[str, ...]) -> DataFrame:
