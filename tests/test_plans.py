@@ -36,6 +36,17 @@ def test_report_reads_only_its_columns(spark):
     assert "ReadSchema: struct<booked_at:timestamp_ntz,price:decimal(8,2)>" in plan
 
 
+@pytest.mark.parametrize("name", ("trip_service_mix", "bookings_without_details", "bookings_with_several_kinds"))
+def test_bookings_meet_their_details_without_a_shuffle(spark, name):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Bucketed: true" in plan and "Exchange hashpartitioning(booking_id" not in plan
+
+
 def test_each_feed_is_parsed_in_one_scan(spark):
     feeds = read_feeds(spark, os.path.join(data_root(), "sf0.001"))
     for parsed, n_feeds in ((quality.conform_dates(feeds), 5), (quality.conform_types(feeds), 3)):

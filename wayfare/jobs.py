@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wayfare.operators import loyalty
 from wayfare.operators.providers import capability_guard as guard_pass
 from wayfare.operators.providers import provider_capabilities as capabilities_of
-from wayfare.plans import batches, catalog, corrections, quality, reports, revenue, trip_providers
+from wayfare.plans import batches, buckets, catalog, corrections, quality, reports, revenue, trip_providers
 from wayfare.plans.load import LoadedState, apply_batch, bookings_as_loaded, clients_as_loaded
 from wayfare.schema import TRAVELLERS
 from wayfare.sources.feeds import feeds_version, read_feeds
@@ -241,6 +241,15 @@ def _report(fn):
     return run
 
 
+def _report_by_booking(fn):
+    """A report that joins or groups by booking, over tables laid out by booking (once per load)."""
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(buckets.by_booking(spark, loaded_state(spark, data_dir), batch_store(spark, data_dir)))
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
 clients_per_tier = _report(reports.clients_per_tier)
 clients_per_city = _report(reports.clients_per_city)
 clients_with_all_services = _report(reports.clients_with_all_services)
@@ -259,10 +268,10 @@ revenue_by_tier = _report(reports.revenue_by_tier)
 provider_revenue = _report(reports.provider_revenue)
 revenue_by_year_and_provider = _report(reports.revenue_by_year_and_provider)
 provider_revenue_by_kind = _report(reports.provider_revenue_by_kind)
-trip_service_mix = _report(reports.trip_service_mix)
-bookings_without_details = _report(reports.bookings_without_details)
-bookings_with_several_kinds = _report(reports.bookings_with_several_kinds)
-repeated_details = _report(reports.repeated_details)
+trip_service_mix = _report_by_booking(reports.trip_service_mix)
+bookings_without_details = _report_by_booking(reports.bookings_without_details)
+bookings_with_several_kinds = _report_by_booking(reports.bookings_with_several_kinds)
+repeated_details = _report_by_booking(reports.repeated_details)
 largest_trips = _report(reports.largest_trips)
 provider_reach = _report(reports.provider_reach)
 idle_providers = _report(reports.idle_providers)

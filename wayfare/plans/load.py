@@ -269,7 +269,8 @@ def apply_batch(spark: SparkSession, feeds: Feeds, store: TableStore,
     credits = new_bookings.select(F.col("owner_id").alias("client_id"), "credit")
     w("clients", credit_wallets(new_clients, credits))
 
-    conformed = conform_details(feeds)
+    # Read twice: for the checks, and for the tables of those that pass.
+    conformed = {k: w(f"typed_{DETAIL_TABLES[k]}", c) for k, c in conform_details(feeds).items()}
     cd = w("checked_details", check_details(conformed, bookings))
     survivors = cd.where(F.col("rule").isNull()).select("seq", "kind", "booking_id")
     checks, moves = provider_consolidation(survivors, bookings, providers, materialize=w)
