@@ -1,15 +1,17 @@
 """Neighbour search against all inner products."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
+from wayfare.llm import neighbours
 from wayfare.llm.neighbours import chi_square_quantile, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
 
-def test_recall_and_scores(spark, monkeypatch):
-    from wayfare.llm import neighbours
-    monkeypatch.setattr(neighbours, "TREE_ROWS", 700)
+@pytest.mark.parametrize("cell_rows", (400, 65_536))
+def test_recall_and_scores(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", cell_rows)
     rng = np.random.default_rng(1)
     vectors = (rng.standard_normal((1500, 16)) * rng.uniform(0.5, 2, (1500, 1))).astype(np.float32)
     vectors[200:400] = vectors[7]  # many copies
@@ -29,6 +31,12 @@ def test_recall_and_scores(spark, monkeypatch):
     assert hits >= 0.95 * 10 * len(found)
 
 
+def test_repeated_rows_and_keys(spark):
+    rows = [(0, [1.0, 0.0], "")] * 30 + [(1, [0.5, 0.0], ""), (1, [0.25, 0.0], ""), (2, [0.125, 1.0], "")]
+    got = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0, k=3).collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in sorted(got)] == [(1, 1, 0.5), (2, 1, 0.25), (3, 2, 0.125)]
+
+
 def test_few_and_no_vectors(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [1.0, 1.0], ""), (2, [1.0, 1.0], ""), (20, [1.0], "")], SCHEMA)
     got = nearest_neighbours(rows, F.col("vec_id") % 20 == 0).collect()

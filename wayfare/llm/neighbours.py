@@ -7,6 +7,10 @@ few dimensions and put in a kd-tree. A query takes leaves in order of their
 projected distance and computes true inner products. It stops when the law says
 that a vector as near as its k-th best so far would, with probability
 ``confidence``, already have been met.
+
+The top of the tree cuts the projected space into cells, and each vector is sent to
+its own cell only. A query is first put to the cell it lies in. Its k-th best there
+then tells, by the same law, which other cells it has to visit.
 """
 
 from __future__ import annotations
@@ -21,9 +25,9 @@ from pyspark.sql import functions as F
 
 PROJECTIONS = 8
 LEAF = 256
-#: Vectors in one tree, and queries that one task puts to it.
-TREE_ROWS, QUERY_ROWS = 50_000, 1_000
-FOUND = "query_id long, vec_id long, score double"
+#: Vectors in one cell on average, and those that the cells' borders are fitted on, all told and for each cell.
+CELL_ROWS, SAMPLE_ROWS, SAMPLE_PER_CELL = 65_536, 1 << 20, 64
+FOUND = "query long, vec_id long, score double"
 
 
 def chi_square_quantile(share: float, freedom: int) -> float:
@@ -38,19 +42,69 @@ def chi_square_quantile(share: float, freedom: int) -> float:
     return high
 
 
-class ProjectedTree:
-    """Vectors in the leaves of a kd-tree over their projections.
+class Projection:
+    """Random axes, and the length that all vectors get by one more coordinate.
 
-    A last coordinate gives all vectors the length of the longest one, which turns
-    the largest inner product into the smallest distance.
+    With equal lengths, the largest inner product is the smallest distance.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, seed: int = 7):
-        squares = (vectors ** 2).sum(axis=1)
-        self.reach = float(squares.max())
-        self.axes = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, PROJECTIONS))
-        last = np.sqrt(np.maximum(self.reach - squares, 0))
-        places = vectors @ self.axes[:-1] + last[:, None] * self.axes[-1]
+    def __init__(self, dimensions: int, reach: float, stop: float, seed: int = 7):
+        self.axes = np.random.default_rng(seed).standard_normal((dimensions + 1, PROJECTIONS))
+        self.reach, self.stop = reach, stop
+
+    def points(self, vectors: np.ndarray) -> np.ndarray:
+        """Where vectors of one size lie as rows to be found."""
+        last = np.sqrt(np.maximum(self.reach - (vectors ** 2).sum(axis=1), 0))
+        return vectors @ self.axes[:vectors.shape[1]] + last[:, None] * self.axes[-1]
+
+    def queries(self, vectors: np.ndarray) -> np.ndarray:
+        """Where they lie as queries, scaled to the common length."""
+        return vectors @ self.axes[:vectors.shape[1]] * np.sqrt(self.reach / (vectors ** 2).sum(axis=1))[:, None]
+
+    def limit(self, score: float, length: float) -> float:
+        """The squared projected distance beyond which nothing better than ``score`` is expected."""
+        far = 2 * self.reach - 2 * math.sqrt(self.reach) * score / length + 1e-9 * self.reach
+        return self.stop * max(far, 0)
+
+
+def gaps(place: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The squared distance from a place to each box."""
+    return (np.maximum(np.maximum(low - place, place - high), 0) ** 2).sum(axis=1)
+
+
+class Cells:
+    """The top of the kd-tree: ``2 ** levels`` boxes that share a sample of places evenly."""
+
+    def __init__(self, places: np.ndarray, levels: int):
+        self.levels, self.axis, self.cut = levels, np.zeros(2 ** levels - 1, int), np.zeros(2 ** levels - 1)
+        parts, boxes = [places], [(np.full(PROJECTIONS, -np.inf), np.full(PROJECTIONS, np.inf))]
+        for level in range(levels):
+            halves, smaller = [], []
+            for i, (part, (low, high)) in enumerate(zip(parts, boxes)):
+                axis = np.ptp(part, axis=0).argmax() if len(part) else 0
+                cut = float(np.median(part[:, axis])) if len(part) else 0.0
+                self.axis[2 ** level - 1 + i], self.cut[2 ** level - 1 + i] = axis, cut
+                above, top, bottom = part[:, axis] > cut, high.copy(), low.copy()
+                top[axis] = min(top[axis], cut)
+                bottom[axis] = max(bottom[axis], cut)
+                halves += [part[~above], part[above]]
+                smaller += [(low, top), (bottom, high)]
+            parts, boxes = halves, smaller
+        self.low, self.high = (np.stack(x) for x in zip(*boxes))
+
+    def of(self, places: np.ndarray) -> np.ndarray:
+        """The cell of each place."""
+        node = np.zeros(len(places), int)
+        for _ in range(self.levels):
+            node = 2 * node + 1 + (places[np.arange(len(places)), self.axis[node]] > self.cut[node])
+        return node - (2 ** self.levels - 1)
+
+
+class ProjectedTree:
+    """The vectors of one cell, in the leaves of a kd-tree over their projections."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection):
+        places = projection.points(vectors)
         leaves, open_parts = [], [np.arange(len(ids))]
         while open_parts:
             part = open_parts.pop()
@@ -61,32 +115,32 @@ class ProjectedTree:
             halves = np.argpartition(places[part, spread.argmax()], len(part) // 2)
             open_parts += [part[halves[:len(part) // 2]], part[halves[len(part) // 2:]]]
         order = np.concatenate(leaves)
-        self.ids, self.vectors = ids[order], vectors[order]
+        self.ids, self.vectors, self.projection = ids[order], vectors[order], projection
         self.ends = np.cumsum([len(x) for x in leaves])
+        self.starts = np.concatenate([[0], self.ends[:-1]])
         self.low = np.stack([places[x].min(axis=0) for x in leaves])
         self.high = np.stack([places[x].max(axis=0) for x in leaves])
 
-    def nearest(self, own: int, query: np.ndarray, k: int, stop: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the best ``k``, best first, ties by id; ``own`` is left out."""
+    def nearest(self, query: np.ndarray, place: np.ndarray, k: int, bound: float = -math.inf) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and inner products of the best ``k`` that reach ``bound``, best first, ties by id."""
         length = math.sqrt(float((query ** 2).sum()))
-        place = query @ self.axes[:-1] * (math.sqrt(self.reach) / length)
-        gaps = (np.maximum(np.maximum(self.low - place, place - self.high), 0) ** 2).sum(axis=1)
-        order = np.argsort(gaps)
-        ids, scores, done = np.zeros(0, np.int64), np.zeros(0), 0
-        while done < len(order):
-            take = order[done:done + max(1, done // 4)]
-            rows = np.concatenate([np.arange(self.ends[x - 1] if x else 0, self.ends[x]) for x in take])
-            rows = rows[self.ids[rows] != own]
-            ids = np.concatenate([ids, self.ids[rows]])
-            scores = np.concatenate([scores, (self.vectors[rows] * query).sum(axis=1)])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores, done = ids[best], scores[best], done + len(take)
-            if len(ids) == k and done < len(order):
-                # The squared distance of the k-th, with a margin for rounding.
-                far = 2 * self.reach - 2 * math.sqrt(self.reach) * scores[-1] / length + 1e-9 * self.reach
-                if gaps[order[done]] > stop * max(far, 0):
-                    break
-        return ids, scores
+        rounding = 1e-9 * math.sqrt(self.projection.reach) * length
+        away = gaps(place, self.low, self.high)
+        order = np.argsort(away)
+        rows, scores, done = np.zeros(0, int), np.zeros(0), 0
+        while done < len(order) and (bound == -math.inf or away[order[done]] <= self.projection.limit(bound, length)):
+            take = order[done:2 * done + 1]
+            done += len(take)
+            rows = np.concatenate([rows, *(np.arange(self.starts[x], self.ends[x]) for x in take)])
+            scores = np.concatenate([scores, *(self.vectors[self.starts[x]:self.ends[x]] @ query for x in take)])
+            if len(rows) >= k:
+                bound = max(bound, float(np.partition(scores, -k)[-k]))
+            good = scores >= bound - rounding
+            rows, scores = rows[good], scores[good]
+        # Products of whole leaves may round differently from leaf to leaf; those returned do not.
+        ids, scores = self.ids[rows], (self.vectors[rows] * query).sum(axis=1)
+        best = np.lexsort((ids, -scores))[:k]
+        return ids[best], scores[best]
 
 
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
@@ -95,42 +149,111 @@ def usable(vectors: DataFrame, vector: str) -> DataFrame:
     return vectors.where(finite & F.exists(vector, lambda x: x != 0))
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, confidence: float = 0.98, key: str = "vec_id",
+def search_cells(placed: DataFrame, cells: int, projection: Projection, k: int) -> DataFrame:
+    """Put each query to the vectors of its cell.
+
+    A task holds the vectors of one cell at a time, which come first, and streams its queries past them.
+    """
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        here, points, tree = None, [], None
+        for batch in batches:
+            for (cell, size, asks), part in batch.groupby(["cell", "size", "asks"]):
+                if (cell, size) != here:
+                    here, points, tree = (cell, size), [], None
+                vectors = np.stack(part["vector"]).astype(np.float64)
+                if not asks:
+                    points.append((part["id"].to_numpy(), vectors))
+                elif points or tree:
+                    if tree is None:
+                        tree = ProjectedTree(*(np.concatenate(x) for x in zip(*points)), projection)
+                        points = []
+                    found = [tree.nearest(*of, k, bound) for *of, bound in zip(vectors, projection.queries(vectors), part["bound"])]
+                    yield pd.DataFrame({"query": np.repeat(part["id"].to_numpy(), [len(ids) for ids, _ in found]),
+                                        "vec_id": np.concatenate([ids for ids, _ in found]),
+                                        "score": np.concatenate([scores for _, scores in found])})
+
+    return placed.repartition(cells, "cell", "size").sortWithinPartitions("cell", "size", "asks").mapInPandas(search, FOUND)
+
+
+def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, confidence: float = 0.95, key: str = "vec_id",
                        vector: str = "embedding") -> DataFrame:
     """The ``k`` rows with the largest inner product for each row for which ``is_query`` holds.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. All rows but
     the query's own can be found. Each true neighbour is missed with a probability of
-    at most ``1 - confidence``. Null, zero and non-finite vectors take no part, nor do
-    rows without a key; vectors are only compared with those of their own length.
+    at most ``1 - confidence`` in its cell, and as much between cells. Null, zero and non-finite vectors
+    take no part, nor do rows without a key; vectors are only compared with those of their own
+    length. Equal rows count once. Different vectors under one key are each searched for and
+    each found, but never by a query of that key, which may then find fewer than ``k``.
 
     Of equal vectors only the ``k + 1`` smallest keys can ever be among the best
-    ``k``, so no more of them are indexed, however many copies there are.
+    ``k``, so no more of them are indexed, and equal queries are searched once, however many copies there are.
     """
-    stop = chi_square_quantile(confidence, PROJECTIONS)
-
-    def search(points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if points.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        tree = ProjectedTree(points["id"].to_numpy(), np.stack(points["vector"]).astype(np.float64))
-        found = [(q, *tree.nearest(q, np.asarray(v, np.float64), k, stop)) for q, v in zip(queries["id"], queries["vector"])]
-        return pd.DataFrame({"query_id": np.repeat([q for q, _, _ in found], [len(ids) for _, ids, _ in found]),
-                             "vec_id": np.concatenate([ids for _, ids, _ in found]),
-                             "score": np.concatenate([scores for _, _, scores in found])})
-
     rows = usable(vectors, vector).where(F.col(key).isNotNull())
-    rows = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("asks")) \
+    # Single-precision vectors travel as they are; all arithmetic is in double precision.
+    kind = "array<float>" if vectors.schema[vector].dataType.elementType.typeName() == "float" else "array<double>"
+    placed = f"cell int, size int, asks boolean, id long, vector {kind}, bound double"
+    rows = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast(kind).alias("vector"), is_query.alias("asks")) \
         .withColumn("size", F.size("vector"))
-    queries = rows.where("asks")
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    n, dimensions, reach = rows.agg(F.count("*"), F.max("size"), F.max(squares)).first()
+    projection = Projection(dimensions or 0, reach or 1.0, chi_square_quantile(confidence, PROJECTIONS))
+
+    def spot(vector: np.ndarray, asks: bool = False) -> np.ndarray:
+        return (projection.queries if asks else projection.points)(np.asarray(vector, np.float64)[None, :])[0]
+
+    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"place": [spot(v) for v in batch["vector"]]})
+
+    levels = math.ceil(math.log2(max(1, min(n / CELL_ROWS, SAMPLE_ROWS / SAMPLE_PER_CELL))))
+    sample = np.zeros((0, PROJECTIONS))
+    if levels:
+        one_in = max(1, n // (SAMPLE_PER_CELL << levels))
+        places = rows.where(F.pmod(F.xxhash64("id", "vector"), F.lit(one_in)) == 0).select("vector").mapInPandas(project, "place array<double>")
+        sample = np.stack(places.toPandas()["place"])
+    cells = Cells(sample, levels)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The cell of each vector; a query's is the one it lies in."""
+        for batch in batches:
+            if len(batch):
+                at = np.stack([spot(v, asks) for v, asks in zip(batch["vector"], batch["asks"])])
+                yield batch.assign(cell=cells.of(at), bound=-math.inf)[["cell", *batch.columns, "bound"]]
+
+    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each query once for every further cell that may hold a better row."""
+        for batch in batches:
+            for at in range(0, len(batch), 100):
+                part, further = batch.iloc[at:at + 100], []
+                for home, query, bound in zip(part["cell"], part["vector"], part["bound"]):
+                    near = np.ones(len(cells.low), bool)
+                    if bound > -math.inf:
+                        length = float(np.linalg.norm(np.asarray(query, np.float64)))
+                        near = gaps(spot(query, True), cells.low, cells.high) <= projection.limit(bound, length)
+                    near[home] = False
+                    further.append(np.flatnonzero(near))
+                if further:
+                    yield part.iloc[np.repeat(np.arange(len(part)), [len(x) for x in further])].assign(cell=np.concatenate(further))
+
     first = Window.partitionBy("vector").orderBy("id")
-    points = rows.withColumn("copy", F.row_number().over(first)).where(F.col("copy") <= k + 1)
-    trees, parts = (math.ceil(n / most) or 1 for n, most in ((rows.count(), TREE_ROWS), (queries.count(), QUERY_ROWS)))
-    block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
-    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    points = points.select("size", "id", "vector", block(trees).alias("tree"), each(parts).alias("part"))
-    queries = queries.select("size", "id", "vector", block(parts).alias("part"), each(trees).alias("tree"))
-    keys = ["size", "tree", "part"]
-    found = points.groupBy(keys).cogroup(queries.groupBy(keys)).applyInPandas(search, FOUND)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
-        .select("query_id", "rank", "vec_id", "score")
+    points = rows.dropDuplicates(["vector", "id"]).withColumn("copy", F.row_number().over(first)).where(F.col("copy") <= k + 1) \
+        .select("size", F.lit(False).alias("asks"), "id", "vector").mapInPandas(place, placed)
+    # Equal queries are one, known by the hash of their vector.
+    queries = rows.where("asks").select("size", F.lit(True).alias("asks"), F.xxhash64("vector").alias("id"), "vector") \
+        .dropDuplicates(["id"]).mapInPandas(place, placed)
+    found = search_cells(points.unionByName(queries), 1 << levels, projection, k + 1)
+    if levels:
+        found = found.checkpoint()
+        full = found.groupBy("query").agg(F.when(F.count("*") > k, F.min("score")).alias("least"))
+        further = queries.join(full, queries["id"] == full["query"], "left") \
+            .withColumn("bound", F.coalesce("least", "bound")).select(queries.columns).mapInPandas(visit, placed)
+        found = found.unionByName(search_cells(points.unionByName(further), 1 << levels, projection, k + 1))
+
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    lists = found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1) \
+        .groupBy("query").agg(F.sort_array(F.collect_list(F.struct("n", "vec_id", "score"))).alias("best"))
+    others = F.slice(F.filter("best", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
+    return rows.where("asks").select(F.col("id").alias("query_id"), F.xxhash64("vector").alias("query")).distinct().join(lists, "query") \
+        .select("query_id", F.posexplode(others).alias("n", "found")) \
+        .select("query_id", (F.col("n") + 1).alias("rank"), "found.vec_id", "found.score")
