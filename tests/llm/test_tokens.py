@@ -2,6 +2,7 @@
 
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from texts import documents
 from tokenizers import Tokenizer
 from wayfare.llm import pieces as P
+from wayfare.llm import token_files
 from wayfare.llm.token_counts import counter, token_count
-from wayfare.llm.token_files import KeyIndex, key_hashes, read_token_files, write_token_files
+from wayfare.llm.token_files import KeyIndex, fetch_documents, key_hashes, read_token_files, storage, write_token_files
 from wayfare.llm.tokenizer import read_spec
 
 ODD = "aAbBİΣςßé́ﬁ漢🎉 \n\t\x1c\x85\xa0'sdt.,;12³<|_-"
@@ -52,6 +54,19 @@ def test_token_files_round_trip(spark, docs, scratch, shard_tokens):
         want = library.encode(text or "", add_special_tokens=False).ids + [1]
         assert (row.start, row.n_tokens, np.frombuffer(row.ids, "<u4").tolist()) == (start, len(want), want)
         start += len(want)
+    # By key: a repeated one, single ones, and some that no document has.
+    wanted = spark.createDataFrame([(101,), (101,), (1000,), (-5,), (10 ** 9,), (None,), (texts[0][0],)], "doc_id long")
+    fetched = fetch_documents(manifest, scratch + "/files", wanted).collect()
+    assert sorted((r.key, r.n_tokens, bytes(r.ids)) for r in fetched) == sorted(
+        (r.key, r.n_tokens, bytes(r.ids)) for r in got if r.key in (101, 1000, texts[0][0]))
+
+
+def test_storage_knows_the_names_of_s3(monkeypatch):
+    asked = []
+    monkeypatch.setattr(token_files.pyarrow.fs, "FileSystem", SimpleNamespace(from_uri=asked.append))
+    for folder in ("s3a://bucket/x", "s3://bucket/x", "/data/s3a:x", "file:/data/x"):
+        storage(folder)
+    assert asked == ["s3://bucket/x", "s3://bucket/x", "/data/s3a:x", "file:/data/x"]
 
 
 def test_key_index_is_minimal_and_refuses_strangers():

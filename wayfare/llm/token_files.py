@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 from wayfare.llm.tokenizer import chunker, simplifier, speller
 
-MANIFEST = "part int, shard int, name string, width int, n_docs long, n_tokens long"
+MANIFEST = "part int, shard int, name string, width int, n_docs long, n_tokens long, first_key long, last_key long"
 #: Multipliers of the hashes: odd numbers with evenly spread bits (the golden ratio and two from splitmix64).
 SPREAD = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 MASK = (1 << 64) - 1
@@ -112,6 +112,12 @@ def _copies(keys: np.ndarray) -> np.ndarray:
     return at - np.maximum.accumulate(np.where(np.concatenate([[True], keys[1:] != keys[:-1]]), at, 0)) if len(keys) else at
 
 
+def storage(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of ``folder`` and the path there; S3 may go by the names that Hadoop gives it."""
+    scheme, colon, rest = folder.partition(":")
+    return pyarrow.fs.FileSystem.from_uri("s3:" + rest if colon and scheme in ("s3a", "s3n") else folder)
+
+
 def write_token_files(docs: DataFrame, folder: str, spec: str, end_id: int, key: str = "doc_id",
                       text: str = "text", shard_tokens: int = 1 << 27) -> DataFrame:
     """Encode every text, append ``end_id`` and write shards in ascending order of ``key``.
@@ -144,7 +150,7 @@ def write_token_files(docs: DataFrame, folder: str, spec: str, end_id: int, key:
                 return ids
 
         encoded, part, shard = Encoded(), TaskContext.get().partitionId(), 0
-        fs, root = pyarrow.fs.FileSystem.from_uri(folder)
+        fs, root = storage(folder)
         out, keys, ends, size = None, [], [], 0
 
         def close():
@@ -155,8 +161,8 @@ def write_token_files(docs: DataFrame, folder: str, spec: str, end_id: int, key:
             np.savez(data, keys=at, moves=index.moves, prints=index.prints, entries=index.entries, ends=end)
             with fs.open_output_stream(f"{root}/{name}.idx") as f:
                 f.write(data.getbuffer())
-            return pd.DataFrame([(part, shard, name, kind.itemsize, len(at), int(end[-1]))],
-                                columns=["part", "shard", "name", "width", "n_docs", "n_tokens"])
+            return pd.DataFrame([(part, shard, name, kind.itemsize, len(at), int(end[-1]), int(at[0]), int(at[-1]))],
+                                columns=["part", "shard", "name", "width", "n_docs", "n_tokens", "first_key", "last_key"])
 
         for batch in batches:
             for k, t in zip(batch["key"], batch["text"]):
@@ -184,6 +190,18 @@ def write_token_files(docs: DataFrame, folder: str, spec: str, end_id: int, key:
     return spark.read.parquet(f"{folder}/manifest")
 
 
+def _stored_index(fs: pyarrow.fs.FileSystem, path: str) -> tuple[np.ndarray, KeyIndex]:
+    """The keys of a shard, in the order of its documents, and its index."""
+    with fs.open_input_stream(path) as f:
+        stored = np.load(io.BytesIO(f.read()))
+    return stored["keys"], KeyIndex(*(stored[x] for x in ("moves", "prints", "entries", "ends")))
+
+
+def _ids_at(file, width: int, start: int, end: int) -> bytes:
+    """The ids from ``start`` to ``end`` of a shard, four bytes each."""
+    return np.frombuffer(file.read_at(int(end - start) * width, int(start) * width), f"<u{width}").astype("<u4").tobytes()
+
+
 def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     """Read every document back through the index of its shard.
 
@@ -191,22 +209,63 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     ``ids`` (binary, little-endian unsigned 32-bit integers).
     """
     def read(batches):
-        fs, root = pyarrow.fs.FileSystem.from_uri(folder)
+        fs, root = storage(folder)
         for batch in batches:
             for row in batch.itertuples():
-                with fs.open_input_stream(f"{root}/{row.name}.idx") as f:
-                    stored = np.load(io.BytesIO(f.read()))
-                keys = stored["keys"]
-                index = KeyIndex(*(stored[x] for x in ("moves", "prints", "entries", "ends")))
+                keys, index = _stored_index(fs, f"{root}/{row.name}.idx")
                 starts, ends = index.bounds(index.find(key_hashes(keys, _copies(keys))))
                 with fs.open_input_file(f"{root}/{row.name}.ids") as f:
                     for i in range(0, len(keys), 1000):
                         s, e = starts[i:i + 1000], ends[i:i + 1000]
-                        ids = [np.frombuffer(f.read_at(int(b - a) * row.width, int(a) * row.width), f"<u{row.width}")
-                               .astype("<u4").tobytes() for a, b in zip(s, e)]
+                        ids = [_ids_at(f, row.width, a, b) for a, b in zip(s, e)]
                         yield pd.DataFrame({"key": keys[i:i + 1000], "start": row.base + s, "n_tokens": e - s, "ids": ids})
 
     before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = manifest.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
     # A number of its own, as a small table would else be read by one task, and all ids with it.
     return shards.repartition(max(1, shards.count()), "name").mapInPandas(read, "key long, start long, n_tokens long, ids binary")
+
+
+def fetch_documents(manifest: DataFrame, folder: str, wanted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The ids of the documents whose keys are in column ``key`` of ``wanted``.
+
+    Only shards whose range of keys holds a wanted one are opened, and of their ids only
+    the wanted documents' are read. Returns ``key``, ``n_tokens`` and ``ids`` as
+    :func:`read_token_files` does: a row for each document of a key, none for keys that are
+    null or not there, and no more rows for a key that is wanted twice.
+
+    The list of shards goes through the driver: one short row for each ``shard_tokens`` ids or task.
+    """
+    shards = manifest.select("first_key", "last_key", "name", "width").orderBy("first_key", "last_key").toPandas()
+    first, last = shards["first_key"].to_numpy(np.int64), shards["last_key"].to_numpy(np.int64)
+
+    def route(batches):
+        for batch in batches:
+            keys = batch["key"].to_numpy(np.int64)
+            start, end = np.searchsorted(last, keys, "left"), np.searchsorted(first, keys, "right")
+            many = np.maximum(end - start, 0)
+            ahead = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+            yield pd.DataFrame({"shard": np.repeat(start, many) + ahead, "key": np.repeat(keys, many)})
+
+    def look(batches):
+        fs, root = storage(folder)
+        opened = index = ids = None
+        for batch in batches:
+            for shard, part in batch.groupby("shard"):
+                if shard != opened:
+                    if ids:
+                        ids.close()
+                    name, width = shards.loc[shard, ["name", "width"]]
+                    _, index = _stored_index(fs, f"{root}/{name}.idx")
+                    opened, ids = shard, fs.open_input_file(f"{root}/{name}.ids")
+                keys, copy = part["key"].to_numpy(np.int64), 0
+                while len(keys):
+                    at = index.find(key_hashes(keys, np.full(len(keys), copy)))
+                    keys, at, copy = keys[at >= 0], at[at >= 0], copy + 1
+                    for i in range(0, len(keys), 1000):
+                        s, e = index.bounds(at[i:i + 1000])
+                        yield pd.DataFrame({"key": keys[i:i + 1000], "n_tokens": e - s, "ids": [_ids_at(ids, width, a, b) for a, b in zip(s, e)]})
+
+    keys = wanted.select(F.col(key).cast("long").alias("key")).where("key is not null").distinct()
+    return keys.mapInPandas(route, "shard long, key long").repartition("shard").sortWithinPartitions("shard", "key") \
+        .mapInPandas(look, "key long, n_tokens long, ids binary")
