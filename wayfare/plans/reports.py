@@ -284,11 +284,14 @@ def consolidation_moves(state: LoadedState) -> DataFrame:
 
 
 def trip_provider_counts(state: LoadedState) -> DataFrame:
-    """Per trip: accepted bookings and distinct providers before and after consolidation."""
-    return state.bookings.groupBy("trip_id").agg(
+    """Per trip: accepted bookings and distinct providers before and after consolidation.
+
+    Each booking is shuffled once; counting both kinds of providers as distinct values would copy it three times.
+    """
+    providers = {"providers_before": "booked_provider_id", "providers_after": "provider_id"}
+    return state.bookings.select("trip_id", *providers.values()).repartition("trip_id").groupBy("trip_id").agg(
         F.count("*").alias("n_bookings"),
-        F.countDistinct("booked_provider_id").alias("providers_before"),
-        F.countDistinct("provider_id").alias("providers_after"))
+        *[F.size(F.collect_set(c)).cast("long").alias(name) for name, c in providers.items()])
 
 
 def guard_rejections_by_provider(state: LoadedState) -> DataFrame:
