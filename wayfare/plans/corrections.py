@@ -20,11 +20,18 @@ from wayfare.schema import FEEDS, FeedSpec
 from wayfare.sources.store import TableStore
 
 
-def corrected_rows(stored: DataFrame, checked: DataFrame, spec: FeedSpec) -> DataFrame:
+def corrected_keys(checked: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The keys that have a correction. They are few; stored first, they spare all other rows a shuffle."""
+    return checked.where((F.col("rule") == "key") & F.col(spec.key).isNotNull()).select(spec.key).distinct()
+
+
+def corrected_rows(stored: DataFrame, checked: DataFrame, spec: FeedSpec, keys: DataFrame) -> DataFrame:
     """The stored rows that have a correction, with ``changes``: column, old and new value as text.
 
-    ``new`` holds the corrected values. Of several corrections the latest counts.
+    ``keys`` are those of :func:`corrected_keys`. ``new`` holds the corrected values. Of several
+    corrections the latest counts.
     """
+    stored, checked = (rows.join(keys, spec.key, "left_semi") for rows in (stored, checked))
     columns = [c for c in spec.typed_schema.fieldNames() if c != spec.key]
     values = F.struct(*columns)
     corrections = checked.where((F.col("rule") == "key") & F.col(spec.key).isNotNull()) \
@@ -47,22 +54,29 @@ def apply_corrections(state: LoadedState, loaded: TableStore, store: TableStore)
     rows earn no cashback and move no provider. A store that is already published is
     returned as it is, so applying the corrections twice changes nothing.
     """
-    tables, logs = {}, []
+    tables, keys, logs = {}, {}, []
     for spec in (s for s in FEEDS if s.key):
         schema = STATE_SCHEMAS[spec.table]
         by = BY_YEAR if spec.table == "bookings" else ()
         if not store.published:
-            stored = getattr(state, spec.table)
-            corrected = store.write(f"corrected_{spec.table}",
-                                    corrected_rows(stored, loaded.read(f"checked_{spec.feed}"), spec))
-            rows = stored.join(corrected.select(spec.key, "new"), spec.key, "left")
+            stored, checked = getattr(state, spec.table), loaded.read(f"checked_{spec.feed}")
+            keys[spec.table] = store.write(f"corrected_keys_{spec.table}", corrected_keys(checked, spec))
+            corrected = store.write(f"corrected_{spec.table}", corrected_rows(stored, checked, spec, keys[spec.table]))
+            # Only rows that are corrected, or whose trip is, take part in the joins below.
+            marks = {spec.key: keys[spec.table]} | ({"trip_id": keys["trips"]} if by else {})
+            marked, touched = stored, F.lit(False)
+            for column, of in marks.items():
+                marked = marked.join(of.withColumn(f"_{column}", F.lit(True)), column, "left")
+                touched = touched | F.col(f"_{column}").isNotNull()
+            rows = marked.where(touched).select(*stored.columns).join(corrected.select(spec.key, "new"), spec.key, "left")
             rows = rows.withColumns({c: F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c))
                                      for c in spec.typed_schema.fieldNames() if c != spec.key})
             if by:
                 owners = tables["trips"].select("trip_id", F.col("client_id").alias("owner_id"))
                 rows = rows.drop("owner_id").join(owners, "trip_id", "left") \
                     .withColumn("booked_year", F.year("booked_at"))
-            store.write(spec.table, rows.select(*schema.fieldNames()), partition_by=by)
+            rows = marked.where(~touched).select(*schema.fieldNames()).unionByName(rows.select(*schema.fieldNames()))
+            store.write(spec.table, rows, partition_by=by, gather=False)
         tables[spec.table] = store.read(spec.table, schema)
         logs.append(store.read(f"corrected_{spec.table}").select(
             F.lit(spec.feed).alias("table_name"), F.col(spec.key).cast("string").alias("key_value"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfare.plans.batches import median_seq
-from wayfare.plans.corrections import corrected_rows
+from wayfare.plans.corrections import corrected_keys, corrected_rows
 from wayfare.plans.load import STATE_SCHEMAS, LoadedState, apply_batch
 from wayfare.schema import BOOKINGS, DETAIL_SPECS
 from wayfare.sources.feeds import Feeds
@@ -84,6 +84,9 @@ def revenue_changes(spark: SparkSession, feeds: Feeds, root: str, split: int | N
         record_batch(summary, step, before, stores[-1])
 
     checked = stores[0].read("checked_bookings").unionByName(stores[1].read("checked_bookings"))
-    corrected = TableStore(spark, f"{root}/corrections").write("corrected_bookings", corrected_rows(state.bookings, checked, BOOKINGS))
-    summary.record(4, corrected.select("new.*"), state.bookings.join(corrected, "booking_id", "left_semi"))
+    store = TableStore(spark, f"{root}/corrections")
+    keys = store.write("corrected_keys", corrected_keys(checked, BOOKINGS))
+    corrected = store.write("corrected_bookings", corrected_rows(state.bookings, checked, BOOKINGS, keys))
+    replaced = state.bookings.join(keys, "booking_id", "left_semi").join(corrected, "booking_id", "left_semi")
+    summary.record(4, corrected.select("new.*"), replaced)
     return summary.changes(range(1, 5))
