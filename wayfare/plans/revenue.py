@@ -60,7 +60,7 @@ def record_batch(summary: RevenueSummary, step: int, before: LoadedState | None,
     removed = added.limit(0)
     if before is not None:
         moves = store.read("moved_bookings").withColumnRenamed("provider_id", "to")
-        moved = before.bookings.join(moves, "booking_id")
+        moved = summary.store.write(f"moved-{step}", before.bookings.select("booking_id", *columns).join(moves, "booking_id"))
         added = added.unionByName(moved.select("booked_at", F.col("to").alias("provider_id"), "price"))
         removed = moved.select(*columns)
     summary.record(step, added, removed)
@@ -86,7 +86,8 @@ def revenue_changes(spark: SparkSession, feeds: Feeds, root: str, split: int | N
     checked = stores[0].read("checked_bookings").unionByName(stores[1].read("checked_bookings"))
     store = TableStore(spark, f"{root}/corrections")
     keys = store.write("corrected_keys", corrected_keys(checked, BOOKINGS))
-    corrected = store.write("corrected_bookings", corrected_rows(state.bookings, checked, BOOKINGS, keys))
-    replaced = state.bookings.join(keys, "booking_id", "left_semi").join(corrected, "booking_id", "left_semi")
+    held = store.write("bookings_to_correct", state.bookings.select(*BOOKINGS.typed_schema.fieldNames()).join(keys, "booking_id", "left_semi"))
+    corrected = store.write("corrected_bookings", corrected_rows(held, checked, BOOKINGS, keys))
+    replaced = held.join(corrected, "booking_id", "left_semi")
     summary.record(4, corrected.select("new.*"), replaced)
     return summary.changes(range(1, 5))
