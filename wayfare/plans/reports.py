@@ -305,8 +305,7 @@ def activity_bookings_with_client(state: LoadedState) -> DataFrame:
     names = state.clients.select(
         "client_id", F.concat(F.col("last_name"), F.lit(" "), F.col("first_name")).alias("client_name"))
     return state.activity_details.select("booking_id", "activity_date", "address") \
-        .join(state.bookings.select("booking_id", "trip_id"), "booking_id") \
-        .join(state.trips.select("trip_id", "client_id"), "trip_id") \
+        .join(owned_bookings(state).select("booking_id", "client_id"), "booking_id") \
         .join(names, "client_id", "left") \
         .select("booking_id", "activity_date", "address", "client_name")
 
