@@ -6,7 +6,7 @@ from compare import rows_of_spark
 from data import data_root
 from wayfare import jobs
 from wayfare.plans import reports
-from wayfare.plans.buckets import by_booking, bucketed_table
+from wayfare.plans.buckets import bucket_count, by_booking, bucketed_table
 from wayfare.sources.store import TableStore
 
 
@@ -25,3 +25,8 @@ def test_a_later_session_finds_the_files(spark, scratch):
     name = next(t.name for t in spark.catalog.listTables() if t.name.startswith("wayfare_notes_"))
     spark.sql(f"DROP TABLE {name}")  # as in a new session, whose catalog does not know it
     assert rows_of_spark(bucketed_table(spark, store, "notes", rows.limit(0), 3)) == rows_of_spark(rows)
+
+
+def test_more_bookings_do_not_make_larger_buckets():
+    sizes = [n / bucket_count(n) for n in (1_700_000, 17_000_000, 100_000_000)]
+    assert max(sizes) <= 250_000 and max(sizes) < 1.2 * min(sizes)

@@ -18,7 +18,12 @@ from wayfare.sources.store import TableStore
 
 KEY = "booking_id"
 #: Bookings that one bucket, and thus one task of a join, holds on average, and the fewest buckets.
-BUCKET_ROWS, FEWEST = 2_000_000, 8
+BUCKET_ROWS, FEWEST = 250_000, 8
+
+
+def bucket_count(n_bookings: int) -> int:
+    """Buckets for so many bookings. A task holds a whole bucket, so more bookings make more buckets, not larger ones."""
+    return max(FEWEST, -(-n_bookings // BUCKET_ROWS))
 
 
 def bucketed_table(spark: SparkSession, store: TableStore, name: str, rows: DataFrame, buckets: int) -> DataFrame:
@@ -51,7 +56,7 @@ class StateByBooking(LoadedState):
 
 def by_booking(spark: SparkSession, state: LoadedState, store: TableStore, buckets: int | None = None) -> StateByBooking:
     """``state`` laid out by booking; by default the number of buckets follows the number of bookings."""
-    buckets = buckets or max(FEWEST, -(-state.bookings.count() // BUCKET_ROWS))
+    buckets = buckets or bucket_count(state.bookings.count())
     tables = {f.name: getattr(state, f.name) for f in fields(LoadedState)}
     tables["bookings"] = bucketed_table(spark, store, "bookings", state.bookings, buckets)
     return StateByBooking(**tables, bucketed_details=bucketed_table(spark, store, "details", state.details(), buckets))
