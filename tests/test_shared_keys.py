@@ -49,3 +49,16 @@ def test_bookings_are_checked_in_one_shuffle(spark):
     rows, trips, providers, clients = _booking_inputs(spark)
     checked = check_bookings(rows, trips, providers.hint("broadcast"), clients.hint("broadcast"), None, claim=False)
     assert _exchanges(checked) == 2
+
+
+def test_keys_of_copies_are_shared_too(spark):
+    """So bookings whose key is named once need no search for copies."""
+    rows = spark.createDataFrame([(1, 5), (1, 5), (2, 6), (None, 7), (None, 7)], "booking_id long, seq long")
+    assert [r.booking_id for r in shared_keys(rows, "booking_id").collect()] == [1]
+
+
+def test_copies_of_a_message_without_a_key_count_once(spark):
+    rows, *parents = _booking_inputs(spark)
+    rows = rows.unionByName(rows.where("booking_id is null"))
+    checked = check_bookings(rows, *parents, None, shared=shared_keys(rows, "booking_id"))
+    assert [r.rule for r in checked.where("seq = 14").collect()] == ["key"]
